@@ -1,0 +1,71 @@
+"""The work that one task does on one block of edges, for the algorithms in `graphs`."""
+
+from __future__ import annotations
+
+import heapq
+import math
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def contract_to_stars(edges: pa.Table) -> pa.Table:
+    """Replace the edges by one from each node (`src`) to the lowest node it is connected to."""
+    nodes, src, dst = _numbered(edges)
+    root = np.arange(len(nodes))
+    while not np.array_equal(left := root[src], right := root[dst]):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, grandparent := root[root]):
+            root = grandparent
+    members = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"src": nodes.take(members), "dst": nodes.take(root[members])})
+
+
+def extend_routes(edges: pa.Table) -> pa.Table:
+    """Run Dijkstra's algorithm onwards from every `src` that comes with a known route."""
+    outgoing = defaultdict(list)
+    known = set()
+    columns = edges.select(["src", "dst", "weight", "cost", "hops"]).to_pydict().values()
+    for src, dst, weight, cost, hops in zip(*columns):
+        outgoing[src].append((dst, weight))
+        if cost is not None:
+            known.add((cost, hops, src))
+
+    queue = sorted(known)
+    settled = {}
+    while queue:
+        cost, hops, node = heapq.heappop(queue)
+        if node not in settled:
+            settled[node] = {"node": node, "cost": cost, "hops": hops}
+            for dst, weight in outgoing[node]:
+                heapq.heappush(queue, (cost + weight, hops + 1, dst))
+    schema = pa.schema({"node": edges["src"].type, "cost": pa.int64(), "hops": pa.int32()})
+    return pa.Table.from_pylist(list(settled.values()), schema)
+
+
+def settle_flows(edges: pa.Table, damping: float, tolerance: float) -> pa.Table:
+    """Update the `flow` of these edges until it is stable, taking all other edges as fixed.
+
+    `inflow` is what all the graph's edges bring to an edge's `src`, and `share` is the part of
+    the walkers leaving `src` that take this edge.
+    """
+    nodes, src, dst = _numbered(edges)
+
+    def inflow_from_block(flow: np.ndarray) -> np.ndarray:
+        return np.bincount(dst, flow, len(nodes))[src]
+
+    flow = edges["flow"].to_numpy()
+    passed_on = damping * edges["share"].to_numpy()
+    from_elsewhere = 1.0 + edges["inflow"].to_numpy() - inflow_from_block(flow)
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping))):
+        flow = passed_on * (from_elsewhere + inflow_from_block(flow))
+    return edges.select(["src", "dst", "share"]).append_column("flow", pa.array(flow))
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The block's nodes in ascending order, and both ends of each edge as positions among them."""
+    nodes = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks).unique().sort()
+    src, dst = (pc.index_in(edges[end], nodes).to_numpy() for end in ("src", "dst"))
+    return nodes, src, dst
