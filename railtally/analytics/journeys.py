@@ -30,9 +30,7 @@ OVERSTAY_SECONDS = 60
 
 def consecutive_reports(movements: DataFrame) -> DataFrame:
     """Each distinct, complete report with its train's `next` one."""
-    report = ("train_id", *REPORT_ORDER)
-    reports = movements.where(is_known(*report)).select(*report).distinct()
-    return with_next(reports, "train_id", REPORT_ORDER)
+    return with_next(movements.where(is_known("train_id", *REPORT_ORDER)), "train_id", REPORT_ORDER)
 
 
 def journey_summaries(movements: DataFrame) -> DataFrame:
@@ -98,9 +96,8 @@ def dwell_times(movements: DataFrame) -> DataFrame:
 def disruption_spells(movements: DataFrame) -> DataFrame:
     """Each unbroken run of late, or of off-route, reports of a train, and the status after it."""
     report = ("train_id", "actual_timestamp", "variation_status")
-    reports = movements.where(is_known(*report) & has_status(*STATUSES)).select(*report).distinct()
     return (
-        runs(reports, *report)
+        runs(movements.where(is_known(*report) & has_status(*STATUSES)), *report)
         .where(has_status(LATE, OFF_ROUTE))
         .withColumnsRenamed({"row_count": "report_count", "next_value": "next_status"})
     )

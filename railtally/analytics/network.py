@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import is_filled, is_known, minutes_to_next_report
 from railtally.operators.graphs import connected_components, page_rank, shortest_routes
+from railtally.operators.joins import join_summary
 from railtally.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def separate_networks(movements: DataFrame) -> DataFrame:
     """Each location with the lowest code, and the size, of the network that it is part of."""
     members = connected_components(_links(movements))
     sizes = members.groupBy("component").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, "component").select(
+    return join_summary(members, sizes, "component").select(
         F.col("node").alias("stanox"), "component", "component_size"
     )
 

@@ -17,6 +17,7 @@ from railtally.functions.reports import (
 )
 from railtally.functions.times import slot_start
 from railtally.operators.graphs import connected_components
+from railtally.operators.joins import join_summary
 from railtally.scratch import materialize
 
 
@@ -36,7 +37,7 @@ def identity_chains(movements: DataFrame) -> DataFrame:
         .groupBy("chain_id")
         .agg(F.count("*").alias("chain_size"), (F.count("disrupted") > 0).alias("chain_disrupted"))
     )
-    return members.join(chains, "chain_id").select("train_id", *chains.columns)
+    return join_summary(members, chains, "chain_id").select("train_id", *chains.columns)
 
 
 def knock_on_groups(
@@ -67,7 +68,7 @@ def knock_on_groups(
     links = (
         calls.drop("first")
         .unionByName(handovers)
-        .join(slots.drop("last"), ["loc_stanox", "slot"])
+        .transform(join_summary, slots.drop("last"), "loc_stanox", "slot")
         .where(F.col("first") <= F.col("last") + F.lit(within))
         .select(F.col("train_id").alias("src"), F.col("anchor").alias("dst"))
     )
@@ -82,4 +83,4 @@ def knock_on_groups(
         F.min("first").alias("group_start"),
         F.max("last").alias("group_end"),
     )
-    return trains.join(groups, "group_id").select("train_id", *groups.columns)
+    return join_summary(trains, groups, "group_id").select("train_id", *groups.columns)

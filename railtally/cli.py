@@ -23,9 +23,10 @@ from railtally.jobs.daily_summary import DailySummary
 from railtally.jobs.feed_to_table import carry_feed_to_dashboard
 from railtally.plans.catalog import all_queries
 from railtally.quality import data_tests
-from railtally.quality.freshness import source_freshness
-from railtally.reporting import dashboard, models, views
+from railtally.quality.freshness import newest_day, source_freshness
+from railtally.reporting import dashboard, views
 from railtally.reporting.estimates import HourlyTrainSketches
+from railtally.reporting.fact import Fact
 from railtally.scratch import materialize
 from railtally.session import start_session
 from railtally.sources.company_csv import read_company_file
@@ -127,7 +128,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the table's hours from the whole raw zone, moving misfiled records."""
     lake = _lake(spark, args)
-    return backfill.backfill(lake.raw.lines(), lake.movements)
+    return backfill.backfill(CompactedZone(lake).lines(), lake.movements)
 
 
 def _feed_to_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -139,7 +140,7 @@ def _feed_to_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge one raw hour's small files into few large ones."""
     lake = _lake(spark, args)
-    return CompactedZone(spark, lake.path("compacted")).compact(lake.raw.lines(_hours(args)))
+    return CompactedZone(lake).compact(lake.raw.lines(_hours(args)))
 
 
 def _derive(spark: SparkSession, args: Namespace) -> None:
@@ -166,7 +167,7 @@ def _build_models(spark: SparkSession, args: Namespace) -> DataFrame:
 def _build_cube(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of dashboard figures for every combination of filters."""
     lake = _lake(spark, args)
-    fact = models.build_fact(lake.movements.read(), lake.companies.read())
+    fact = Fact(lake.movements.read(), lake.companies.read())
     lake.save("punctuality_cube", dashboard.punctuality_cube(fact))
 
 
@@ -178,7 +179,7 @@ def _test(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the age of the table's newest event."""
-    return source_freshness(_lake(spark, args).movements.read(), args.as_of)
+    return source_freshness(newest_day(_lake(spark, args).movements), args.as_of)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:

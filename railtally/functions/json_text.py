@@ -67,15 +67,20 @@ def parsed_once(value: Column) -> Column:
 def _only_value(text: Column, kind: DataType) -> Column:
     """An array of the one value in text, or null unless there is exactly one and it fits `kind`.
 
-    The text is parsed inside an envelope. The parser reaches the envelope's last key only if
-    nothing trails the value.
+    The text is parsed between square brackets, where whatever trails the value is either an error
+    or a second element. The one way around that is a stray bracket that ends the array early. The
+    few texts that could hold one are also tried without the brackets, where it is an error too.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')),
-        schema_of(found=ArrayType(kind), closed=BooleanType(), error=TEXT),
-        _STRICT,
-    )
-    intact = F.filter(
-        F.array(envelope), lambda e: e["closed"] & e["error"].isNull() & (F.size(e["found"]) == 1)
+    bracketed = _intact_object('{"found":[', text, "]}", found=ArrayType(kind))
+    single = F.filter(bracketed["found"], lambda values: F.size(values) == 1)
+    could_escape = text.contains("]") & text.rlike(r"\]\s*[,}]")
+    escapes = could_escape & (F.size(_intact_object('{"skipped":', text, "}")) == 0)
+    return F.when(~escapes, F.get(single, 0))
+
+
+def _intact_object(before: str, text: Column, after: str, **fields: DataType) -> Column:
+    """An array that holds the parsed object, or is empty if the parser met any error in it."""
+    parsed = F.from_json(
+        F.concat(F.lit(before), text, F.lit(after)), schema_of(**fields, error=TEXT), _STRICT
     )
-    return F.get(intact, 0)["found"]
+    return F.filter(F.array(parsed), lambda candidate: candidate["error"].isNull())

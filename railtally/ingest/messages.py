@@ -66,4 +66,4 @@ def _text() -> Column:
 
 
 def _record(fields: Sequence[str]) -> Column:
-    return parse_object(F.try_validate_utf8(_text()), text_schema(fields))
+    return F.when(F.is_valid_utf8(_text()), parse_object(_text(), text_schema(fields)))

@@ -3,75 +3,103 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally import storage
-from railtally.schemas import HOUR_COLUMNS
+from railtally.schemas import HOUR_COLUMNS, text_schema
 from railtally.scratch import materialize
-from railtally.sources.hours import hour_folders
-from railtally.sources.raw_zone import publish_lines, read_ndjson_folders, write_lines
+from railtally.sources.hours import Hour, hour_folders
+from railtally.sources.lake import Lake
+from railtally.sources.raw_zone import publish_lines, read_ndjson, write_lines
 
 FILE_BYTES = 128_000_000
 
+_SOURCE_FILE = text_schema([*HOUR_COLUMNS, "file_name"])
+
 
 class CompactionError(RuntimeError):
     """The compacted files don't hold the lines of the originals."""
 
 
-@dataclass(frozen=True)
 class CompactedZone:
-    """Compacted copies of raw hours, in the same `dt` and `hour` layout.
+    """Compacted copies of a lake's raw hours, in the same `dt` and `hour` layout.
 
-    Each compaction writes a new edition, which counts only once it has been checked and sealed.
-    The small files are never touched, so a stop at any point loses and doubles nothing.
+    Each compaction writes a new edition with a list of the files it stands for. An edition counts
+    only once it has been checked and sealed, and the small files are never touched, so a stop at
+    any point loses and doubles nothing.
     """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, lake: Lake) -> None:
+        self._spark, self._raw, self._root = lake.spark, lake.raw, lake.path("compacted")
 
     def compact(self, raw_lines: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
         """Rewrite whole raw hours into files of about `file_bytes`, and report on each hour."""
-        before = materialize(_sizes(raw_lines, "files_before"))
-        with storage.sealed_attempt(self.spark, f"{self.root}/edition-{time.time_ns()}") as edition:
+        sources = materialize(_file_contents(raw_lines))
+        before = _hour_contents(sources, "files_before")
+        parent = f"{self._root}/edition-{time.time_ns()}"
+        with storage.sealed_attempt(self._spark, parent) as edition:
             write_lines(_deal_to_files(raw_lines, before, file_bytes), edition)
-            publish_lines(self.spark, edition, edition, "compacted")
+            publish_lines(self._spark, edition, edition, "compacted")
+            sources.select(*HOUR_COLUMNS, _file_name()).write.parquet(f"{edition}/sources")
 
-            written = read_ndjson_folders(self.spark, hour_folders(self.spark, edition))
-            contents = [*HOUR_COLUMNS, "line_count", "line_bytes", "checksum"]
-            report = materialize(before.join(_sizes(written, "files_after"), contents, "full"))
+            written = _file_contents(read_ndjson(self._spark, hour_folders(self._spark, edition)))
+            after = _hour_contents(written, "files_after")
+            report = materialize(before.join(after, after.drop("files_after").columns, "full"))
             if unmatched := report.where("files_before IS NULL OR files_after IS NULL").first():
                 raise CompactionError(f"hour {unmatched.hour} of {unmatched.dt} has changed")
-        return report.select(*HOUR_COLUMNS, "files_before", "files_after", "line_count", "line_bytes")
+        return report.select(
+            *HOUR_COLUMNS, "files_before", "files_after", "line_count", "line_bytes"
+        )
 
     def lines(self) -> DataFrame:
-        """The lines of every compacted hour, from the newest edition that has the hour."""
-        newest = {
-            folder.removeprefix(edition): folder
-            for edition in storage.sealed_folders(self.spark, f"{self.root}/edition-*")
-            for folder in hour_folders(self.spark, edition)
-        }
-        return read_ndjson_folders(self.spark, list(newest.values()))
-
-
-def _sizes(lines: DataFrame, files: str) -> DataFrame:
-    return lines.groupBy(*HOUR_COLUMNS).agg(
-        F.count_distinct("file_path").alias(files),
+        """All lines of the raw zone, read from as few files as there are.
+
+        A compacted hour comes from its newest edition, plus the files that have landed since.
+        """
+        editions = storage.sealed_folders(self._spark, f"{self._root}/edition-*")
+        if not editions:
+            return self._raw.lines()
+        small = {Hour.of_folder(f): f for f in hour_folders(self._spark, self._raw.root)}
+        large = {Hour.of_folder(f): f for e in editions for f in hour_folders(self._spark, e)}
+
+        covered = self._spark.read.schema(_SOURCE_FILE).parquet(*(f"{e}/sources" for e in editions))
+        present = self._raw.files(list(large)).select("*", _file_name())
+        latecomers = present.join(covered, _SOURCE_FILE.names, "left_anti").select("file_path")
+        paths = [*(small | large).values(), *(row.file_path for row in latecomers.collect())]
+        return read_ndjson(self._spark, paths)
+
+
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1).alias("file_name")
+
+
+def _file_contents(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*HOUR_COLUMNS, "file_path").agg(
         F.count("*").alias("line_count"),
         F.sum(F.octet_length("line_text")).alias("line_bytes"),
         F.bit_xor(F.xxhash64("line_text")).alias("checksum"),
     )
 
 
-def _deal_to_files(lines: DataFrame, sizes: DataFrame, file_bytes: int) -> DataFrame:
-    """Deal each hour's lines in turn to as many tasks as the hour needs files.
+def _hour_contents(files: DataFrame, file_count: str) -> DataFrame:
+    return files.groupBy(*HOUR_COLUMNS).agg(
+        F.count("*").alias(file_count),
+        F.sum("line_count").alias("line_count"),
+        F.sum("line_bytes").alias("line_bytes"),
+        F.bit_xor("checksum").alias("checksum"),
+    )
+
+
+def _deal_to_files(lines: DataFrame, hours: DataFrame, file_bytes: int) -> DataFrame:
+    """Deal each hour's lines to as many tasks as the hour needs files.
 
     Lines are numbered at the scan, where a retried task sees them in the same order. Dealing by
     number rather than by content spreads even the copies of one line.
     """
-    files = sizes.select(*HOUR_COLUMNS, F.ceil(F.col("line_bytes") / file_bytes).alias("files"))
+    needed = F.ceil(F.col("line_bytes") / file_bytes).alias("files")
+    files = materialize(hours.select(*HOUR_COLUMNS, needed))
     tasks = files.agg(F.sum("files")).first()[0] or 1
     return (
         lines.withColumn("number", F.monotonically_increasing_id())

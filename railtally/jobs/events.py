@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, StructType
 from railtally import storage
 from railtally.functions.ordering import latest_first, lowest_first
 from railtally.functions.reports import is_flagged, is_known
+from railtally.operators.time_range import TimeRange
 from railtally.schemas import MOVEMENT, MOVEMENT_FIELDS, TEXT, no_rows, schema_of
 from railtally.sources.keyed_table import KeyedTable
 from railtally.sources.lake import Lake
@@ -83,9 +84,7 @@ class EventTable:
     @staticmethod
     def _improvements(reports: DataFrame, stored: DataFrame) -> DataFrame:
         """Compare with stored events only within the reports' range of planned times."""
-        planned = F.col("planned_timestamp")
-        first, last = reports.agg(F.unix_micros(F.min(planned)), F.unix_micros(F.max(planned))).first()
-        in_range = planned.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        in_range = F.col("planned_timestamp").between(*TimeRange.of(reports, "planned_timestamp"))
         rivals = stored.where(in_range).select(*EVENT, _rank().alias("stored_rank"))
 
         is_new = F.col("stored_rank").isNull()

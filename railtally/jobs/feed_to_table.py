@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from railtally.jobs.refresh import refresh_stale_hours
 from railtally.reporting.dashboard import status_counts
-from railtally.reporting.models import with_company_name
+from railtally.reporting.fact import Fact
 from railtally.schemas import HOUR_COLUMNS
 from railtally.sources.lake import Lake
 from railtally.sources.topics import FolderTopic, Topic
@@ -28,5 +28,5 @@ def carry_feed_to_table(lake: Lake, frames: DataFrame, topic: Topic | None = Non
 def carry_feed_to_dashboard(lake: Lake, frames: DataFrame, topic: Topic | None = None) -> DataFrame:
     """Carry the feed to the table, then count the fact's statuses per table hour and company."""
     carry_feed_to_table(lake, frames, topic)
-    fact = with_company_name(lake.movements.read(), lake.companies.read())
-    return fact.groupBy(*HOUR_COLUMNS, "company_name").agg(*status_counts())
+    fact = Fact(lake.movements.read(), lake.companies.read())
+    return fact.aggregate([*HOUR_COLUMNS, "company_name"], status_counts())

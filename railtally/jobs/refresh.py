@@ -71,13 +71,13 @@ def load_hours(processed: DataFrame, table: CatalogTable) -> DataFrame:
 def refresh_hours(lake: Lake, hours: Sequence[Hour], run_type: str = "scheduled") -> DataFrame:
     """Refresh these hours from the raw files that have landed by now; see `apply_requests`."""
     started_at = F.lit(datetime.now(timezone.utc))
-    requests = lake.spark.createDataFrame(sorted(set(hours)), "process_date string, process_hour string")
-    requests = requests.withColumns(
-        {
-            "run_id": F.xxhash64("process_date", "process_hour", started_at),
-            "started_at": started_at,
-            "run_type": F.lit(run_type),
-        }
+    listed = F.lit([list(hour) for hour in sorted(set(hours))]).cast("array<array<string>>")
+    requests = lake.spark.tvf.explode(listed).select(
+        F.xxhash64("col", started_at).alias("run_id"),
+        F.col("col")[0].alias("process_date"),
+        F.col("col")[1].alias("process_hour"),
+        started_at.alias("started_at"),
+        F.lit(run_type).alias("run_type"),
     )
     return apply_requests(lake, requests, lake.raw.lines(hours))
 

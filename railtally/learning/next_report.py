@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ def examples(movements: DataFrame) -> DataFrame:
     )
 
 
-def train(history: DataFrame) -> LogisticRegressionModel | None:
+def train(history: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Fit the model to examples; None if there are none.
 
     Alike examples are merged into one with a weight. That leaves a few thousand rows at most, so
@@ -42,16 +42,18 @@ def train(history: DataFrame) -> LogisticRegressionModel | None:
     )
     if cells.isEmpty():
         return None
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1e-3, tol=1e-2
+    )
     return regression.fit(cells.withColumn("features", _features()))
 
 
-def predict(model: LogisticRegressionModel | None, reports: DataFrame) -> DataFrame:
+def predict(model: GeneralizedLinearRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add `probability`. Without a model, a train is expected to stay as it is."""
     if model is None:
         return reports.withColumn("probability", (delay_seconds() >= 60).cast("double"))
     scored = model.transform(reports.withColumns(_situation()).withColumn("features", _features()))
-    return scored.select(*reports.columns, vector_to_array("probability")[1].alias("probability"))
+    return scored.select(*reports.columns, F.col("prediction").alias("probability"))
 
 
 def backtest(movements: DataFrame, cutoff: datetime) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import delay_seconds, is_flagged, is_identified, is_known
 from railtally.learning.features import delay_bands
+from railtally.operators.joins import join_summary
 from railtally.scratch import materialize
 
 _MINUTE_MARKS = (-5, 0, 5, 30, 120)
@@ -28,8 +29,8 @@ def examples(movements: DataFrame) -> DataFrame:
             F.max_by(delay_seconds(), F.struct(*_TIMES)).alias("final_delay_seconds"),
         )
     )
-    reports = usable.select("train_id", *_TIMES).distinct()
-    return reports.join(finishes, "train_id").where(F.col("actual_timestamp") < F.col("finished_at"))
+    reports = join_summary(usable.select("train_id", *_TIMES).distinct(), finishes, "train_id")
+    return reports.where(F.col("actual_timestamp") < F.col("finished_at"))
 
 
 def train(history: DataFrame) -> LinearRegressionModel | None:
@@ -59,9 +60,9 @@ def predict(model: LinearRegressionModel | None, reports: DataFrame) -> DataFram
 
 def backtest(movements: DataFrame, cutoff: datetime) -> DataFrame:
     """Train on the trains that had finished before `cutoff`, and predict from then on."""
-    known = examples(movements)
-    model = train(known.where(F.col("finished_at") < cutoff))
-    return predict(model, known.where(F.col("actual_timestamp") >= cutoff).drop("finished_at"))
+    known, is_past = examples(movements), F.col("actual_timestamp") < cutoff
+    model = train(known.where(is_past & (F.col("finished_at") < cutoff)))
+    return predict(model, known.where(~is_past).drop("finished_at"))
 
 
 def _bands() -> Column:

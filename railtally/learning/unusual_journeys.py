@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import delay_seconds, is_filled, is_identified, is_known
 from railtally.functions.times import seconds_between
+from railtally.operators.joins import join_summary
 from railtally.scratch import materialize
 
 SERVICE = "train_service_code"
@@ -55,7 +56,7 @@ def journey_measures(movements: DataFrame) -> DataFrame:
     trains = calls.groupBy(SERVICE).agg(F.count_distinct("train_id").alias("service_trains"))
     swing = F.coalesce(F.max("most_delay") - F.min("least_delay"), F.lit(0))
     return (
-        calls.join(callers.join(trains, SERVICE), [SERVICE, "loc_stanox"])
+        join_summary(calls, callers.join(trains, SERVICE), SERVICE, "loc_stanox")
         .groupBy("train_id", SERVICE, "service_trains")
         .agg(
             (1 - F.avg("callers") / F.col("service_trains")).alias("route_rarity"),
@@ -91,7 +92,7 @@ def score_journeys(movements: DataFrame, threshold: float = 6.0) -> DataFrame:
         *(F.struct(F.col(f"{a}_score").alias("score"), F.lit(a).alias("aspect")) for a in ASPECTS)
     )
     return (
-        journeys.join(service_norms(journeys), SERVICE)
+        join_summary(journeys, service_norms(journeys), SERVICE)
         .withColumns(scores)
         .select(*journeys.columns, *scores)
         .withColumns({"score": worst["score"], "aspect": worst["aspect"]})

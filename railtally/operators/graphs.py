@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from railtally.operators import graph_blocks
+from railtally.operators.joins import join_summary
 from railtally.schemas import BIGINT, schema_of
 from railtally.scratch import LoopState, materialize
 
@@ -97,7 +98,7 @@ def page_rank(
     edges = materialize(edges)
     blocks = _block_count(edges, edges_per_block)
     leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    flows = edges.join(leaving, "src").select(
+    flows = join_summary(edges, leaving, "src").select(
         "src", "dst", (F.col("weight") / F.col("leaving")).alias("share"), F.lit(0.0).alias("flow")
     )
 
@@ -115,7 +116,7 @@ def page_rank(
         if total - previous <= tolerance * total:
             break
         inflows = flows.groupBy(F.col("dst").alias("src")).agg(F.sum("flow").alias("inflow"))
-        fed = flows.join(inflows, "src", "left").fillna({"inflow": 0.0})
+        fed = join_summary(flows, inflows, "src", how="left").fillna({"inflow": 0.0})
 
     visits = (
         flows.select(F.col("dst").alias("node"), "flow")
@@ -151,13 +152,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link that ends at a node on to that node's lowest neighbour."""
     onwards = _lowest_neighbours(links).withColumnRenamed("src", "dst")
-    return links.join(onwards, "dst", "left").select("src", F.least("dst", "lowest").alias("dst"))
+    moved = join_summary(links, onwards, "dst", how="left")
+    return moved.select("src", F.least("dst", "lowest").alias("dst"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     member = F.when(F.col("dst") == F.col("lowest"), F.col("src")).otherwise(F.col("dst"))
-    relinked = links.join(_lowest_neighbours(links), "src")
+    relinked = join_summary(links, _lowest_neighbours(links), "src")
     return relinked.select(member.alias("src"), F.col("lowest").alias("dst")).distinct()
 
 

@@ -1,4 +1,9 @@
-"""Exact percentiles of whole numbers, without gathering a group's values in one place."""
+"""Exact percentiles of whole numbers, without gathering a group's values in one place.
+
+Rows are first counted per key and value, which is combined before the shuffle. The window then
+sees one row per distinct value: for durations in seconds, that depends on their range and not on
+the number of rows. Group a histogram by its key, and use the aggregates below.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,17 @@ from pyspark.sql import functions as F
 
 
 def histogram(rows: DataFrame, key: str, value: Column, *measures: Column) -> DataFrame:
-    """Count the rows per key and value, with running totals in order of value.
-
-    Counts are combined before the shuffle, so the window sees one row per distinct value: for
-    durations in seconds, that depends on their range and not on the number of rows. Group the
-    result by the key and use the aggregates below. `measures` are further aggregates per value.
-    """
-    per_key = Window.partitionBy(key).orderBy("value")
-    whole_key = per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        rows.groupBy(key, value.alias("value"))
-        .agg(F.count("*").alias("rows"), *measures)
-        .withColumns(
-            {"rows_up_to": F.sum("rows").over(per_key), "key_rows": F.sum("rows").over(whole_key)}
-        )
+    """The histogram of each key's values. `measures` are further aggregates per value."""
+    counts = rows.groupBy(key, value.alias("value")).agg(F.count("*").alias("rows"), *measures)
+    return histogram_from_counts(counts, key)
+
+
+def histogram_from_counts(counts: DataFrame, key: str) -> DataFrame:
+    """The histogram for the number of `rows` per key and `value`."""
+    up_to = Window.partitionBy(key).orderBy("value")
+    whole_key = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {"rows_up_to": F.sum("rows").over(up_to), "key_rows": F.sum("rows").over(whole_key)}
     )
 
 

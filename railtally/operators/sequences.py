@@ -1,71 +1,130 @@
 """Order-dependent operators over the history of each key.
 
-A window partitioned by the key alone sorts a key's whole history in one task. These operators
-work on one block of time per key, and then join the blocks up through their first and last rows.
-The second step sees at most two rows per key and block, however many the key has.
+A window partitioned by the key sorts a key's whole history in one task, so the rows of each key
+are counted first. Keys up to a limit take that plain window. A busier key is cut into blocks of
+time, which are processed apart and then joined up through their first and last rows. That last
+step sees two rows per block, however many the key has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.times import HOUR, slot_start
+from railtally.functions.times import slot_start
+from railtally.scratch import materialize
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Splitting:
+    """A key with more than `max_rows` rows is cut into blocks of time of length `block`."""
+
+    max_rows: int = 100_000
+    block: timedelta = timedelta(minutes=1)
+
+    def apply(self, rows: DataFrame, key: str, time: str, whole: Step, in_blocks: Step) -> DataFrame:
+        """Give `whole` the ordinary keys, and `in_blocks` the others' distinct rows and `block`."""
+        counts = rows.groupBy(key).count()
+        busy = materialize(counts.where(F.col("count") > self.max_rows).select(key))
+        if busy.isEmpty():
+            return whole(rows)
+        blocks = rows.join(busy, key, "left_semi").distinct()
+        return whole(rows.join(busy, key, "left_anti")).unionByName(
+            in_blocks(blocks.withColumn("block", slot_start(time, self.block)))
+        )
 
 
 def with_next(
-    rows: DataFrame, key: str, order: Sequence[str], block: timedelta = HOUR
+    rows: DataFrame, key: str, order: Sequence[str], splitting: Splitting = Splitting()
 ) -> DataFrame:
-    """Add `next`: a struct of the `order` columns of the key's following row, or null.
+    """The distinct key and `order` values, with `next`: a struct of the key's following ones.
 
-    The first `order` column is a timestamp without nulls, and together they leave no ties.
+    The first `order` column is a timestamp, and no column has nulls.
     """
-    following = F.lead(F.struct(*order))
-    in_block = Window.partitionBy(key, "block").orderBy(*order)
-    across_blocks = Window.partitionBy(key).orderBy(*order)
-    closes_block = F.col("next").isNull()
+    current, following = F.struct(*order), F.col("next")
+
+    def next_within(*partition: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        fields = [F.lead(name).over(window).alias(name) for name in order]
+        return F.when(fields[0].isNotNull(), F.struct(*fields))
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumn("next", next_within(key)).where(~following.eqNullSafe(current))
+
+    def in_blocks(busy: DataFrame) -> DataFrame:
+        is_first = F.row_number().over(Window.partitionBy(key, "block").orderBy(*order)) == 1
+        linked = busy.withColumns({"next": next_within(key, "block"), "opens_block": is_first})
+        stitched = (
+            linked.where(F.col("opens_block") | following.isNull())
+            .withColumn("next_opener", next_within(key))
+            .where(following.isNull())
+            .select(key, *order, F.col("next_opener").alias("next"))
+        )
+        return stitched.unionByName(linked.where(following.isNotNull()).select(stitched.columns))
 
-    linked = rows.withColumn("block", slot_start(order[0], block)).withColumns(
-        {"next": following.over(in_block), "opens_block": F.row_number().over(in_block) == 1}
-    )
-    stitched = (
-        linked.where(F.col("opens_block") | closes_block)
-        .withColumn("next_opener", following.over(across_blocks))
-        .where(closes_block)
-        .select(*rows.columns, F.col("next_opener").alias("next"))
-    )
-    return linked.where(~closes_block).select(*rows.columns, "next").unionByName(stitched)
+    return splitting.apply(rows.select(key, *order), key, order[0], whole, in_blocks)
 
 
-def runs(rows: DataFrame, key: str, time: str, value: str, block: timedelta = HOUR) -> DataFrame:
-    """The longest runs of equal `value` among each key's rows, ordered by time and then value.
+def runs(
+    rows: DataFrame, key: str, time: str, value: str, splitting: Splitting = Splitting()
+) -> DataFrame:
+    """The longest runs of equal `value` among each key's distinct rows, by time and then value.
 
-    The rows are distinct and have no nulls. Returns the key, the value, `started_at`, `ended_at`,
+    The three columns have no nulls. Returns the key, the value, `started_at`, `ended_at`,
     `row_count` and `next_value`, which is null for the key's last run.
     """
-    pieces = _runs_within_blocks(rows, key, time, value, block)
-    at_border = F.col("opens_block") | F.col("next_value").isNull()
-
-    across_blocks = Window.partitionBy(key).orderBy("started_at", value)
-    earlier = across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     ends_run = ~F.col("next_value").eqNullSafe(F.col(value))
-    stitched = (
-        pieces.where(at_border)
-        .withColumn("next_value", F.coalesce("next_value", F.lead(value).over(across_blocks)))
-        .withColumn("run", F.count_if(ends_run).over(earlier))
-        .groupBy(key, value, "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("row_count").alias("row_count"),
-            F.max(F.when(ends_run, F.col("next_value"))).alias("next_value"),
+
+    def runs_within(part: DataFrame, *partition: str) -> DataFrame:
+        """Keep the last row of each run; the one kept before it tells where the run began."""
+        window = Window.partitionBy(*partition).orderBy(time, value)
+        last_rows = part.withColumns(
+            {
+                "position": F.dense_rank().over(window).cast("long"),
+                "first_time": F.first(time).over(window),
+                "next_time": F.lead(time).over(window),
+                "next_value": F.lead(value).over(window),
+            }
+        ).where(ends_run)
+        rows_before = F.lag("position", default=0).over(window)
+        return last_rows.select(
+            key,
+            value,
+            F.coalesce(F.lag("next_time").over(window), "first_time").alias("started_at"),
+            F.col(time).alias("ended_at"),
+            (F.col("position") - rows_before).alias("row_count"),
+            "next_value",
+            ((rows_before == 0) | F.isnull("next_value")).alias("at_border"),
         )
-        .drop("run")
-    )
-    return stitched.unionByName(pieces.where(~at_border).drop("opens_block"))
+
+    def in_blocks(busy: DataFrame) -> DataFrame:
+        pieces = runs_within(busy, key, "block")
+        across = Window.partitionBy(key).orderBy("started_at", value)
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        stitched = (
+            pieces.where("at_border")
+            .withColumn("next_value", F.coalesce("next_value", F.lead(value).over(across)))
+            .withColumn("run", F.count_if(ends_run).over(earlier))
+            .groupBy(key, value, "run")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("row_count").alias("row_count"),
+                F.max(F.when(ends_run, F.col("next_value"))).alias("next_value"),
+            )
+        )
+        return stitched.drop("run").unionByName(pieces.where("NOT at_border").drop("at_border"))
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return runs_within(ordinary, key).drop("at_border")
+
+    return splitting.apply(rows.select(key, time, value), key, time, whole, in_blocks)
 
 
 def merge_spans(spans: DataFrame, key: str, gap: timedelta, *measures: Column) -> DataFrame:
@@ -73,43 +132,15 @@ def merge_spans(spans: DataFrame, key: str, gap: timedelta, *measures: Column) -
 
     `measures` are aggregates over the spans that are merged. Reduce single events to one span
     per slot of length `gap` first: no slot can straddle a gap, and a key then has as many rows
-    here as it has slots, whatever its number of events.
+    here as it has slots, whatever its number of events, so it needs no splitting.
     """
     in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    bounds = (F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
     return (
         spans.withColumn("after_gap", F.col("started_at") > reached + F.lit(gap))
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy(key, "span")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *measures)
+        .agg(*bounds, *measures)
         .drop("span")
     )
-
-
-def _runs_within_blocks(
-    rows: DataFrame, key: str, time: str, value: str, block: timedelta
-) -> DataFrame:
-    """Keep the last row of each run in a block; the one kept before it tells where it began."""
-    in_block = Window.partitionBy(key, "block").orderBy(time, value)
-    last_rows = (
-        rows.withColumn("block", slot_start(time, block))
-        .withColumns(
-            {
-                "position": F.row_number().over(in_block).cast("long"),
-                "first_time": F.first(time).over(in_block),
-                "next_time": F.lead(time).over(in_block),
-                "next_value": F.lead(value).over(in_block),
-            }
-        )
-        .where(~F.col("next_value").eqNullSafe(F.col(value)))
-    )
-    rows_before = F.lag("position", default=0).over(in_block)
-    return last_rows.select(
-        key,
-        value,
-        F.coalesce(F.lag("next_time").over(in_block), "first_time").alias("started_at"),
-        F.col(time).alias("ended_at"),
-        (F.col("position") - rows_before).alias("row_count"),
-        "next_value",
-        (rows_before == 0).alias("opens_block"),
-    )

@@ -1,0 +1,21 @@
+"""The span of time that some new rows cover, for reading only the stored rows near them."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+class TimeRange(NamedTuple):
+    """Two instants as literals, which Parquet scans can use to skip row groups."""
+
+    earliest: Column
+    latest: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, start: str, end: str | None = None) -> TimeRange:
+        """From the least `start` to the greatest `end` among the rows; nulls if there are none."""
+        micros = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end or start))).first()
+        return cls(*(F.timestamp_micros(F.lit(value).cast("long")) for value in micros))

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally import schemas
 from railtally.functions.times import hour_columns
 from railtally.reporting import dashboard, estimates, models, trends, views
+from railtally.reporting.fact import Fact
 from railtally.sources.dataset import Dataset
 from railtally.sources.lake import Lake
 
@@ -67,8 +67,11 @@ def peak_late_hour_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_late_movements(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """The late records of the last three days, read from just those days of a stored table."""
-    table = Lake.temporary(spark).table("daily_movements", schemas.DAILY_MOVEMENT, "dt")
-    table.replace(_movements(spark, data_dir).withColumns(hour_columns("actual_timestamp")))
+    by_date = _movements(spark, data_dir).select(
+        *models.REPORTED_FIELDS, hour_columns("actual_timestamp")["dt"].alias("dt")
+    )
+    table = Lake.temporary(spark).table("movements", by_date.schema, "dt")
+    table.replace(by_date)
     return models.recent_records(table.read(), _companies(spark, data_dir), today=today)
 
 
@@ -88,63 +91,63 @@ def adhoc_sql(
 
 def punctuality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline: records, counts per status and the percentage on time."""
-    return dashboard.punctuality(fct_movements(spark, data_dir))
+    return dashboard.punctuality(_fact(spark, data_dir))
 
 
 def company_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for each company."""
-    return dashboard.punctuality(fct_movements(spark, data_dir), "company_name")
+    return dashboard.punctuality(_fact(spark, data_dir), "company_name")
 
 
 def status_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per hour and status."""
-    return dashboard.status_time_series(fct_movements(spark, data_dir))
+    return dashboard.status_time_series(_fact(spark, data_dir))
 
 
 def hourly_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records per date and hour of the day."""
-    return dashboard.hourly_status_counts(fct_movements(spark, data_dir))
+    return dashboard.hourly_status_counts(_fact(spark, data_dir))
 
 
 def event_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per event source: automatic or manual."""
-    return dashboard.breakdown(fct_movements(spark, data_dir), "event_source")
+    return dashboard.breakdown(_fact(spark, data_dir), "event_source")
 
 
 def event_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per event type: arrival or departure."""
-    return dashboard.breakdown(fct_movements(spark, data_dir), "event_type")
+    return dashboard.breakdown(_fact(spark, data_dir), "event_type")
 
 
 def train_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status that each train has reported, per company."""
-    return dashboard.train_status_history(fct_movements(spark, data_dir))
+    return dashboard.train_status_history(_fact(spark, data_dir))
 
 
 def punctuality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's figures for every combination of its filters, and read them back."""
-    cube = dashboard.punctuality_cube(fct_movements(spark, data_dir))
+    cube = dashboard.punctuality_cube(_fact(spark, data_dir))
     return Lake.temporary(spark).save("punctuality_cube", cube)
 
 
 def daily_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both top-company answers as the dashboard would have shown them on each past evening."""
-    return trends.daily_top_companies(fct_movements(spark, data_dir))
+    return trends.daily_top_companies(_fact(spark, data_dir))
 
 
 def company_daily_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ranking of the companies by their share on time, and who moved."""
-    return trends.daily_league(fct_movements(spark, data_dir))
+    return trends.daily_league(_fact(spark, data_dir))
 
 
 def london_hour_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness by weekday and hour on the London clock."""
-    return trends.local_hour_punctuality(fct_movements(spark, data_dir))
+    return trends.local_hour_punctuality(_fact(spark, data_dir))
 
 
 def company_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each company runs: its mean delay and exact percentiles."""
-    return trends.delay_percentiles(_movements(spark, data_dir), _companies(spark, data_dir))
+    return trends.delay_percentiles(_fact(spark, data_dir))
 
 
 def terminus_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +162,7 @@ def late_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the different trains, and the late ones, that each company ran per day."""
-    return estimates.distinct_trains(fct_movements(spark, data_dir))
+    return estimates.distinct_trains(_fact(spark, data_dir))
 
 
 def approx_rolling_trains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +195,10 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("operating_companies")
 
 
+def _fact(spark: SparkSession, data_dir: str) -> Fact:
+    return Fact(_movements(spark, data_dir), _companies(spark, data_dir))
+
+
 def _publish_views(spark: SparkSession, data_dir: str, today: date) -> None:
     lake = Lake.temporary(spark)
     Dataset(spark, data_dir).attach_tables(lake, "movements", "operating_companies")

@@ -77,8 +77,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each raw hour's small files into few large ones, and report on each hour."""
-    zone = CompactedZone(spark, Lake.temporary(spark).path("compacted"))
-    return zone.compact(Dataset(spark, data_dir).raw_lines())
+    return CompactedZone(Lake.temporary(spark)).compact(Dataset(spark, data_dir).raw_lines())
 
 
 def load_company_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
+from railtally.functions.json_text import parsed_once
 from railtally.functions.reports import is_known
 from railtally.functions.times import (
     HOUR,
@@ -48,20 +49,21 @@ def wire_time_forms(messages: DataFrame) -> DataFrame:
 def schema_drift(frames: DataFrame) -> DataFrame:
     """For every key that movement bodies have or should have: how often it is there, and as what."""
     entries = F.col("body").try_cast(MapType(TEXT, VariantType()))
-    json_text = F.col("json_text")
-    is_empty = F.coalesce(json_text, F.lit("null")).isin("null", '""')
+    is_null = F.is_variant_null("value")
+    # Of all JSON values, only a string can be cast to bytes.
+    text_bytes = F.length(F.col("value").try_cast("binary"))
     # Every body has exactly one first entry, a null one if it is empty, so those count the bodies.
     per_key = materialize(
         movement_bodies(frames, VariantType())
-        .where(F.to_json("body").startswith("{"))
-        .select("received_at", F.posexplode_outer(entries).alias("place", "key_name", "value"))
-        .withColumn("json_text", F.to_json("value"))
+        .select("received_at", parsed_once(entries).alias("entries"))
+        .where(is_known("entries"))
+        .select("received_at", F.posexplode_outer("entries").alias("place", "key_name", "value"))
         .groupBy("key_name")
         .agg(
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("first_entries"),
             F.count("*").alias("present_count"),
-            F.count_if(is_empty).alias("empty_count"),
-            F.count_if(~is_empty & ~json_text.startswith('"')).alias("non_text_count"),
+            F.count_if(is_null | (text_bytes == 0)).alias("empty_count"),
+            F.count_if(~is_null & text_bytes.isNull()).alias("non_text_count"),
             F.min("received_at").alias("first_seen"),
         )
     )

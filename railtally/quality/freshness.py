@@ -8,6 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.functions.reports import is_known
+from railtally.sources.catalog_table import CatalogTable
+
 
 def source_freshness(
     movements: DataFrame,
@@ -32,3 +35,12 @@ def source_freshness(
             .otherwise("error"),
         )
     )
+
+
+def newest_day(table: CatalogTable) -> DataFrame:
+    """The timed rows of the last stored date that has any: all that a freshness check must read."""
+    timed = table.read().where(is_known("actual_timestamp"))
+    for dt in sorted({partition["dt"] for partition in table.partitions()}, reverse=True):
+        if not (day := timed.where(F.col("dt") == dt)).isEmpty():
+            return day
+    return timed.limit(0)

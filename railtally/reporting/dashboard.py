@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.reports import EARLY, LATE, OFF_ROUTE, ON_TIME, has_status, percent
+from railtally.reporting.fact import Fact
 
 _COUNT_COLUMNS = {
     LATE: "late_count",
@@ -29,23 +30,23 @@ def with_pct_on_time(counts: DataFrame) -> DataFrame:
     return counts.withColumn("pct_on_time", percent("on_time_count", "record_count"))
 
 
-def punctuality(fact: DataFrame, *by: str) -> DataFrame:
+def punctuality(fact: Fact, *by: str) -> DataFrame:
     """Records, counts per status and the percentage on time, overall or per group."""
-    return with_pct_on_time(fact.groupBy(*by).agg(*status_counts()))
+    return with_pct_on_time(fact.aggregate(by, status_counts()))
 
 
-def breakdown(fact: DataFrame, *by: Column | str) -> DataFrame:
+def breakdown(fact: Fact, *by: str) -> DataFrame:
     """The number of records per value."""
-    return fact.groupBy(*by).agg(F.count("*").alias("record_count"))
+    return fact.aggregate(by, [F.count("*").alias("record_count")])
 
 
-def status_time_series(fact: DataFrame, grain: str = "hour") -> DataFrame:
+def status_time_series(fact: Fact, grain: str = "hour") -> DataFrame:
     """Records per period and status. `grain` is any unit of `date_trunc`."""
-    period = F.date_trunc(grain, "actual_timestamp_utc").alias("period_start")
-    return breakdown(fact, period, "variation_status")
+    in_periods = fact.with_columns(period_start=F.date_trunc(grain, "actual_timestamp"))
+    return breakdown(in_periods, "period_start", "variation_status")
 
 
-def hourly_status_counts(fact: DataFrame, status: str = LATE) -> DataFrame:
+def hourly_status_counts(fact: Fact, status: str = LATE) -> DataFrame:
     """Records of one status per UTC date and hour of the day."""
     return status_time_series(fact.where(has_status(status))).select(
         F.to_date("period_start").alias("actual_date"),
@@ -55,13 +56,12 @@ def hourly_status_counts(fact: DataFrame, status: str = LATE) -> DataFrame:
     )
 
 
-def punctuality_cube(fact: DataFrame) -> DataFrame:
+def punctuality_cube(fact: Fact) -> DataFrame:
     """The measures for every subset of the filters; `rolled_up` has a bit for each one left out.
 
     A cube copies its input 16 times, so it is fed the finest counts rather than the records.
     """
-    dated = fact.withColumn("actual_date", F.to_date("actual_timestamp_utc"))
-    finest = dated.groupBy(*FILTERS).agg(*status_counts())
+    finest = fact.dated().aggregate(FILTERS, status_counts())
     measures = finest.drop(*FILTERS).columns
     cube = finest.cube(*FILTERS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
@@ -70,16 +70,16 @@ def punctuality_cube(fact: DataFrame) -> DataFrame:
     return with_pct_on_time(cube.select("rolled_up", *FILTERS, *measures))
 
 
-def train_status_history(fact: DataFrame) -> DataFrame:
+def train_status_history(fact: Fact) -> DataFrame:
     """Every status that each train has reported per company, sorted, with repeats and nulls.
 
     Only one count per status is shuffled and gathered; the list is spelled out as the last step.
     Use `breakdown` on the same three columns where a train's list would be too long for one row.
     """
-    counts = breakdown(fact, "train_id", "company_name", "variation_status")
-    tallies = F.sort_array(F.collect_list(F.struct("variation_status", "record_count")))
+    counts = fact.rows().groupBy("train_id", "company_name", "variation_status").count()
+    tallies = F.sort_array(F.collect_list(F.struct("variation_status", "count")))
     repeated = F.transform(
-        tallies, lambda t: F.array_repeat(t["variation_status"], t["record_count"].cast("int"))
+        tallies, lambda t: F.array_repeat(t["variation_status"], t["count"].cast("int"))
     )
     return counts.groupBy("train_id", "company_name").agg(
         F.flatten(repeated).alias("variation_statuses")

@@ -19,6 +19,16 @@ from railtally.functions.reports import LATE, has_status
 
 RECENT_DAYS = 3
 
+# The movement fields that reach the fact.
+REPORTED_FIELDS = (
+    "event_type",
+    "actual_timestamp",
+    "event_source",
+    "train_id",
+    "variation_status",
+    "toc_id",
+)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -28,14 +38,22 @@ class Model:
     name: str
     template: str
 
+    @property
+    def is_recent(self) -> bool:
+        """Whether the model looks at the recent days only."""
+        return "recent_start" in Template(self.template).get_identifiers()
+
     def sql(self, today: date | None = None) -> str:
         """The query for a given day, or for whichever day it is run on."""
-        return Template(self.template).substitute(recent_start=_recent_start(today))
+        return Template(self.template).substitute(recent_start=recent_start(today))
 
     def apply(self, today: date | None = None, **relations: DataFrame) -> DataFrame:
         """The model's rows, computed from the DataFrames given for its relations."""
         spark = next(iter(relations.values())).sparkSession
-        return spark.sql(self.sql(today), **relations)
+        # spark.sql drops its temporary views afterwards, and with them the cache of any equal
+        # plan. The idle filter keeps a DataFrame that the caller has cached from being one.
+        views = {name: rows.where(F.lit(True)) for name, rows in relations.items()}
+        return spark.sql(self.sql(today), **views)
 
 
 STG_MOVEMENTS = Model(
@@ -193,7 +211,7 @@ def peak_late_hour_per_day(fact: DataFrame) -> DataFrame:
 
 def recent_days(movements: DataFrame, today: date | None = None, days: int = RECENT_DAYS) -> DataFrame:
     """The stored movements dated `days` before today or later. Earlier `dt`s are not read."""
-    start = F.expr(_recent_start(today, days))
+    start = F.expr(recent_start(today, days))
     return movements.where((F.col("dt") >= start.cast("string")) & (F.col("actual_timestamp") >= start))
 
 
@@ -208,6 +226,7 @@ def recent_records(
     return build_fact(recent_days(movements, today, days), companies).where(has_status(status))
 
 
-def _recent_start(today: date | None, days: int = RECENT_DAYS) -> str:
+def recent_start(today: date | None, days: int = RECENT_DAYS) -> str:
+    """SQL for the first recent date. The recent days have no end: later dates count too."""
     day = f"DATE '{today:%Y-%m-%d}'" if today else "current_date()"
     return f"date_sub({day}, {days:d})"

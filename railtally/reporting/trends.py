@@ -23,13 +23,14 @@ from railtally.functions.reports import (
 from railtally.functions.times import LONDON, hour_start, local_clock
 from railtally.operators import percentiles
 from railtally.reporting.dashboard import status_counts, with_pct_on_time
-from railtally.reporting.models import RECENT_DAYS, with_company_name
+from railtally.reporting.fact import Fact
+from railtally.reporting.models import RECENT_DAYS
 
 # The standard normal distribution exceeds this once in a thousand draws.
 ANOMALY_Z_SCORE = 3.09
 
 
-def daily_top_companies(fact: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+def daily_top_companies(fact: Fact, days: int = RECENT_DAYS) -> DataFrame:
     """For each date, the companies with the most late and most on-time records since `days` ago."""
     windows = (
         _daily_counts(fact)
@@ -56,26 +57,27 @@ def daily_top_companies(fact: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
 
 
-def daily_league(fact: DataFrame) -> DataFrame:
+def daily_league(fact: Fact) -> DataFrame:
     """Each day's ranking of the named companies by share on time, with the day before's rank."""
     league = Window.partitionBy("actual_date").orderBy(F.desc("pct_on_time"))
     history = Window.partitionBy("company_name").orderBy("actual_date")
     ran_day_before = F.lag("actual_date").over(history) == F.date_sub("actual_date", 1)
     return (
-        with_pct_on_time(_daily_counts(fact.where(is_known("company_name"))))
+        with_pct_on_time(_daily_counts(fact).where(is_known("company_name")))
         .select("actual_date", "company_name", "record_count", "pct_on_time")
         .withColumn("day_rank", F.rank().over(league))
         .withColumn("previous_rank", F.when(ran_day_before, F.lag("day_rank").over(history)))
     )
 
 
-def local_hour_punctuality(fact: DataFrame, zone: str = LONDON) -> DataFrame:
+def local_hour_punctuality(fact: Fact, zone: str = LONDON) -> DataFrame:
     """Lateness by weekday (1 is Monday) and hour on the passengers' clock."""
     return (
-        fact.where(is_known("actual_timestamp_utc"))
-        .groupBy(hour_start(local_clock("actual_timestamp_utc", zone)).alias("clock"))
-        .agg(*status_counts(LATE))
-        .groupBy((F.weekday("clock") + 1).alias("local_weekday"), F.hour("clock").alias("local_hour"))
+        fact.where(is_known("actual_timestamp"))
+        .with_columns(clock=hour_start(local_clock("actual_timestamp", zone)))
+        .aggregate(["clock"], status_counts(LATE))
+        .withColumns({"local_weekday": F.weekday("clock") + 1, "local_hour": F.hour("clock")})
+        .groupBy("local_weekday", "local_hour")
         .agg(
             F.count("*").alias("day_count"),
             F.sum("record_count").alias("record_count"),
@@ -85,11 +87,15 @@ def local_hour_punctuality(fact: DataFrame, zone: str = LONDON) -> DataFrame:
     )
 
 
-def delay_percentiles(movements: DataFrame, companies: DataFrame) -> DataFrame:
+def delay_percentiles(fact: Fact) -> DataFrame:
     """Each company's mean, exact percentiles and maximum of the delay against the timetable."""
-    timed = movements.where(is_known("actual_timestamp", "planned_timestamp"))
+    counts = (
+        fact.where(is_known("actual_timestamp", "planned_timestamp"))
+        .with_columns(value=delay_seconds())
+        .aggregate(["company_name", "value"], [F.count("*").alias("rows")])
+    )
     return (
-        percentiles.histogram(with_company_name(timed, companies), "company_name", delay_seconds())
+        percentiles.histogram_from_counts(counts, "company_name")
         .groupBy("company_name")
         .agg(
             percentiles.row_count().alias("record_count"),
@@ -115,13 +121,10 @@ def terminus_punctuality(movements: DataFrame, companies: DataFrame) -> DataFram
         .agg(F.min_by(arrival, last_word).alias("arrival"))
         .select("arrival.*")
     )
+    within = [F.count_if(F.col("delay") < 60 * m).alias(f"within_{m}") for m in (1, 5, 10)]
     return (
-        with_company_name(arrivals, companies.select("toc_id", "company_name").distinct())
-        .groupBy("actual_date", "company_name")
-        .agg(
-            F.count("*").alias("train_count"),
-            *(F.count_if(F.col("delay") < 60 * m).alias(f"within_{m}") for m in (1, 5, 10)),
-        )
+        Fact(arrivals, companies.select("toc_id", "company_name").distinct())
+        .aggregate(["actual_date", "company_name"], [F.count("*").alias("train_count"), *within])
         .withColumn("pct_within_5", percent("within_5", "train_count"))
     )
 
@@ -154,9 +157,6 @@ def late_rate_anomalies(
     )
 
 
-def _daily_counts(fact: DataFrame) -> DataFrame:
-    return (
-        fact.where(is_known("actual_timestamp_utc"))
-        .groupBy(F.to_date("actual_timestamp_utc").alias("actual_date"), "company_name")
-        .agg(*status_counts(LATE, ON_TIME))
-    )
+def _daily_counts(fact: Fact) -> DataFrame:
+    timed = fact.where(is_known("actual_timestamp")).dated()
+    return timed.aggregate(["actual_date", "company_name"], status_counts(LATE, ON_TIME))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.reporting.models import MODELS
+from railtally.reporting.models import FCT_MOVEMENTS, MODELS, STG_MOVEMENTS, recent_start
 from railtally.sources.catalog_table import create_database
 from railtally.sources.lake import Lake
 
@@ -22,10 +22,13 @@ def publish_views(lake: Lake, today: date | None = None) -> None:
     for layer in {model.layer for model in MODELS}:
         create_database(lake.spark, layer, lake.path("views", layer))
     relations = {"movements": lake.movements.name, "operating_companies": lake.companies.name}
+    is_stored_by_date = "dt" in lake.movements.read().columns
     for model in MODELS:
-        view = f"{model.layer}.{model.name}"
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {model.sql(today).format(**relations)}")
-        relations[model.name] = view
+        reads = relations
+        if model.is_recent and is_stored_by_date:
+            reads = relations | {FCT_MOVEMENTS.name: _fact_of_recent_dates(relations, today)}
+        view = relations[model.name] = f"{model.layer}.{model.name}"
+        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {model.sql(today).format(**reads)}")
 
 
 def view_row_counts(spark: SparkSession) -> DataFrame:
@@ -48,3 +51,10 @@ def run_query(spark: SparkSession, sql: str, **parameters: object) -> DataFrame:
     That is a guard rail and no substitute for the catalog's access control.
     """
     return spark.sql(f"(\n{sql.strip().rstrip(';')}\n)", args=parameters or None)
+
+
+def _fact_of_recent_dates(relations: dict[str, str], today: date | None) -> str:
+    """The fact as a subquery over recent partitions; staging drops the `dt` that picks them."""
+    recent = f"(SELECT * FROM {relations['movements']} WHERE dt >= string({recent_start(today)}))"
+    staged = {STG_MOVEMENTS.name: f"({STG_MOVEMENTS.sql().format(movements=recent)})"}
+    return f"({FCT_MOVEMENTS.sql().format(**relations | staged)})"

@@ -76,7 +76,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 _MOVEMENT_TYPES = {name: INSTANT if name in TIME_FIELDS else TEXT for name in MOVEMENT_FIELDS}
 
 MOVEMENT = schema_of(**_MOVEMENT_TYPES)
-DAILY_MOVEMENT = schema_of(**_MOVEMENT_TYPES, dt=TEXT)
 HOURLY_MOVEMENT = schema_of(**_MOVEMENT_TYPES, dt=TEXT, hour=TEXT)
 PROCESSED_MOVEMENT = schema_of(file_path=TEXT, **_MOVEMENT_TYPES)
 COMPANY = schema_of(toc_id=TEXT, company_name=TEXT)

@@ -7,14 +7,18 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # Dates, hour folders and times without an offset are all UTC.
     "spark.sql.session.timeZone": "UTC",
+    # A repeated key is legal JSON and must not cost a whole frame; its last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These change no result, so a value that the session already has is left alone.
+PREFERRED_SETTINGS = {
     # Parquet keeps no usable statistics for the default INT96, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Adaptive execution splits the hot partitions of joins and of rebalanced writes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split the hot partitions of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A repeated key is legal JSON and must not cost a whole frame; its last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Reports compress so well that a megabyte of shuffle is too much work for a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Streams accept data of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +28,13 @@ REQUIRED_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that somebody else has started."""
+    """Apply the library's settings to a session that somebody else has started."""
+    # One listing task per core, rather than one for each of thousands of hour folders.
+    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
+    for name, value in (PREFERRED_SETTINGS | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

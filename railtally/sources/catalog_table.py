@@ -41,6 +41,11 @@ class CatalogTable:
         """The table's rows. A filter on the partition columns spares the other folders."""
         return self.spark.table(self.name)
 
+    def partitions(self) -> list[dict[str, str]]:
+        """The partition values that the catalog lists. No data is read."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`; or everything, if there are no partitions."""
         rows = rows.select(self.schema.names)

@@ -27,6 +27,11 @@ class Hour(NamedTuple):
         start = datetime.strptime(f"{date} {hour}", "%Y-%m-%d %H")
         return cls(start.date().isoformat(), f"{start.hour:02d}")
 
+    @classmethod
+    def of_folder(cls, path: str) -> Hour:
+        """The hour that a folder's path ends in."""
+        return cls(*(name.partition("=")[2] for name in path.split("/")[-2:]))
+
     @property
     def folder(self) -> str:
         """The hour's path within a zone."""

@@ -27,16 +27,16 @@ class RawZone:
 
     def lines(self, hours: Sequence[Hour] | None = None) -> DataFrame:
         """The non-blank lines of these hours, or of all. A missing hour simply has none."""
-        return read_ndjson_folders(self.spark, hour_folders(self.spark, self.root, hours))
+        return read_ndjson(self.spark, hour_folders(self.spark, self.root, hours))
 
     def line_stream(self) -> DataFrame:
         """Stream the non-blank lines of files as they appear, in old and new hours alike."""
         reader = file_stream_reader(self.spark).options(**_NDJSON)
         return _as_raw_lines(reader.text(f"{self.root}/{ANY_HOUR_FOLDER}"))
 
-    def files(self) -> DataFrame:
+    def files(self, hours: Sequence[Hour] | None = None) -> DataFrame:
         """One row per file, without `line_text`. This lists the zone and opens no file."""
-        folders = hour_folders(self.spark, self.root)
+        folders = hour_folders(self.spark, self.root, hours)
         if not folders:
             return self.lines([]).drop("line_text")
         listing = self.spark.read.load(folders, format="binaryFile", pathGlobFilter="*.json")
@@ -64,11 +64,11 @@ def batch_id_of(file_path: Column | str) -> Column:
     return F.regexp_extract(file_path, r"/batch-(\d+)-[^/]*$", 1).try_cast("long")
 
 
-def read_ndjson_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The non-blank lines of the `*.json` files in these hour folders, as raw lines."""
-    if not folders:
+def read_ndjson(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-blank lines of these hour folders, or of single files in them, as raw lines."""
+    if not paths:
         return with_hour_from_path(no_rows(spark, RAW_LINE))
-    return _as_raw_lines(spark.read.options(**_NDJSON).text(list(folders)))
+    return _as_raw_lines(spark.read.options(**_NDJSON).text(list(paths)))
 
 
 def write_lines(lines: DataFrame, folder: str, max_lines: int = 0) -> None:

@@ -11,7 +11,7 @@ from railtally.functions.reports import is_known
 from railtally.ingest.feed import encode_messages, localized_movements
 from railtally.ingest.messages import decode_movements, file_by_event_hour, unreadable_messages
 from railtally.ingest.records import type_lines
-from railtally.reporting.models import with_company_name
+from railtally.reporting.models import REPORTED_FIELDS, with_company_name
 from railtally.schemas import HOUR_COLUMNS, HOURLY_MOVEMENT
 from railtally.sources.raw_zone import RawZone, batch_id_of
 from railtally.sources.topics import Topic
@@ -79,10 +79,9 @@ def load_raw_files(zone: RawZone, folder: str) -> StreamJob:
 
 def feed_fact(messages: DataFrame, companies: DataFrame, folder: str) -> StreamJob:
     """Append fact rows, with their `message_offset`, straight from the topic."""
-    fields = ["event_type", "actual_timestamp", "event_source", "train_id", "variation_status", "toc_id"]
     staged = (
-        decode_movements(messages, fields)
-        .select("message_offset", *fields)
+        decode_movements(messages, REPORTED_FIELDS)
+        .select("message_offset", *REPORTED_FIELDS)
         .withColumnRenamed("actual_timestamp", "actual_timestamp_utc")
     )
     return append_rows(with_company_name(staged, companies), folder)

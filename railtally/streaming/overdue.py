@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import is_known, minutes_to_next_report
 from railtally.operators.sequences import merge_spans
+from railtally.operators.time_range import TimeRange
 from railtally.schemas import INSTANT, TEXT, schema_of
 from railtally.sources.keyed_table import KeyedTable
 from railtally.streaming.job import StreamJob
 from railtally.streaming.sessions import activity_slots
-from railtally.streaming.sinks import TimeRange, merge_batches
+from railtally.streaming.sinks import merge_batches
 
 ALERT = schema_of(train_id=TEXT, reported_at=INSTANT, deadline=INSTANT, resumed_at=INSTANT)
 _SPAN = schema_of(
@@ -42,7 +43,7 @@ def overdue_alerts(
     def merge(slots: DataFrame, version: int) -> None:
         earliest = TimeRange.of(slots, "started_at").earliest
         # A batch can change nothing about a silence that had ended before its earliest report.
-        is_unsettled = F.col("resumed_at").isNull() | (F.col("resumed_at") >= earliest)
+        is_unsettled = F.coalesce("resumed_at", earliest) >= earliest
         may_change = (F.col("ended_at") >= earliest - F.lit(grace)) | (
             is_known("deadline") & is_unsettled
         )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import ARRIVAL, DEPARTURE, is_filled, is_known
 from railtally.functions.times import seconds_between, slot_start
+from railtally.operators.time_range import TimeRange
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
 from railtally.sources.keyed_table import KeyedTable
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import TimeRange, merge_batches
+from railtally.streaming.sinks import merge_batches
 
 RUN = schema_of(
     train_id=TEXT,
@@ -45,7 +46,8 @@ def running_times(
         since, until = times.earliest - F.lit(longest), times.latest + F.lit(longest)
         approaches = new_calls.select(_APPROACH).distinct()
         nearby = calls.read(version - 1).where(F.col("seen_at").between(since, until))
-        known = new_calls.unionByName(nearby.join(approaches, _APPROACH, "left_semi")).distinct()
+        earlier = nearby.join(approaches, _APPROACH, "left_semi").select(new_calls.columns)
+        known = new_calls.unionByName(earlier.subtract(new_calls))
 
         may_change = F.col("departed_at").between(since, times.latest)
         stored = runs.read(version - 1).where(may_change).join(approaches, _APPROACH, "left_semi")

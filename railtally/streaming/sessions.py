@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from railtally.functions.reports import LATE, has_status, is_known
 from railtally.functions.times import slot_start
 from railtally.operators.sequences import merge_spans
+from railtally.operators.time_range import TimeRange
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
 from railtally.sources.keyed_table import KeyedTable
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import TimeRange, merge_batches
+from railtally.streaming.sinks import merge_batches
 
 SESSION = schema_of(
     train_id=TEXT, started_at=INSTANT, ended_at=INSTANT, report_count=BIGINT, late_count=BIGINT
