@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -13,12 +13,14 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railtally import schemas
 from railtally.sources.dataset import TABLES
+from railtally.sources.lake import Lake
 
 
 def at(text: str) -> datetime:
@@ -28,6 +30,10 @@ def at(text: str) -> datetime:
     )
 
 
+def hour_of(instant: datetime) -> datetime:
+    return instant.replace(minute=0, second=0, microsecond=0)
+
+
 def minutes(count: float) -> timedelta:
     return timedelta(minutes=count)
 
@@ -55,6 +61,31 @@ def add_file(folder: Path | str, table: pa.Table) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
+def land_file(lake: Lake, hour: str, *lines: dict, suffix: str = ".json") -> None:
+    """Put an NDJSON file into an hour of 1 July 2025, as any other writer of the raw zone might."""
+    folder = Path(lake.raw.root.removeprefix("file:"), "dt=2025-07-01", f"hour={hour}")
+    folder.mkdir(parents=True, exist_ok=True)
+    text = "".join(f"{json.dumps(line)}\n" for line in lines)
+    (folder / f"batch-0-{uuid4().hex}{suffix}").write_text(text, encoding="utf-8")
+
+
+def table_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+
+
+def whole_seconds(instant: datetime) -> int:
+    return math.floor(instant.timestamp())
+
+
+def evaluate(
+    spark: SparkSession, values: Iterable, function: Callable[[Column], Column], kind: str = "string"
+) -> list:
+    """A column function's result for each value, in order."""
+    rows = frame(spark, enumerate(values), f"place int, value {kind}")
+    results = records(rows.select("place", function(F.col("value")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["place"])]
+
+
 def payload(**fields: object) -> bytes:
     return json.dumps(fields).encode()
 
