@@ -33,28 +33,34 @@ from railtally.sources.company_csv import read_company_file
 from railtally.sources.hours import Hour, is_in_hours
 from railtally.sources.lake import Lake
 from railtally.sources.topics import FlushPolicy, Topic, open_topic
-from railtally.streaming import dashboards, ingestion
+from railtally.streaming import dashboards, ingestion, landing
 from railtally.streaming.feed_monitor import feed_health
 from railtally.streaming.job import StreamJob
 from railtally.streaming.overdue import overdue_alerts
 from railtally.streaming.running_times import running_times
 from railtally.streaming.sessions import train_sessions
 
-# The live jobs, by what they take from the movement topic.
-_ON_MESSAGES = {
-    "quarantine": ingestion.quarantine_messages,
-    "distinct-reports": ingestion.deduplicate_reports,
-    "status-counts": dashboards.hourly_status_counts,
-}
-_ON_MESSAGES_AND_COMPANIES = {"fact": ingestion.feed_fact, "never-late": dashboards.never_late_trains}
-_ON_MOVEMENTS = {
-    "positions": dashboards.train_positions,
-    "sessions": train_sessions,
-    "running-times": running_times,
-    "overdue": overdue_alerts,
+
+class LiveTable(NamedTuple):
+    """A live job, and whether it takes typed movements instead of messages, and the companies."""
+
+    start: Callable[..., StreamJob]
+    typed: bool = False
+    with_companies: bool = False
+
+
+LIVE_TABLES = {
+    "quarantine": LiveTable(ingestion.quarantine_messages),
+    "distinct-reports": LiveTable(ingestion.deduplicate_reports),
+    "status-counts": LiveTable(dashboards.hourly_status_counts),
+    "fact": LiveTable(ingestion.feed_fact, with_companies=True),
+    "never-late": LiveTable(dashboards.never_late_trains, with_companies=True),
+    "punctuality": LiveTable(dashboards.sliding_punctuality, typed=True, with_companies=True),
+    "positions": LiveTable(dashboards.train_positions, typed=True),
+    "sessions": LiveTable(train_sessions, typed=True),
+    "running-times": LiveTable(running_times, typed=True),
+    "overdue": LiveTable(overdue_alerts, typed=True),
 }
-_ON_MOVEMENTS_AND_COMPANIES = {"punctuality": dashboards.sliding_punctuality}
-LIVE_JOBS = _ON_MESSAGES | _ON_MESSAGES_AND_COMPANIES | _ON_MOVEMENTS | _ON_MOVEMENTS_AND_COMPANIES
 
 
 def _utc_instant(text: str) -> datetime:
@@ -71,6 +77,7 @@ OPTIONS = {
     "--kafka-option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
     "--flush-records": dict(type=int, default=FlushPolicy.records, help="records that start a batch"),
     "--flush-seconds": dict(type=int, default=FlushPolicy.seconds, help="longest wait for a batch"),
+    "--strict-flushes": dict(action="store_true", help="apply both limits to every file of a backlog"),
     "--follow": dict(action="store_true", help="run until interrupted, not just until caught up"),
     "--date": dict(required=True, type=date.fromisoformat, help="UTC date, as YYYY-MM-DD"),
     "--hour": dict(required=True, type=int, choices=range(24), metavar="HH", help="UTC hour"),
@@ -80,7 +87,7 @@ OPTIONS = {
     "--data": dict(required=True, help="folder of a recorded dataset"),
     "--output": dict(help="write the whole report to this new Parquet folder instead of printing"),
     "--show": dict(type=int, default=50, metavar="ROWS", help="how many rows to print"),
-    "job": dict(choices=sorted(LIVE_JOBS)),
+    "table": dict(choices=sorted(LIVE_TABLES)),
     "statement": dict(help="a query over the schemas staging and reporting"),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"),
 }
@@ -99,7 +106,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the topic's records as NDJSON in the folders of their event hours."""
     lake, topic = _lake(spark, args), _topic(spark, args, args.topic)
-    _run(ingestion.land_messages(topic.messages(), lake.raw, lake.checkpoint("land")), args, topic)
+    inputs = (topic.messages(), lake.raw, lake.checkpoint("land"))
+    if args.strict_flushes:
+        _run(landing.land_in_strict_flushes(*inputs, topic.flush), args, topic)
+    else:
+        _run(landing.land_messages(*inputs), args, topic)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -191,12 +202,10 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep one of the live tables up to date from the topic."""
     lake, topic = _lake(spark, args), _topic(spark, args, args.topic)
-    inputs = [topic.messages()]
-    if args.job in _ON_MOVEMENTS | _ON_MOVEMENTS_AND_COMPANIES:
-        inputs = [decode_movements(*inputs)]
-    if args.job in _ON_MESSAGES_AND_COMPANIES | _ON_MOVEMENTS_AND_COMPANIES:
-        inputs.append(lake.companies.read())
-    return _run(LIVE_JOBS[args.job](*inputs, lake.path("live", args.job)), args, topic)
+    table = LIVE_TABLES[args.table]
+    stream = decode_movements(topic.messages()) if table.typed else topic.messages()
+    inputs = [stream, lake.companies.read()] if table.with_companies else [stream]
+    return _run(table.start(*inputs, lake.path("live", args.table)), args, topic).read()
 
 
 def _live_load(spark: SparkSession, args: Namespace) -> None:
@@ -208,7 +217,8 @@ def _live_load(spark: SparkSession, args: Namespace) -> None:
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the feed's five-minute health figures up to date."""
     frames = _topic(spark, args, args.frames)
-    return _run(feed_health(frames.frames(), _lake(spark, args).path("live", "feed")), args, frames)
+    job = feed_health(frames.frames(), _lake(spark, args).path("live", "feed"))
+    return _run(job, args, frames).read()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -226,7 +236,7 @@ class Command(NamedTuple):
 
 COMMANDS = {
     "publish": Command(_publish, ("--frames", "--topic", *_STREAM)),
-    "land": Command(_land, ("--topic", *_STREAM)),
+    "land": Command(_land, ("--topic", *_STREAM, "--strict-flushes")),
     "transform": Command(_transform, _HOUR),
     "load": Command(_load, _HOUR, "outcome = 'rejected'"),
     "refresh": Command(_refresh, _HOUR, "outcome = 'rejected'"),
@@ -241,7 +251,7 @@ COMMANDS = {
     "test": Command(_test, _LAKE, "status = 'fail'"),
     "freshness": Command(_freshness, (*_LAKE, "--as-of"), "status = 'error'"),
     "sql": Command(_sql, ("statement", *_LAKE, "--today")),
-    "live": Command(_live, ("job", "--topic", *_STREAM)),
+    "live": Command(_live, ("table", "--topic", *_STREAM)),
     "live-load": Command(_live_load, (*_LAKE, "--flush-seconds", "--follow")),
     "monitor": Command(_monitor, ("--frames", *_STREAM)),
     "query": Command(_query, ("name", "--data")),
@@ -291,10 +301,10 @@ def _topic(spark: SparkSession, args: Namespace, address: str) -> Topic:
     return open_topic(spark, address, flush, dict(args.kafka_option))
 
 
-def _run(job: StreamJob, args: Namespace, source: Topic | None = None) -> DataFrame:
+def _run(job: StreamJob, args: Namespace, source: Topic | None = None) -> StreamJob:
     if not args.follow:
-        return job.drain().read()
+        return job.drain()
     stop = Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    return job.follow(stop, source.poll_seconds if source else args.flush_seconds).read()
+    return job.follow(stop, source.poll_seconds if source else args.flush_seconds)

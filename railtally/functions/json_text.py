@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from railtally.schemas import TEXT, schema_of
 

@@ -9,12 +9,16 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from railtally.functions.ordering import latest_first, lowest_first
 from railtally.functions.times import seconds_between
 
 # The values of variation_status and of event_type.
 ON_TIME, LATE, EARLY, OFF_ROUTE = STATUSES = ("ON TIME", "LATE", "EARLY", "OFF ROUTE")
 ARRIVAL, DEPARTURE = EVENT_TYPES = ("ARRIVAL", "DEPARTURE")
 
+# Reports that agree in these fields are repeats or corrections of one event.
+EVENT = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
+
 # The id under which the feed reports every train that it cannot identify.
 PLACEHOLDER_TRAIN = "0000000000"
 
@@ -60,6 +64,15 @@ def minutes_to_next_report() -> Column:
     return F.when(text.rlike(r"\A\d{1,4}\z"), text.try_cast("long"))
 
 
+def report_rank() -> Column:
+    """Lowest for an event's best report: corrections first, then the latest time, then by status."""
+    return F.struct(
+        (~is_flagged("correction_ind")).alias("uncorrected"),
+        latest_first("actual_timestamp").alias("time"),
+        lowest_first("variation_status").alias("status"),
+    )
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """100 times `part` over `whole`; null if `whole` is 0."""
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)

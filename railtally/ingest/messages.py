@@ -40,6 +40,7 @@ def file_by_event_hour(messages: DataFrame) -> DataFrame:
         decode_messages(messages, ["actual_timestamp", "planned_timestamp"])
         .select(
             "message_offset",
+            "broker_time",
             one_line.alias("line_text"),
             F.coalesce(from_iso_text(event_text), "broker_time").alias("filed_at"),
         )

@@ -40,8 +40,8 @@ class CompactedZone:
         before = _hour_contents(sources, "files_before")
         parent = f"{self._root}/edition-{time.time_ns()}"
         with storage.sealed_attempt(self._spark, parent) as edition:
-            write_lines(_deal_to_files(raw_lines, before, file_bytes), edition)
-            publish_lines(self._spark, edition, edition, "compacted")
+            write_lines(_deal_to_files(raw_lines, before, file_bytes), f"{edition}/_staging", "compacted")
+            publish_lines(self._spark, f"{edition}/_staging", edition)
             sources.select(*HOUR_COLUMNS, _file_name()).write.parquet(f"{edition}/sources")
 
             written = _file_contents(read_ndjson(self._spark, hour_folders(self._spark, edition)))

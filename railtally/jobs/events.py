@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from railtally import storage
-from railtally.functions.ordering import latest_first, lowest_first
-from railtally.functions.reports import is_flagged, is_known
+from railtally.functions.reports import EVENT, is_flagged, is_known, report_rank
 from railtally.operators.time_range import TimeRange
-from railtally.schemas import MOVEMENT, MOVEMENT_FIELDS, TEXT, no_rows, schema_of
+from railtally.schemas import MOVEMENT, MOVEMENT_FIELDS, TEXT, schema_of
+from railtally.sources.files import read_sealed, write_sealed
 from railtally.sources.keyed_table import KeyedTable
 from railtally.sources.lake import Lake
 
-EVENT = ("train_id", "loc_stanox", "event_type", "planned_timestamp")
-
 _MERGED_EVENT = StructType([*MOVEMENT, *schema_of(corrected=BooleanType(), merge_action=TEXT)])
 
 
@@ -25,7 +24,7 @@ def best_reports(movements: DataFrame) -> DataFrame:
     Rows of equal rank are told apart by their other fields, so a retry picks the same one.
     """
     details = F.struct(*(name for name in MOVEMENT_FIELDS if name not in EVENT))
-    best = F.min(F.struct(_rank().alias("rank"), details.alias("details")))
+    best = F.min(F.struct(report_rank().alias("rank"), details.alias("details")))
     return (
         movements.where(is_known(*EVENT))
         .groupBy(*EVENT)
@@ -66,8 +65,7 @@ class EventTable:
             changes = best_reports(reports).withColumn("merge_action", F.lit("unchanged"))
         else:
             changes = self._improvements(reports, self._events.read(version - 1))
-        with storage.sealed_attempt(self._spark, f"{self._aside}/version-{version}") as folder:
-            unidentified_reports(reports).write.parquet(folder)
+        write_sealed(unidentified_reports(reports), f"{self._aside}/{uuid4().hex}")
         self._events.commit(version, changes)
 
     def read(self) -> DataFrame:
@@ -76,30 +74,18 @@ class EventTable:
 
     def unidentified(self) -> DataFrame:
         """The distinct rows that the merges have set aside."""
-        folders = storage.sealed_folders(self._spark, f"{self._aside}/version-*")
-        if not folders:
-            return no_rows(self._spark, MOVEMENT)
-        return self._spark.read.schema(MOVEMENT).parquet(*folders).distinct()
+        return read_sealed(self._spark, f"{self._aside}/*", MOVEMENT).distinct()
 
     @staticmethod
     def _improvements(reports: DataFrame, stored: DataFrame) -> DataFrame:
         """Compare with stored events only within the reports' range of planned times."""
         in_range = F.col("planned_timestamp").between(*TimeRange.of(reports, "planned_timestamp"))
-        rivals = stored.where(in_range).select(*EVENT, _rank().alias("stored_rank"))
+        rivals = stored.where(in_range).select(*EVENT, report_rank().alias("stored_rank"))
 
         is_new = F.col("stored_rank").isNull()
         return (
             best_reports(reports)
             .join(rivals, list(EVENT), "left")
-            .where(is_new | (_rank() < F.col("stored_rank")))
+            .where(is_new | (report_rank() < F.col("stored_rank")))
             .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
         )
-
-
-def _rank() -> Column:
-    """Lowest for the best report: corrections first, then the latest time, then by status."""
-    return F.struct(
-        (~is_flagged("correction_ind")).alias("uncorrected"),
-        latest_first("actual_timestamp").alias("time"),
-        lowest_first("variation_status").alias("status"),
-    )

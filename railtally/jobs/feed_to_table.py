@@ -10,7 +10,8 @@ from railtally.reporting.fact import Fact
 from railtally.schemas import HOUR_COLUMNS
 from railtally.sources.lake import Lake
 from railtally.sources.topics import FolderTopic, Topic
-from railtally.streaming.ingestion import land_messages, publish_movements
+from railtally.streaming.ingestion import publish_movements
+from railtally.streaming.landing import land_messages
 
 
 def carry_feed_to_table(lake: Lake, frames: DataFrame, topic: Topic | None = None) -> DataFrame:

@@ -103,7 +103,7 @@ def apply_requests(lake: Lake, requests: DataFrame, raw_lines: DataFrame) -> Dat
     loaded = runs.where(F.col("outcome") == LOADED)
     last_loaded = loaded.groupBy(*HOUR_COLUMNS).agg(F.max("started_at").alias("started_at"))
     lake.processed.replace_hours(typed.join(last_loaded, list(HOUR_COLUMNS)).where(_is_seen()))
-    lake.movements.replace(lake.processed.rows(hours_of(loaded)))
+    lake.movements.replace(lake.processed.rows(hours_of(loaded)), rebalance=False)
 
     lake.run_log.append(runs)
     return runs.drop(*HOUR_COLUMNS)

@@ -1,13 +1,16 @@
-"""Features that the delay models share."""
+"""Preparing examples for the delay models."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railtally.scratch import materialize
+
 
 def clipped(value: Column, low: float, high: float) -> Column:
     """A value, held within two limits."""
@@ -21,3 +24,16 @@ def delay_bands(seconds: Column, minute_marks: Sequence[float]) -> list[Column]:
     wildly wrong time can neither tilt the fit nor produce a wild prediction.
     """
     return [clipped(seconds / 60, low, high) - low for low, high in pairwise(minute_marks)]
+
+
+def weighted_cells(examples: DataFrame, features: Column, outcome: Column) -> DataFrame:
+    """Merge examples with equal `features` into one row: their mean `label` and their `weight`.
+
+    A fit that minimises squared error is the same on the cells as on the examples. Clipped
+    features take a limited number of values, so the history is read once, however long it is,
+    and the fit then runs on a small table.
+    """
+    cells = examples.groupBy(features.alias("features")).agg(
+        F.avg(outcome).alias("label"), F.count("*").alias("weight")
+    )
+    return materialize(cells).withColumn("features", array_to_vector("features"))

@@ -39,5 +39,9 @@ def cluster_locations(movements: DataFrame, kinds: int = 5, seed: int = 0) -> Da
         return profiles.withColumn("cluster_id", (place - 1).cast("int"))
 
     k_means = KMeans(k=kinds, seed=seed, weightCol="count", predictionCol="cluster_id", tol=1e-3)
-    model = k_means.fit(points.withColumn("features", array_to_vector(mix)))
+    training = points.withColumn("features", array_to_vector(mix))
+    model = k_means.fit(training)
+    if len(model.clusterCenters()) < kinds:
+        # Among few points the default seeding can come up short; a plain draw never does.
+        model = k_means.setInitMode("random").fit(training)
     return model.transform(profiles.withColumn("features", array_to_vector(mix))).drop("features")

@@ -1,25 +1,29 @@
-"""Will the train be late at its next report? A logistic regression on its present delay."""
+"""Will the train be late at its next report? A regression tree on its present situation."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.analytics.journeys import consecutive_reports
-from railtally.functions.reports import DEPARTURE, delay_seconds
-from railtally.learning.features import clipped, delay_bands
+from railtally.functions.reports import DEPARTURE, delay_seconds, is_identified
+from railtally.functions.times import local_clock
+from railtally.learning.features import clipped, weighted_cells
 from railtally.scratch import materialize
 
-_MINUTE_MARKS = (-5, -1, 0, 0.5, 1, 2, 5, 15)
+LATE_SECONDS = 60
+
+# Beyond these present delays, in seconds, the outcome is as good as settled.
+_TELLING_DELAYS = (-300, 900)
 
 
 def examples(movements: DataFrame) -> DataFrame:
     """Each report that has a next one, with `next_late` and when that became known."""
-    late_from = F.timestamp_add("MINUTE", F.lit(1), "next.planned_timestamp")
+    late_from = F.timestamp_add("SECOND", F.lit(LATE_SECONDS), "next.planned_timestamp")
     return (
         consecutive_reports(movements)
         .where(F.col("next").isNotNull())
@@ -29,31 +33,27 @@ def examples(movements: DataFrame) -> DataFrame:
     )
 
 
-def train(history: DataFrame) -> GeneralizedLinearRegressionModel | None:
+def train(history: DataFrame) -> DecisionTreeRegressionModel | None:
     """Fit the model to examples; None if there are none.
 
-    Alike examples are merged into one with a weight. That leaves a few thousand rows at most, so
-    the history is read once rather than at every step of the optimizer.
+    A leaf predicts the share of its examples that were late next, which is always a probability.
+    A logistic curve would have to run off to infinity for the trains whose outcome is certain.
     """
-    cells = materialize(
-        history.withColumns(_situation())
-        .groupBy("delay", "departing", F.col("next_late").cast("double").alias("label"))
-        .count()
-    )
+    cells = weighted_cells(history, _situation(), F.col("next_late").cast("double"))
     if cells.isEmpty():
         return None
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=1e-2
+    tree = DecisionTreeRegressor(
+        weightCol="weight", maxDepth=6, maxBins=128, minWeightFractionPerNode=0.005, seed=0
     )
-    return regression.fit(cells.withColumn("features", _features()))
+    return tree.fit(cells)
 
 
-def predict(model: GeneralizedLinearRegressionModel | None, reports: DataFrame) -> DataFrame:
+def predict(model: DecisionTreeRegressionModel | None, reports: DataFrame) -> DataFrame:
     """Add `probability`. Without a model, a train is expected to stay as it is."""
     if model is None:
-        return reports.withColumn("probability", (delay_seconds() >= 60).cast("double"))
-    scored = model.transform(reports.withColumns(_situation()).withColumn("features", _features()))
-    return scored.select(*reports.columns, F.col("prediction").alias("probability"))
+        return reports.withColumn("probability", (delay_seconds() >= LATE_SECONDS).cast("double"))
+    scored = model.transform(reports.withColumn("features", array_to_vector(_situation())))
+    return scored.select(*reports.columns, clipped(F.col("prediction"), 0, 1).alias("probability"))
 
 
 def backtest(movements: DataFrame, cutoff: datetime) -> DataFrame:
@@ -63,14 +63,14 @@ def backtest(movements: DataFrame, cutoff: datetime) -> DataFrame:
     return predict(model, known.where(F.col("actual_timestamp") >= cutoff).drop("answered_at"))
 
 
-def _situation() -> dict[str, Column]:
-    return {
-        "delay": clipped(delay_seconds(), 60 * _MINUTE_MARKS[0], 60 * _MINUTE_MARKS[-1]),
-        "departing": (F.col("event_type") == DEPARTURE).cast("double"),
-    }
-
+def _situation() -> Column:
+    """The present delay, whether the train is setting off, and the hour on the London clock.
 
-def _features() -> Column:
-    """A delay changes more on the move than at a platform, so each gets a curve of its own."""
-    bands, departing = delay_bands(F.col("delay"), _MINUTE_MARKS), F.col("departing")
-    return array_to_vector(F.array(departing, *bands, *(band * departing for band in bands)))
+    Also whether the id names one train: under the placeholder, the next report is anybody's.
+    """
+    return F.array(
+        clipped(delay_seconds(), *_TELLING_DELAYS),
+        (F.col("event_type") == DEPARTURE).cast("double"),
+        F.hour(local_clock("actual_timestamp")),
+        is_identified().cast("double"),
+    )

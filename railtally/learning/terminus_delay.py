@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.reports import delay_seconds, is_flagged, is_identified, is_known
-from railtally.learning.features import delay_bands
+from railtally.learning.features import delay_bands, weighted_cells
 from railtally.operators.joins import join_summary
-from railtally.scratch import materialize
 
 _MINUTE_MARKS = (-5, 0, 5, 30, 120)
 _TIMES = ("actual_timestamp", "planned_timestamp")
@@ -34,20 +33,11 @@ def examples(movements: DataFrame) -> DataFrame:
 
 
 def train(history: DataFrame) -> LinearRegressionModel | None:
-    """Fit the model to examples; None if there are none.
-
-    Least squares gives the same line for the weighted mean outcome of each present delay as for
-    the single examples, so the fit runs on a few thousand rows at most.
-    """
-    cells = materialize(
-        history.groupBy(_bands().alias("bands")).agg(
-            F.avg("final_delay_seconds").alias("label"), F.count("*").alias("count")
-        )
-    )
+    """Fit the model to examples; None if there are none."""
+    cells = weighted_cells(history, _bands(), F.col("final_delay_seconds"))
     if cells.isEmpty():
         return None
-    regression = LinearRegression(weightCol="count", regParam=1e-3, solver="normal")
-    return regression.fit(cells.withColumn("features", array_to_vector("bands")))
+    return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(cells)
 
 
 def predict(model: LinearRegressionModel | None, reports: DataFrame) -> DataFrame:

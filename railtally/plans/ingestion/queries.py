@@ -17,7 +17,7 @@ from railtally.scratch import materialize
 from railtally.sources.dataset import Dataset
 from railtally.sources.lake import Lake
 from railtally.sources.topics import FlushPolicy, FolderTopic
-from railtally.streaming import ingestion
+from railtally.streaming import ingestion, landing
 
 RESTART_AT = datetime(2025, 10, 26, 9, tzinfo=timezone.utc)
 
@@ -63,7 +63,7 @@ def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as NDJSON hour folders, and read each line's main fields back."""
     lake = Lake.temporary(spark)
     topic = Dataset(spark, data_dir).stream("topic_messages")
-    landed = ingestion.land_messages(topic, lake.raw, lake.checkpoint("land")).drain().read()
+    landed = landing.land_messages(topic, lake.raw, lake.checkpoint("land")).drain().read()
     shown = text_schema(
         ["train_id", "toc_id", "event_type", "variation_status", "actual_timestamp", "planned_timestamp"]
     )
@@ -84,7 +84,7 @@ def resume_raw_landing(
     for run, arrivals in {"first": is_early, "second": ~is_early, "third": None}.items():
         if arrivals is not None:
             recorded.where(arrivals).write.mode("append").parquet(topic.path)
-        job = ingestion.land_messages(topic.messages(), lake.raw, lake.checkpoint("land"))
+        job = landing.land_messages(topic.messages(), lake.raw, lake.checkpoint("land"))
         counts.append(materialize(rows_per_hour(job.drain().read(), f"rows_after_{run}")))
     return reduce(lambda left, right: left.join(right, list(HOUR_COLUMNS), "full"), counts).fillna(0)
 
@@ -92,11 +92,11 @@ def resume_raw_landing(
 def micro_batch_flush(
     spark: SparkSession, data_dir: str, flush: FlushPolicy = FlushPolicy()
 ) -> DataFrame:
-    """Land the topic in flushes of at most 1,000 records, and report each flushed file."""
+    """Land the topic in flushes of at most 1,000 records and 60 seconds, and report each one."""
     lake = Lake.temporary(spark)
-    topic = FolderTopic(spark, Dataset(spark, data_dir).path("topic_messages"), flush)
-    job = ingestion.land_messages(topic.messages(), lake.raw, lake.checkpoint("land"), flush.records)
-    return ingestion.flush_report(job.drain().read(), flush.records)
+    topic = Dataset(spark, data_dir).stream("topic_messages")
+    job = landing.land_in_strict_flushes(topic, lake.raw, lake.checkpoint("land"), flush)
+    return landing.flush_report(job.drain().read(), flush)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,11 @@ def ingest_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.ingest_lag(Dataset(spark, data_dir).read("topic_messages"))
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times at which the feed was silent for over a quarter of an hour."""
+    return feed_audits.feed_outages(Dataset(spark, data_dir).read("feed_frames"))
+
+
 def stale_raw_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw hours that no run covered, or whose files landed after their last run."""
     data = Dataset(spark, data_dir)
@@ -76,6 +81,16 @@ def status_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_audits.status_consistency(Dataset(spark, data_dir).read("movements"))
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and corrected reports bend each day's share on time."""
+    return table_audits.correction_impact(Dataset(spark, data_dir).read("movements"))
+
+
+def missed_reporting_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations at which announced trains fail to report."""
+    return table_audits.missed_reporting_points(Dataset(spark, data_dir).read("movements"))
+
+
 def movement_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, empties and lengths of all 29 stored columns."""
     return table_audits.column_profile(Dataset(spark, data_dir).read("movements"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railtally.functions.reports import EVENT
 from railtally.functions.times import hour_columns
 from railtally.ingest.records import type_lines
 from railtally.jobs import companies, events, refresh
@@ -17,7 +18,7 @@ from railtally.sources.company_csv import parse_company_lines
 from railtally.sources.dataset import Dataset
 from railtally.sources.lake import Lake
 
-_EVENT_SUMMARY = (*events.EVENT, "actual_timestamp", "variation_status", "corrected")
+_EVENT_SUMMARY = (*EVENT, "actual_timestamp", "variation_status", "corrected")
 
 
 def raw_hour_scan(spark: SparkSession, data_dir: str) -> DataFrame:

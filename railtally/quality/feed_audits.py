@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
@@ -15,6 +17,7 @@ from railtally.functions.times import (
     hour_start,
     is_written_in_zone,
     seconds_between,
+    slot_start,
 )
 from railtally.ingest.feed import NO_TIME, movement_bodies
 from railtally.ingest.messages import decode_messages, decode_movements
@@ -104,3 +107,18 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
             percentiles.maximum().alias("max_lag_seconds"),
         )
     )
+
+
+def feed_outages(frames: DataFrame, longer_than: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """The silences between one frame and the next, during which reports may have been lost.
+
+    No such silence fits inside a slot of its own length, so only each slot's first and last frame
+    are compared. The window has no partition, but sees only those: 96 rows for each day.
+    """
+    return (
+        frames.groupBy(slot_start("received_at", longer_than))
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("silent_from"))
+        .select("silent_from", F.lead("first").over(Window.orderBy("first")).alias("silent_until"))
+        .where(F.col("silent_until") > F.col("silent_from") + F.lit(longer_than))
+        .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
+    )

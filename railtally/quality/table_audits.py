@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally.functions.reports import EARLY, LATE, OFF_ROUTE, ON_TIME, delay_seconds, is_flagged
+from railtally.functions.reports import (
+    EARLY,
+    EVENT,
+    LATE,
+    OFF_ROUTE,
+    ON_TIME,
+    delay_seconds,
+    has_status,
+    is_filled,
+    is_flagged,
+    is_identified,
+    is_known,
+    percent,
+    report_rank,
+)
 from railtally.schemas import INSTANT, TEXT
 
 ON_TIME_MARGIN_SECONDS = 60
@@ -52,6 +66,47 @@ def status_consistency(movements: DataFrame) -> DataFrame:
     )
 
 
+def correction_impact(movements: DataFrame) -> DataFrame:
+    """Per planned date, the share on time when every report counts, and when each event counts once."""
+    on_time = has_status(ON_TIME)
+    return (
+        movements.where(is_known(*EVENT))
+        .groupBy(*EVENT)
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(on_time).alias("on_time_reports"),
+            F.min_by(on_time, report_rank()).alias("is_on_time"),
+        )
+        .groupBy(F.to_date("planned_timestamp").alias("planned_date"))
+        .agg(
+            F.sum("reports").alias("report_count"),
+            F.count("*").alias("event_count"),
+            percent(F.sum("on_time_reports"), F.sum("reports")).alias("pct_reports_on_time"),
+            percent(F.count_if("is_on_time"), F.count("*")).alias("pct_events_on_time"),
+        )
+    )
+
+
+def missed_reporting_points(movements: DataFrame) -> DataFrame:
+    """Per location, how many of the trains announced for it never reported there.
+
+    A high share points to a faulty reporting point, whose delays no figure can show. Announcements
+    and reports meet in one aggregation, so the table is read once and never joined with itself.
+    """
+    mentions = F.posexplode(F.array("loc_stanox", "next_report_stanox")).alias("ahead", "stanox")
+    return (
+        movements.where(is_identified())
+        .select("train_id", mentions)
+        .where(is_filled("stanox"))
+        .groupBy("stanox", "train_id")
+        .agg((F.max("ahead") == 1).alias("announced"), (F.min("ahead") == 0).alias("reported"))
+        .where("announced")
+        .groupBy("stanox")
+        .agg(F.count("*").alias("announced_trains"), F.count_if(~F.col("reported")).alias("missed_trains"))
+        .withColumn("pct_missed", percent("missed_trains", "announced_trains"))
+    )
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Rows, nulls and exact distinct values per column; for text also empties and greatest length.
 

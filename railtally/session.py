@@ -29,10 +29,7 @@ PREFERRED_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that somebody else has started."""
-    # One listing task per core, rather than one for each of thousands of hour folders.
-    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks)}
-    for name, value in (PREFERRED_SETTINGS | listing).items():
+    for name, value in (PREFERRED_SETTINGS | _sized_settings(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     for name, value in REQUIRED_SETTINGS.items():
@@ -43,3 +40,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def start_session(app_name: str = "railtally") -> SparkSession:
     """Start or join a session; its master and resources are those given to spark-submit."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
+
+
+def _sized_settings(spark: SparkSession) -> dict[str, str]:
+    tasks = str(max(8, spark.sparkContext.defaultParallelism))
+    # One listing task per core, rather than one for each of thousands of hour folders.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    if spark.sparkContext.master.startswith("local"):
+        # A stream opens one state store per partition, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = tasks
+    return settings

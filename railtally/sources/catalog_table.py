@@ -46,14 +46,19 @@ class CatalogTable:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return [dict(part.split("=") for part in row.partition.split("/")) for row in listed]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`; or everything, if there are no partitions."""
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that occur in `rows`; or everything, if there are no partitions.
+
+        Rebalancing gives a small partition one file and splits a large one over many tasks. Rows
+        that are read from files already laid out that way can do without the shuffle.
+        """
         rows = rows.select(self.schema.names)
         if self.partition_by:
             # insertInto ignores the writer option of this name, and would empty all the other
             # partitions. The setting stays on, so concurrent writers can't undo it for each other.
             rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            rows = rows.hint("rebalance", *self.partition_by)
+            if rebalance:
+                rows = rows.hint("rebalance", *self.partition_by)
         rows.write.insertInto(self.name, overwrite=True)
 
 

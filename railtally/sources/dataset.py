@@ -55,7 +55,7 @@ class Dataset:
 
     def restore_raw_zone(self, lake: Lake) -> None:
         """Write the recorded raw lines, unchanged, as NDJSON files in their hours of a lake."""
-        lake.raw.append(self.raw_lines(), writer_id="restore", batch_id=0)
+        lake.raw.append(self.raw_lines(), batch="restore")
 
     def restore_movements(self, lake: Lake) -> None:
         """Load the recorded movements into a lake's table. Rows without a time are in no hour."""

@@ -1,4 +1,4 @@
-"""Parquet files as the source and the sink of a stream."""
+"""Plain Parquet folders: as the source or the sink of a stream, and as all-or-nothing writes."""
 
 from __future__ import annotations
 
@@ -42,3 +42,15 @@ def read_parquet_sink(spark: SparkSession, folder: str, schema: StructType) -> D
     if not storage.glob(spark, folder):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder)
+
+
+def write_sealed(rows: DataFrame, parent: str) -> None:
+    """Write rows that show entirely or not at all. Of several writes to one parent, one counts."""
+    with storage.sealed_attempt(rows.sparkSession, parent) as attempt:
+        rows.write.parquet(attempt)
+
+
+def read_sealed(spark: SparkSession, parent_pattern: str, schema: StructType) -> DataFrame:
+    """The rows that `write_sealed` has put under the matching parents."""
+    folders = storage.sealed_folders(spark, parent_pattern)
+    return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)

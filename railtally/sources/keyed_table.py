@@ -10,6 +10,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from railtally import storage
 from railtally.schemas import BIGINT, no_rows, schema_of
+from railtally.scratch import materialize
+from railtally.sources.files import write_sealed
 
 REMOVED = "_removed"
 _VERSION = "_version"
@@ -50,9 +52,7 @@ class KeyedTable:
 
         rows = self._scan(sealed[:1])
         if wanted > 1:
-            changes = self._scan(sealed[1:wanted])
-            untouched = rows.join(changes, self._same_key(rows, changes), "left_anti")
-            rows = untouched.unionByName(self._newest(changes))
+            rows = self._apply(rows, self._scan(sealed[1:wanted]))
         return rows.where(~F.col(REMOVED)).select(self.schema.names)
 
     def commit(self, version: int, changes: DataFrame) -> None:
@@ -60,10 +60,8 @@ class KeyedTable:
         rows = self._stamped(changes, version)
         if version and version % self.snapshot_every == 0:
             earlier = self._stamped(self.read(version - 1), version - 1)
-            rows = self._newest(rows.unionByName(earlier)).where(~F.col(REMOVED))
-        parent = f"{self._generation(version)}/version-{version:012d}"
-        with storage.sealed_attempt(self.spark, parent) as attempt:
-            rows.write.parquet(attempt)
+            rows = self._apply(earlier, materialize(rows)).where(~F.col(REMOVED))
+        write_sealed(rows, f"{self._generation(version)}/version-{version:012d}")
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Put the rows `new` in place of the stored rows `old`, writing only what differs."""
@@ -92,9 +90,11 @@ class KeyedTable:
             *self.schema.names, removed.alias(REMOVED), F.lit(version).cast("long").alias(_VERSION)
         )
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct("*"), _VERSION).alias("row")
-        return rows.groupBy(*self.key).agg(newest).select("row.*")
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Only the changes are aggregated; while they are few, the other rows are not shuffled."""
+        untouched = rows.join(changes, self._same_key(rows, changes), "left_anti")
+        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), _VERSION).alias("row"))
+        return untouched.unionByName(newest.select("row.*"))
 
     def _same_key(self, left: DataFrame | Column, right: DataFrame | Column) -> list[Column]:
         return [left[name].eqNullSafe(right[name]) for name in self.key]

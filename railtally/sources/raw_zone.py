@@ -44,24 +44,19 @@ class RawZone:
             listing.select("path", "modificationTime").toDF("file_path", "landed_at")
         )
 
-    def append(self, lines: DataFrame, writer_id: str, batch_id: int, max_lines: int = 0) -> int:
-        """Add one batch of `line_text`, `dt`, `hour` rows as new files; return how many appeared.
+    def append(self, lines: DataFrame, batch: str, prefix: Column | str = "batch", max_lines: int = 0) -> int:
+        """Add `line_text`, `dt`, `hour` rows as new files, and return how many files appeared.
 
-        The batch is written out of sight and sealed before its files are renamed into their
-        hours, so readers never see the output of a failed task. Called again for the same writer
-        and batch, it only finishes the renaming. `max_lines` limits a file's length, unless 0.
+        The rows are written out of sight and sealed before the files are renamed into their hours,
+        so readers never see the output of a failed task. Called again with the same `batch` key,
+        this only finishes the renaming. See `write_lines` for `prefix` and `max_lines`.
         """
-        staging = f"{self.root}/_staging/{writer_id}/{batch_id}"
+        staging = f"{self.root}/_staging/{batch}"
         if not storage.sealed_folders(self.spark, staging):
             with storage.sealed_attempt(self.spark, staging) as attempt:
-                write_lines(lines, attempt, max_lines)
+                write_lines(lines, attempt, prefix, max_lines)
         [staged] = storage.sealed_folders(self.spark, staging)
-        return publish_lines(self.spark, staged, self.root, f"batch-{batch_id}")
-
-
-def batch_id_of(file_path: Column | str) -> Column:
-    """The batch that appended a file, read from its name."""
-    return F.regexp_extract(file_path, r"/batch-(\d+)-[^/]*$", 1).try_cast("long")
+        return publish_lines(self.spark, staged, self.root)
 
 
 def read_ndjson(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -71,20 +66,25 @@ def read_ndjson(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _as_raw_lines(spark.read.options(**_NDJSON).text(list(paths)))
 
 
-def write_lines(lines: DataFrame, folder: str, max_lines: int = 0) -> None:
-    """Write `line_text` into hour folders under a new folder, in files that no reader picks up."""
-    writer = lines.select("line_text", *HOUR_COLUMNS).write.option("maxRecordsPerFile", max_lines)
-    writer.partitionBy(*HOUR_COLUMNS).text(folder)
+def write_lines(lines: DataFrame, folder: str, prefix: Column | str, max_lines: int = 0) -> None:
+    """Write `line_text` to a new folder, in files that are ready for `publish_lines`.
+
+    A file's final name starts with `prefix`. Rows of different hours or prefixes share no file,
+    and unless `max_lines` is 0, a file is closed when it has that many.
+    """
+    destination = F.concat_ws("_", *HOUR_COLUMNS, F.lit(prefix)).alias("destination")
+    writer = lines.select("line_text", destination).write.option("maxRecordsPerFile", max_lines)
+    writer.partitionBy("destination").text(folder)
 
 
-def publish_lines(spark: SparkSession, staged: str, root: str, prefix: str) -> int:
+def publish_lines(spark: SparkSession, staged: str, root: str) -> int:
     """Give each file from `write_lines` a unique `.json` name in its hour under `root`."""
-    files = storage.glob(spark, f"{staged}/*/*/part-*")
-    for path in files:
-        _, dt_folder, hour_folder, _ = path.rsplit("/", 3)
-        target = f"{root}/{dt_folder}/{hour_folder}/{prefix}-{uuid4().hex}.json"
-        storage.publish_file(spark, path, target)
-    return len(files)
+    targets = {}
+    for path in storage.glob(spark, f"{staged}/destination=*/part-*"):
+        dt, hour, prefix = path.split("/")[-2].removeprefix("destination=").split("_", 2)
+        targets[path] = f"{root}/{Hour(dt, hour).folder}/{prefix}-{uuid4().hex}.json"
+    storage.publish_files(spark, targets)
+    return len(targets)
 
 
 def _as_raw_lines(text: DataFrame) -> DataFrame:

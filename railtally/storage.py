@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -11,10 +12,15 @@ from pyspark.sql import SparkSession
 
 SEAL = "_SEALED"
 
+_PATH = "org.apache.hadoop.fs.Path"
+
+# On an object store a rename is a copy, and most of its time is spent waiting.
+_RENAMES_AT_ONCE = 16
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -42,13 +48,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def publish_file(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished file its final name, and stamp it with the time at which it appeared."""
-    files, destination = hadoop_path(spark, target)
-    files.mkdirs(destination.getParent())
-    if not files.rename(hadoop_path(spark, staged)[1], destination):
-        raise OSError(f"could not rename {staged} to {target}")
-    files.setTimes(destination, time.time_ns() // 1_000_000, -1)
+def publish_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename finished files to their targets, and stamp each with the time at which it appeared."""
+    if not targets:
+        return
+    files, _ = hadoop_path(spark, next(iter(targets)))
+    as_path = getattr(spark._jvm, _PATH)
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        files.mkdirs(as_path(folder))
+
+    def publish(staged: str) -> None:
+        target = as_path(targets[staged])
+        if not files.rename(as_path(staged), target):
+            raise OSError(f"could not rename {staged} to {targets[staged]}")
+        files.setTimes(target, time.time_ns() // 1_000_000, -1)
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(publish, targets))
 
 
 @contextmanager

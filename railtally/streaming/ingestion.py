@@ -1,24 +1,20 @@
-"""The streams that carry records along: frames to topic, topic to raw zone, raw zone to table."""
+"""The streams that pass records on: to the topic, to tables and to quarantine."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.reports import is_known
 from railtally.ingest.feed import encode_messages, localized_movements
-from railtally.ingest.messages import decode_movements, file_by_event_hour, unreadable_messages
+from railtally.ingest.messages import decode_movements, unreadable_messages
 from railtally.ingest.records import type_lines
 from railtally.reporting.models import REPORTED_FIELDS, with_company_name
 from railtally.schemas import HOUR_COLUMNS, HOURLY_MOVEMENT
-from railtally.sources.raw_zone import RawZone, batch_id_of
+from railtally.sources.raw_zone import RawZone
 from railtally.sources.topics import Topic
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import append_rows, upsert_rows
-
-logger = logging.getLogger(__name__)
+from railtally.streaming.sinks import append_rows, append_updates
 
 REPORT_KEY = ("train_id", "event_type", "loc_stanox", "actual_timestamp")
 
@@ -29,43 +25,6 @@ def publish_movements(frames: DataFrame, topic: Topic, checkpoint: str) -> Strea
     return StreamJob([topic.writer(messages, checkpoint)], topic.contents)
 
 
-def land_messages(
-    messages: DataFrame, zone: RawZone, checkpoint: str, records_per_file: int = 0
-) -> StreamJob:
-    """Append every readable message to the raw folder of its event hour, exactly once.
-
-    There is no watermark, so a record reaches its hour however late it is, and no shuffle, so a
-    busy hour is written by all tasks at once. `records_per_file` limits a file's length, unless 0.
-    """
-
-    def write(lines: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint, and so does the query's id.
-        query_id = zone.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        files = zone.append(lines, query_id, batch_id, records_per_file)
-        logger.info("batch %d landed %d files under %s", batch_id, files, zone.root)
-
-    writer = file_by_event_hour(messages).writeStream.option("checkpointLocation", checkpoint)
-    return StreamJob([writer.foreachBatch(write)], zone.lines)
-
-
-def flush_report(raw_lines: DataFrame, records_per_file: int) -> DataFrame:
-    """One row per landed file: its batch, hour and records, and whether size or time closed it."""
-    fullest_first = Window.partitionBy("batch_id", *HOUR_COLUMNS).orderBy(F.desc("record_count"))
-    is_full = F.col("record_count") >= records_per_file
-    return (
-        raw_lines.groupBy(*HOUR_COLUMNS, "file_path")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("batch_id", batch_id_of("file_path"))
-        .select(
-            "batch_id",
-            *HOUR_COLUMNS,
-            F.row_number().over(fullest_first).alias("file_no"),
-            "record_count",
-            F.when(is_full, "size").otherwise("time").alias("flush_reason"),
-        )
-    )
-
-
 def quarantine_messages(messages: DataFrame, folder: str) -> StreamJob:
     """Keep the messages that landing drops, with their original bytes and the reason."""
     return append_rows(unreadable_messages(messages), folder)
@@ -103,7 +62,7 @@ def deduplicate_reports(messages: DataFrame, folder: str) -> StreamJob:
         .where("is_new")
         .drop("is_new")
     )
-    passed_on = upsert_rows(new_reports, folder, *REPORT_KEY)
+    passed_on = append_updates(new_reports, folder)
     unidentified = decoded.where(~is_known(*REPORT_KEY)).select(messages.columns)
     set_aside = append_rows(unidentified, f"{folder}/set_aside")
     return StreamJob([*passed_on.writers, *set_aside.writers], passed_on.read)

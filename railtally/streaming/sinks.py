@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from railtally.sources.files import parquet_sink, read_parquet_sink
+from railtally.sources.files import parquet_sink, read_parquet_sink, read_sealed, write_sealed
 from railtally.sources.keyed_table import REMOVED, KeyedTable
 from railtally.streaming.job import StreamJob
 
@@ -23,14 +23,21 @@ def append_rows(rows: DataFrame, folder: str, *partition_by: str) -> StreamJob:
     return StreamJob([writer], lambda: read_parquet_sink(rows.sparkSession, table, rows.schema))
 
 
+def append_updates(aggregate: DataFrame, folder: str) -> StreamJob:
+    """Append the rows that each batch of a streaming aggregate emits, in a folder per batch."""
+    spark = aggregate.sparkSession
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_sealed(rows, f"{folder}/table/batch-{batch_id}")
+
+    writer = _updates(aggregate, folder).foreachBatch(write)
+    return StreamJob([writer], lambda: read_sealed(spark, f"{folder}/table/batch-*", aggregate.schema))
+
+
 def upsert_rows(aggregate: DataFrame, folder: str, *key: str) -> StreamJob:
     """Keep a table equal to a streaming aggregate, writing the rows that each batch changes."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.drop(REMOVED).schema, key)
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(lambda changes, version: table.commit(version, changes))
-    )
+    writer = _updates(aggregate, folder).foreachBatch(lambda rows, version: table.commit(version, rows))
     return StreamJob([writer], table.read)
 
 
@@ -54,3 +61,7 @@ def merge_batches(
             summary.unpersist()
 
     return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
+
+
+def _updates(aggregate: DataFrame, folder: str) -> DataStreamWriter:
+    return aggregate.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")

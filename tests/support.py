@@ -69,8 +69,8 @@ def land_file(lake: Lake, hour: str, *lines: dict, suffix: str = ".json") -> Non
     (folder / f"batch-0-{uuid4().hex}{suffix}").write_text(text, encoding="utf-8")
 
 
-def table_rows(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
+def table_rows(data_dir: str, table: str, *columns: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns) or None).to_pylist()
 
 
 def whole_seconds(instant: datetime) -> int:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from statistics import fmean
 
 import numpy as np
@@ -23,7 +24,7 @@ REPORT = ("train_id", "actual_timestamp", "event_type", "loc_stanox", "planned_t
 
 def report_pairs(data_dir):
     """(report, time of the next report, whether that one was late)"""
-    reports = {tuple(row[name] for name in REPORT) for row in table_rows(data_dir, "movements")}
+    reports = {tuple(row.values()) for row in table_rows(data_dir, "movements", *REPORT)}
     ordered = sorted(report for report in reports if None not in report)
     return [(a, b[1], b[1] - b[4] >= minutes(1)) for a, b in pairwise(ordered) if a[0] == b[0]]
 
@@ -56,9 +57,11 @@ def test_next_report_predictions_cover_every_example(spark, hostile):
     assert all(0 <= row[-1] <= 1 for row in found)
 
 
-def test_next_report_model_beats_the_training_share(spark, recorded):
-    share = fmean(late for _, answered_at, late in report_pairs(recorded) if answered_at < CUTOFF)
-    found = records(queries.predict_next_report_late(spark, recorded))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", pytest.param("sf0.1", marks=pytest.mark.slow)])
+def test_next_report_model_beats_the_training_share(spark, recorded, size):
+    folder = str(Path(recorded).with_name(size))
+    share = fmean(late for _, answered_at, late in report_pairs(folder) if answered_at < CUTOFF)
+    found = records(queries.predict_next_report_late(spark, folder))
 
     error = fmean((row["probability"] - row["next_late"]) ** 2 for row in found)
     assert error <= 0.7 * fmean((share - row["next_late"]) ** 2 for row in found)

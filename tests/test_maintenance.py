@@ -71,7 +71,7 @@ def test_later_files_are_read_beside_a_compacted_hour_until_it_is_redone(lake, c
 
 def test_a_compaction_that_loses_lines_is_never_put_to_use(lake, compacted, monkeypatch):
     write_lines = compaction.write_lines
-    monkeypatch.setattr(compaction, "write_lines", lambda lines, to: write_lines(lines.limit(1), to))
+    monkeypatch.setattr(compaction, "write_lines", lambda lines, *rest: write_lines(lines.limit(1), *rest))
     land_file(lake, "07", {"train_id": "A"}, {"train_id": "B"})
 
     with pytest.raises(compaction.CompactionError):

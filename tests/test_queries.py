@@ -1,37 +1,56 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its result, and on empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
+
 import pytest
 
 from railtally.plans.catalog import all_queries, equivalent_sql
 from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
-WITH_SQL = sorted(name for name, query in QUERIES.items() if equivalent_sql(query))
+CASES = [
+    pytest.param(name, dataset, marks=() if dataset == "hostile" else pytest.mark.slow)
+    for dataset in ("hostile", "recorded", "empty")
+    for name, query in QUERIES.items()
+    if equivalent_sql(query) or dataset == "empty"
+]
 
 # Plan nodes that pair all rows with all rows, or that call Python once per row.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# These queries replace the same views, so they take turns.
+TURNS = dict.fromkeys(("build_reporting_models", "adhoc_sql"), Lock())
+
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    with TURNS.get(name, nullcontext()):
+        result = QUERIES[name](spark, data_dir)
 
-    assert_matches_sql(result, equivalent_sql(QUERIES[name]), data_dir)
+    if sql := equivalent_sql(QUERIES[name]):
+        assert_matches_sql(result, sql, data_dir)
+    else:
+        assert result.isEmpty()
     plan = physical_plan(result)
     assert [node for node in UNSCALABLE_NODES if node in plan] == []
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Run the selected cases several at a time: one alone is too small to keep the cores busy."""
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(case["name"], case["dataset"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(n, d): pool.submit(check, spark, n, request.getfixturevalue(d)) for n, d in cases}
+    pool.shutdown(cancel_futures=True)
 
-    if name in WITH_SQL:
-        assert_matches_sql(result, equivalent_sql(QUERIES[name]), empty)
-    else:
-        assert result.isEmpty()
+
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query_gives_the_expected_rows(checks, name, dataset):
+    checks[name, dataset].result()
 
 
 def test_every_query_says_what_it_does():

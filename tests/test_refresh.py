@@ -58,7 +58,7 @@ def test_a_rejected_or_missing_hour_changes_nothing(lake):
 
 
 def test_a_run_that_stops_before_the_load_is_caught_up(lake, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     land_file(lake, "07", record("A", "07:10"))

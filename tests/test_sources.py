@@ -77,19 +77,18 @@ def test_a_keyed_table_refuses_to_skip_a_version(spark, tmp_path):
 
 def test_an_append_that_stops_among_its_renames_is_finished_not_repeated(spark, lake, monkeypatch):
     lines = frame(spark, [("{}", "2025-07-01", hour) for hour in ("07", "08", "09")], LINES)
-    publish_file = storage.publish_file
+    publish_files = storage.publish_files
 
-    def stop_at_eight(session, staged, target):
-        if "hour=08" in target:
-            raise InterruptedError
-        publish_file(session, staged, target)
+    def stop_after_one(session, targets):
+        publish_files(session, dict([targets.popitem()]))
+        raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(storage, "publish_file", stop_at_eight)
-        lake.raw.append(lines, "writer", 0)
-    assert 0 < lake.raw.lines().count() < 3
+        patched.setattr(storage, "publish_files", stop_after_one)
+        lake.raw.append(lines, "first")
+    assert lake.raw.lines().count() == 1
 
-    lake.raw.append(lines, "writer", 0)
+    lake.raw.append(lines, "first")
     assert bag(lake.raw.lines(), *lines.columns) == bag(lines)
 
 

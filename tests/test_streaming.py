@@ -17,8 +17,8 @@ from railtally import schemas
 from railtally.plans.catalog import all_queries, equivalent_sql
 from railtally.sources.dataset import TABLES, Dataset
 from railtally.sources.files import stream_parquet
-from railtally.sources.topics import FolderTopic
-from railtally.streaming import dashboards, ingestion
+from railtally.sources.topics import FlushPolicy, FolderTopic
+from railtally.streaming import dashboards, ingestion, landing
 from railtally.streaming.feed_monitor import feed_health
 from railtally.streaming.overdue import overdue_alerts
 from railtally.streaming.running_times import running_times
@@ -155,7 +155,7 @@ def test_quarantine_keeps_the_original_bytes(topic, tmp_path):
 
 def test_landing_adds_files_to_old_hours_and_repeats_none_after_a_crash(lake, topic, tmp_path):
     def land() -> dict[Path, bytes]:
-        ingestion.land_messages(topic.stream, lake.raw, lake.checkpoint("land")).drain()
+        landing.land_messages(topic.stream, lake.raw, lake.checkpoint("land")).drain()
         return {file: file.read_bytes() for file in (tmp_path / "raw").glob("dt=*/hour=*/*.json")}
 
     topic.add(message("07:10"), message("09:10"))
@@ -173,27 +173,31 @@ def test_landing_adds_files_to_old_hours_and_repeats_none_after_a_crash(lake, to
     assert first.items() <= later.items()
 
 
-def test_files_are_flushed_when_full(lake, topic):
-    topic.add(*[message("07:10")] * 25, message("08:10"))
-    landed = ingestion.land_messages(topic.stream, lake.raw, lake.checkpoint("land"), 10).drain().read()
+def test_a_file_is_closed_by_size_or_by_time_whichever_comes_first(lake, topic):
+    sent = payload(actual_timestamp="2025-07-01 07:10:00")
+    arrivals = ["07:11:00"] * 24 + ["07:11:59.999", "07:12:00"]
+    topic.add(*((offset, at(clock), sent) for offset, clock in enumerate(arrivals)))
+    flush = FlushPolicy(records=10, seconds=60)
 
-    assert sorted(bag(ingestion.flush_report(landed, 10).drop("dt"))) == [
-        (0, "07", 1, 10, "size"),
-        (0, "07", 2, 10, "size"),
-        (0, "07", 3, 5, "time"),
-        (0, "08", 1, 1, "time"),
+    job = landing.land_in_strict_flushes(topic.stream, lake.raw, lake.checkpoint("land"), flush)
+
+    assert sorted(bag(landing.flush_report(job.drain().read(), flush).drop("dt"))) == [
+        (at("07:11"), "07", 1, 10, "size"),
+        (at("07:11"), "07", 2, 10, "size"),
+        (at("07:11"), "07", 3, 5, "time"),
+        (at("07:12"), "07", 1, 1, "time"),
     ]
 
 
-def test_flushes_hold_every_readable_message(spark, recorded):
+def test_flushes_hold_every_readable_message(spark, hostile):
     queries = all_queries()
-    flushed = queries["micro_batch_flush"](spark, recorded).groupBy("dt", "hour").sum("record_count")
-    bound_for = queries["event_hour_partitions"](spark, recorded).groupBy("dt", "hour").count()
+    flushed = queries["micro_batch_flush"](spark, hostile).groupBy("dt", "hour").sum("record_count")
+    bound_for = queries["event_hour_partitions"](spark, hostile).groupBy("dt", "hour").count()
     assert bag(flushed) == bag(bound_for)
 
 
 def test_a_clean_stop_writes_what_is_pending(lake, topic, tmp_path):
-    job, stop = ingestion.land_messages(topic.stream, lake.raw, lake.checkpoint("land")), Event()
+    job, stop = landing.land_messages(topic.stream, lake.raw, lake.checkpoint("land")), Event()
     topic.add(message("07:10"))
 
     with ThreadPoolExecutor(1) as pool:
