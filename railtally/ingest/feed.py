@@ -13,6 +13,7 @@ from railtally.functions.json_text import parse_array, to_json_with_nulls
 from railtally.functions.times import LONDON, from_epoch_millis, to_local_text
 from railtally.schemas import MOVEMENT_FIELDS, TIME_FIELDS, schema_of, text_schema
 
+# The msg_type of a train movement; other types report activations, cancellations and the like.
 MOVEMENT_TYPE = "0003"
 
 # What the topic's consumers expect in place of a time that the report doesn't have.

@@ -100,6 +100,7 @@ class Unique(ValueCheck):
         return (rows > 1).cast("long")
 
 
+# The declared tests of each staging model. A new test needs nothing but a line here.
 STAGING_CHECKS: Mapping[str, Sequence[Check]] = {
     "stg_movements": (
         ColumnExists("event_type"),

@@ -6,9 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+from pyspark.sql.types import VariantType
 
-from railtally.functions.json_text import parsed_once
 from railtally.functions.reports import is_known
 from railtally.functions.times import (
     HOUR,
@@ -51,22 +50,20 @@ def wire_time_forms(messages: DataFrame) -> DataFrame:
 
 def schema_drift(frames: DataFrame) -> DataFrame:
     """For every key that movement bodies have or should have: how often it is there, and as what."""
-    entries = F.col("body").try_cast(MapType(TEXT, VariantType()))
-    is_null = F.is_variant_null("value")
-    # Of all JSON values, only a string can be cast to bytes.
-    text_bytes = F.length(F.col("value").try_cast("binary"))
+    entries = frames.sparkSession.tvf.variant_explode_outer(F.col("body").outer())
+    in_object = is_known("key") | F.schema_of_variant("body").startswith("OBJECT")
+    is_null, is_text = F.is_variant_null("value"), F.schema_of_variant("value") == "STRING"
     # Every body has exactly one first entry, a null one if it is empty, so those count the bodies.
     per_key = materialize(
         movement_bodies(frames, VariantType())
-        .select("received_at", parsed_once(entries).alias("entries"))
-        .where(is_known("entries"))
-        .select("received_at", F.posexplode_outer("entries").alias("place", "key_name", "value"))
-        .groupBy("key_name")
+        .lateralJoin(entries)
+        .where(in_object)
+        .groupBy(F.col("key").alias("key_name"))
         .agg(
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("first_entries"),
+            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("first_entries"),
             F.count("*").alias("present_count"),
-            F.count_if(is_null | (text_bytes == 0)).alias("empty_count"),
-            F.count_if(~is_null & text_bytes.isNull()).alias("non_text_count"),
+            F.count_if(is_null | (is_text & (F.col("value").cast(TEXT) == ""))).alias("empty_count"),
+            F.count_if(~is_null & ~is_text).alias("non_text_count"),
             F.min("received_at").alias("first_seen"),
         )
     )

@@ -45,7 +45,7 @@ def read_parquet_sink(spark: SparkSession, folder: str, schema: StructType) -> D
 
 
 def write_sealed(rows: DataFrame, parent: str) -> None:
-    """Write rows that show entirely or not at all. Of several writes to one parent, one counts."""
+    """Write rows that show entirely or not at all. Of several writes to one parent, the last counts."""
     with storage.sealed_attempt(rows.sparkSession, parent) as attempt:
         rows.write.parquet(attempt)
 

@@ -24,7 +24,8 @@ class KeyedTable:
     Each version, counted from 0 without gaps, is a folder of the rows that changed, so a write
     costs what the change costs. Every `snapshot_every` versions the whole table is written
     instead, which bounds what a reader has to merge. No file is ever rewritten: a version shows
-    once it is sealed, and writing it again after a crash is harmless.
+    once it is sealed, and writing it again after a crash is harmless. A table can have any number
+    of readers, but only one writer at a time.
     """
 
     spark: SparkSession

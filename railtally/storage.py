@@ -74,16 +74,16 @@ def sealed_attempt(spark: SparkSession, parent: str) -> Iterator[str]:
     Readers that only trust `sealed_folders` never see a write that stopped midway, and a retry
     has nothing to clean up. Creating the seal is atomic on object stores too.
     """
-    folder = f"{parent}/{uuid4().hex}"
+    folder = f"{parent}/{time.time_ns()}-{uuid4().hex[:8]}"
     yield folder
     files, seal = hadoop_path(spark, f"{folder}/{SEAL}")
     files.create(seal).close()
 
 
 def sealed_folders(spark: SparkSession, parent_pattern: str) -> list[str]:
-    """One sealed attempt for each matching parent that has any, in the order of the parents."""
+    """The newest sealed attempt of each matching parent that has any, in the order of the parents."""
     attempts = {}
     for seal in glob(spark, f"{parent_pattern}/*/{SEAL}"):
         parent, attempt, _ = seal.rsplit("/", 2)
-        attempts.setdefault(parent, f"{parent}/{attempt}")
+        attempts[parent] = f"{parent}/{attempt}"
     return list(attempts.values())

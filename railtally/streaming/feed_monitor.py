@@ -37,14 +37,11 @@ def feed_health(
         former = originals.read(version - 1).join(
             deliveries.select("message_id").distinct(), "message_id", "left_semi"
         )
-        contenders = deliveries.unionByName(former, allowMissingColumns=True)
-        earliest = (
-            contenders.groupBy("message_id")
-            .agg(F.min("received_at"), F.min_by("frame_count", "received_at"))
-            .toDF(*_DELIVERY.names)
-        )
+        earliest = _earliest(deliveries.select(_DELIVERY.names).unionByName(former))
         originals.replace(version, former, earliest)
 
+        # Count every new and every formerly earliest frame as a redelivery, then take back those
+        # that are the earliest now.
         increments = (
             deliveries.withColumn("redelivered_count", F.col("frame_count"))
             .unionByName(_as_redeliveries(former, 1), allowMissingColumns=True)
@@ -74,6 +71,17 @@ def _deliveries(frames: DataFrame) -> DataFrame:
     )
 
 
+def _earliest(deliveries: DataFrame) -> DataFrame:
+    """Each id's first arrival time, and how many of its frames share that time."""
+    return (
+        deliveries.groupBy("message_id", "received_at")
+        .agg(F.sum("frame_count").alias("frames"))
+        .groupBy("message_id")
+        .agg(F.min("received_at"), F.min_by("frames", "received_at"))
+        .toDF(*_DELIVERY.names)
+    )
+
+
 def _as_redeliveries(deliveries: DataFrame, sign: int) -> DataFrame:
     return deliveries.select("received_at", (sign * F.col("frame_count")).alias("redelivered_count"))
 

@@ -133,6 +133,19 @@ def test_an_arrival_takes_the_place_of_the_unanswered_departure(reports, tmp_pat
     assert bag(job.drain().read()) == {("A", "1", "2", at("08:00"), at("09:00"), 3600): 1}
 
 
+def test_only_a_strictly_earlier_frame_makes_others_redeliveries(spark, tmp_path):
+    frames = Feeder(spark, tmp_path / "frames", schemas.FRAME)
+    job = feed_health(frames.stream, str(tmp_path))
+
+    def after_frame_at(clock: str) -> list[tuple]:
+        frames.add((1, "same id", at(clock), "[]"))
+        return sorted(bag(job.drain().read(), "window_start", "frame_count", "redelivered_count"))
+
+    assert after_frame_at("08:06") == [(at("08:05"), 1, 0)]
+    assert after_frame_at("08:06") == [(at("08:05"), 2, 0)]
+    assert after_frame_at("08:01") == [(at("08:00"), 1, 0), (at("08:05"), 2, 2)]
+
+
 def test_a_repeat_is_not_written_again_and_strays_are_set_aside(spark, topic, tmp_path):
     named = {"train_id": "A", "event_type": "ARRIVAL", "loc_stanox": "1"}
     folder = tmp_path / "job"

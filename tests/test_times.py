@@ -1,3 +1,5 @@
+"""Times in and out of text. The malformed values are made up for the tests."""
+
 from __future__ import annotations
 
 from datetime import timedelta
