@@ -113,22 +113,19 @@ def column_profile(table: DataFrame) -> DataFrame:
     One scan counts every pair of column and value, and all the figures follow from those counts.
     """
     as_text = [
-        (F.unix_micros(f.name) if f.dataType == INSTANT else F.col(f.name)).cast(TEXT).alias(f.name)
-        for f in table.schema
+        (F.unix_micros(field.name) if field.dataType == INSTANT else F.col(field.name)).cast(TEXT)
+        for field in table.schema
     ]
-    is_text = F.col("column_name").isin([f.name for f in table.schema if f.dataType == TEXT])
-    value, rows = F.col("value"), F.col("count")
-    return (
-        table.select(as_text)
-        .unpivot([], None, "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(value == "", rows).otherwise(0)).alias("empty_count"),
-            F.max(F.when(is_text, F.length(value))).alias("max_length"),
-        )
+    place, value, rows = F.col("pos"), F.col("col"), F.col("count")
+    counts = table.select(F.posexplode(F.array(*as_text))).groupBy(place, value).count()
+    is_text = F.lit([field.dataType == TEXT for field in table.schema])[place]
+    figures = counts.groupBy(place).agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        F.sum(F.when(value == "", rows)).alias("empty_count"),
+        F.max(F.when(is_text, F.length(value))).alias("max_length"),
     )
+    columns = table.sparkSession.tvf.posexplode(F.lit(table.columns)).toDF("pos", "column_name")
+    profile = columns.join(figures, "pos", "left").drop("pos")
+    return profile.fillna(0, ["row_count", "null_count", "distinct_count", "empty_count"])

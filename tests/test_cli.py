@@ -7,7 +7,7 @@ import json
 import pytest
 
 from railtally import schemas
-from railtally.cli import COMMANDS, main
+from railtally.cli import COMMANDS, LIVE_TABLES, main
 from tests.support import add_file, arrow_table, at, bag, land_file
 
 HOUR = ("--date", "2025-07-01", "--hour", "7")
@@ -18,13 +18,19 @@ def run(lake):
     return lambda *words: main([*map(str, words), "--lake", lake.root, "--database", lake.database])
 
 
-def test_from_frames_to_answers(spark, lake, run, tmp_path, capsys):
+@pytest.fixture
+def frames(tmp_path):
+    """A folder with one frame, which reports one late arrival at ten past seven."""
     millis = int(at("07:10").timestamp()) * 1000
     body = {"train_id": "A", "toc_id": "06", "event_type": "ARRIVAL", "variation_status": "LATE"}
     body |= {"loc_stanox": "1", "actual_timestamp": millis, "planned_timestamp": millis}
     text = json.dumps([{"header": {"msg_type": "0003"}, "body": body}])
-    frames, topic, companies = tmp_path / "frames", tmp_path / "topic", tmp_path / "companies.csv"
-    add_file(frames, arrow_table([(1, "m", at("07:11"), text)], schemas.FRAME))
+    add_file(tmp_path / "frames", arrow_table([(1, "m", at("07:11"), text)], schemas.FRAME))
+    return tmp_path / "frames"
+
+
+def test_from_frames_to_answers(spark, lake, run, frames, tmp_path, capsys):
+    topic, companies = tmp_path / "topic", tmp_path / "companies.csv"
     companies.write_text("toc_id,company_name\n06,Alpha Rail\n")
 
     for words in [
@@ -48,6 +54,35 @@ def test_from_frames_to_answers(spark, lake, run, tmp_path, capsys):
     assert spark.table(f"{lake.database}.daily_summary").count() == 1
 
 
+@pytest.mark.slow
+def test_every_other_way_to_load_an_hour_leaves_the_same_table(lake, run, frames):
+    for words in [
+        ("feed-to-dashboard", "--frames", frames),
+        ("land", "--topic", lake.path("topic"), "--strict-flushes"),
+        ("transform", *HOUR),
+        ("load", *HOUR),
+        ("catch-up",),
+        ("compact", *HOUR),
+        ("backfill",),
+        ("build-models",),
+    ]:
+        assert run(*words) == 0, words
+        assert bag(lake.movements.read(), "hour", "train_id") == {("07", "A"): 1}, words
+
+
+@pytest.mark.slow
+def test_every_live_table_can_be_started(lake, run, frames, tmp_path):
+    topic = lake.path("topic")
+    assert run("publish", "--frames", frames, "--topic", topic) == 0
+
+    for table in LIVE_TABLES:
+        assert run("live", table, "--topic", topic) == 0
+    assert run("monitor", "--frames", frames) == 0
+    assert run("live-load") == 0
+
+    assert {folder.name for folder in (tmp_path / "live").iterdir()} == {*LIVE_TABLES, "feed", "movements"}
+
+
 def test_problems_show_in_the_exit_status(lake, run):
     land_file(lake, "07", {"actual_timestamp": "2025-07-01 09:00:00"})
     assert run("refresh", *HOUR) == 1
