@@ -1,4 +1,4 @@
-"""Joining rows back to an aggregate of their own key."""
+"""Joins with an aggregated side that stay balanced when one key is hot."""
 
 from __future__ import annotations
 
@@ -15,3 +15,13 @@ def join_summary(rows: DataFrame, summary: DataFrame, *on: str, how: str = "inne
     small, and otherwise takes part in a plain shuffle join, whose hot partitions are split.
     """
     return rows.join(materialize(summary), list(on), how)
+
+
+def sharing_keys(rows: DataFrame, others: DataFrame, *on: str) -> DataFrame:
+    """The rows whose key also occurs among `others`, however hot the key is on either side.
+
+    The rebalance puts a shuffle between the distinct and the join, so that adaptive execution can
+    split the join. Nothing is stored, which suits a stream that does this for every batch.
+    """
+    keys = others.select(*on).distinct().hint("rebalance")
+    return rows.join(keys, list(on), "left_semi").select(rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import ARRIVAL, DEPARTURE, is_filled, is_known
 from railtally.functions.times import seconds_between, slot_start
+from railtally.operators.joins import sharing_keys
 from railtally.operators.time_range import TimeRange
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
 from railtally.sources.keyed_table import KeyedTable
@@ -26,7 +27,7 @@ RUN = schema_of(
 
 # A departure for `to_stanox`, or, with a null `from_stanox`, an arrival there.
 _CALL = schema_of(train_id=TEXT, from_stanox=TEXT, to_stanox=TEXT, seen_at=INSTANT)
-_APPROACH = ["train_id", "to_stanox"]
+_APPROACH = ("train_id", "to_stanox")
 
 
 def running_times(
@@ -44,13 +45,11 @@ def running_times(
     def merge(new_calls: DataFrame, version: int) -> None:
         times = TimeRange.of(new_calls, "seen_at")
         since, until = times.earliest - F.lit(longest), times.latest + F.lit(longest)
-        approaches = new_calls.select(_APPROACH).distinct()
         nearby = calls.read(version - 1).where(F.col("seen_at").between(since, until))
-        earlier = nearby.join(approaches, _APPROACH, "left_semi").select(new_calls.columns)
-        known = new_calls.unionByName(earlier.subtract(new_calls))
+        known = new_calls.unionByName(sharing_keys(nearby, new_calls, *_APPROACH).subtract(new_calls))
 
         may_change = F.col("departed_at").between(since, times.latest)
-        stored = runs.read(version - 1).where(may_change).join(approaches, _APPROACH, "left_semi")
+        stored = sharing_keys(runs.read(version - 1).where(may_change), new_calls, *_APPROACH)
         runs.replace(version, stored, _match(known, longest).where(may_change))
         calls.commit(version, new_calls)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railtally.functions.times import hour_columns
-from railtally.operators.joins import join_summary
+from railtally.operators.joins import join_summary, sharing_keys
 from railtally.plans.catalog import all_queries
 from railtally.reporting.views import publish_views
 from railtally.sources.hours import Hour, is_in_hours
@@ -63,7 +63,8 @@ def test_the_recent_views_prune_earlier_days(spark, lake):
         assert re.search(r"PartitionFilters: .*dt#\d+ >= 2025-07-01", plan)
 
 
-def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("join", [join_summary, sharing_keys])
+def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, join):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
 
@@ -73,7 +74,7 @@ def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k"),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
     ):
-        joined = join_summary(rows, rows.groupBy("key").count(), "key")
+        joined = join(rows, rows.groupBy("key").count(), "key")
         per_task = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("task").size()
 
     assert per_task.sum() == 90_000
