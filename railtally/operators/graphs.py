@@ -1,139 +1,109 @@
 """Connected components, shortest routes and PageRank over a DataFrame of `src`, `dst` edges.
 
-All three alternate two steps until nothing changes: tasks solve their own block of edges as far
-as it goes, and a shuffle carries the findings between the blocks. Edges are dealt to blocks by a
-hash of both ends, so the edges of a hub are spread like any others. The number of blocks follows
-from the counted number of edges, which bounds the memory of a task. A graph of one block has
-nothing to exchange and is done after one pass. Every pass is written to shared storage.
+Each repeats a join and an aggregate until nothing changes, in the same way for a graph of any
+size. What meets at a hub is combined before it is shuffled, and adaptive execution splits the
+hub's side of a join. Every pass ends in a table on shared storage. Routes and ranks take several
+steps in a pass, which share one exchange of the edges.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
-
-from railtally.operators import graph_blocks
-from railtally.operators.joins import join_summary
-from railtally.schemas import BIGINT, schema_of
-from railtally.scratch import LoopState, materialize
 
-EDGES_PER_BLOCK = 500_000
+from railtally.scratch import Scratch, materialize
 
-# The block functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(graph_blocks)
+STEPS_PER_PASS = 8
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the lowest node it is joined to, for nodes linked to another.
 
-    Between blocks this takes the large-star and small-star steps of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), which shorten long chains geometrically.
+    This takes the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), which shorten long chains geometrically.
     """
-    state = LoopState()
-    links = state.save(_pointing_down(edges))
-    while True:
-        blocks = _block_count(links, edges_per_block)
-        if blocks > 1:
-            links = _small_star(_large_star(links))
-        stars = _in_blocks(links, blocks).applyInArrow(graph_blocks.contract_to_stars, links.schema)
-        links = state.save(stars)
-        if blocks == 1 or _are_stars(links):
-            break
+    state = Scratch()
+    links = state.table(_pointing_down(edges))
+    while not _are_stars(links):
+        with Scratch() as step:
+            links = state.supersede(_small_star(_large_star(links, step), step))
     members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(roots)
 
 
-def shortest_routes(
-    edges: DataFrame, origins: DataFrame, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def shortest_routes(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """`node`, least `cost`, and fewest `hops` at that cost, for all that `origins` can reach.
 
     `edges` are distinct, one-way, and have a whole `weight` of 0 or more. Each pass reads them
-    again, so they should be a stored table. `origins` has one column, `node`.
+    again, so they should be a stored table. `origins` has one column, `node`. A pass starts only
+    from the nodes whose route improved in the last step.
     """
-    blocks = _block_count(edges, edges_per_block)
-    route = schema_of(node=edges.schema["src"].dataType, cost=BIGINT, hops=IntegerType())
-    state = LoopState()
-    best = origins.withColumns(
-        {"cost": F.lit(0).cast("long"), "hops": F.lit(0), "improved": F.lit(True)}
-    )
+    state = Scratch()
+    best = origins.select("node", _route(F.lit(0).cast("long"), F.lit(0), is_new=True))
     while True:
-        frontier = best.where("improved").withColumnRenamed("node", "src")
-        offers = (
-            _in_blocks(edges.join(frontier, "src", "left"), blocks)
-            .applyInArrow(graph_blocks.extend_routes, route)
-            .withColumn("improved", F.lit(True))
-        )
-        best = state.save(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct("cost", "hops", "improved")).alias("route"))
-            .select("node", "route.*")
-        )
-        if blocks == 1 or best.where("improved").isEmpty():
-            return best.drop("improved")
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+        reached = best.where("route.is_new")
+        for _ in range(STEPS_PER_PASS):
+            reached = _extend_routes(reached, edges)
+        known = best.select("node", _route(F.col("route.cost"), F.col("route.hops"), is_new=False))
+        best = state.supersede(_best_routes(known.unionByName(reached)))
+        if best.where("route.is_new").isEmpty():
+            return best.select("node", "route.cost", "route.hops")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`node` and `score` for distinct one-way edges with a positive `weight`. Scores sum to 1.
 
     One walker starts at every node and stops with chance `1 - damping` at each step, or at a
-    dead end. A node's share of all visits is its PageRank, and a visit is either a start or an
-    arrival, so it is enough to find the flow along each edge. Flows only grow from pass to pass;
-    the loop ends when their total grows by less than `tolerance` of itself.
+    dead end. A node's share of all visits is its PageRank. The loop ends when the walkers that
+    are left make up less than `tolerance` of the visits so far.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    edges = materialize(edges)
-    blocks = _block_count(edges, edges_per_block)
-    leaving = edges.groupBy("src").agg(F.sum("weight").alias("leaving"))
-    flows = join_summary(edges, leaving, "src").select(
-        "src", "dst", (F.col("weight") / F.col("leaving")).alias("share"), F.lit(0.0).alias("flow")
-    )
+    arriving = F.sum(F.col("walkers") * F.col("chance")).alias("walkers")
+    counted = F.sum(F.when(F.col("is_tally"), F.col("visits") + F.col("walkers"))).alias("visits")
+    with Scratch() as fixed, Scratch() as state:
+        moves = fixed.table(_moves(fixed.table(edges), damping, fixed))
+        nodes = moves.where("is_tally").select("src", F.lit(1.0).alias("walkers"), F.lit(0.0).alias("visits"))
+        while True:
+            for _ in range(STEPS_PER_PASS):
+                nodes = nodes.join(moves, "src").groupBy(F.col("dst").alias("src")).agg(arriving, counted)
+            nodes = state.supersede(nodes)
+            walkers, visits = nodes.agg(F.sum("walkers"), F.sum("visits")).first()
+            if not walkers or walkers <= tolerance * visits:
+                score = F.col("visits") / F.lit(visits)
+                return materialize(nodes.select(F.col("src").alias("node"), score.alias("score")))
+
+
+def _moves(edges: DataFrame, damping: float, scratch: Scratch) -> DataFrame:
+    """Each edge with the `chance` to take it, and a loop at each node that carries its tally on.
+
+    With the loops a step reads the previous one only once, so the plan of a pass stays linear.
+    """
+    leaving = scratch.table(edges.groupBy("src").agg(F.sum("weight").alias("leaving")))
+    chance = damping * F.col("weight") / F.col("leaving")
+    walks = edges.join(leaving, "src").select("src", "dst", chance.alias("chance"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    tallies = nodes.withColumns({"dst": F.col("src"), "chance": F.lit(0.0), "is_tally": F.lit(True)})
+    return walks.withColumn("is_tally", F.lit(False)).unionByName(tallies)
 
-    state, total = LoopState(), 0.0
-    fed = flows.withColumn("inflow", F.lit(0.0))
-    while True:
-        flows = state.save(
-            _in_blocks(fed, blocks).applyInArrow(
-                lambda block: graph_blocks.settle_flows(block, damping, tolerance), flows.schema
-            )
-        )
-        if blocks == 1:
-            break
-        previous, total = total, flows.agg(F.sum("flow")).first()[0]
-        if total - previous <= tolerance * total:
-            break
-        inflows = flows.groupBy(F.col("dst").alias("src")).agg(F.sum("flow").alias("inflow"))
-        fed = join_summary(flows, inflows, "src", how="left").fillna({"inflow": 0.0})
-
-    visits = (
-        flows.select(F.col("dst").alias("node"), "flow")
-        .unionByName(flows.select(F.col("src").alias("node"), F.lit(0.0).alias("flow")))
-        .groupBy("node")
-        .agg((1 + F.sum("flow")).alias("visits"))
-    )
-    all_visits = visits.agg(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / all_visits).alias("score"))
+
+def _route(cost: Column, hops: Column, is_new: bool) -> Column:
+    """Routes in order of preference. Of two equal ones the known wins, and is not extended again."""
+    return F.struct(cost.alias("cost"), hops.alias("hops"), F.lit(is_new).alias("is_new")).alias("route")
 
 
-def _block_count(edges: DataFrame, edges_per_block: int) -> int:
-    return max(1, math.ceil(edges.count() / edges_per_block))
+def _best_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("node").agg(F.min("route").alias("route"))
 
 
-def _in_blocks(edges: DataFrame, blocks: int) -> GroupedData:
-    return edges.withColumn("block", F.pmod(F.xxhash64("src", "dst"), blocks)).groupBy("block")
+def _extend_routes(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The best of the given routes and of those that lead one edge on from the new ones."""
+    cost, hops = F.col("route.cost"), F.col("route.hops")
+    staying = F.struct("node", _route(cost, hops, is_new=False))
+    onwards = F.struct(F.col("dst").alias("node"), _route(cost + F.col("weight"), hops + 1, is_new=True))
+    joined = routes.join(edges, (F.col("node") == F.col("src")) & F.col("route.is_new"), "left")
+    return _best_routes(joined.select(F.inline(F.array(staying, onwards))).where(F.col("node").isNotNull()))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -145,21 +115,20 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("src").agg(F.min("dst").alias("lowest"))
+def _lowest_neighbours(links: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.table(links.groupBy("src").agg(F.min("dst").alias("lowest")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Move each link that ends at a node on to that node's lowest neighbour."""
-    onwards = _lowest_neighbours(links).withColumnRenamed("src", "dst")
-    moved = join_summary(links, onwards, "dst", how="left")
-    return moved.select("src", F.least("dst", "lowest").alias("dst"))
+    onwards = _lowest_neighbours(links, scratch).withColumnRenamed("src", "dst")
+    return links.join(onwards, "dst", "left").select("src", F.least("dst", "lowest").alias("dst"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     member = F.when(F.col("dst") == F.col("lowest"), F.col("src")).otherwise(F.col("dst"))
-    relinked = join_summary(links, _lowest_neighbours(links), "src")
+    relinked = links.join(_lowest_neighbours(links, scratch), "src")
     return relinked.select(member.alias("src"), F.col("lowest").alias("dst")).distinct()
 
 

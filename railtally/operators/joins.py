@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railtally.scratch import materialize
 
+# So many rows of a few numbers each take under 100 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, *on: str, how: str = "inner") -> DataFrame:
     """Join rows with an aggregate that has one row per key, however hot one of the keys is.
@@ -25,3 +29,11 @@ def sharing_keys(rows: DataFrame, others: DataFrame, *on: str) -> DataFrame:
     """
     keys = others.select(*on).distinct().hint("rebalance")
     return rows.join(keys, list(on), "left_semi").select(rows.columns)
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of a few fixed-width columns, and have it broadcast if it is short.
+
+    This spares a wide other side its shuffle. A longer table takes part in a plain shuffle join.
+    """
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

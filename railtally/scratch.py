@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from railtally import storage
+from railtally.session import is_local
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="railtally-"))
     return context.getCheckpointDir()
@@ -25,9 +26,10 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under the shared root. It is removed when the application ends."""
     files, folder = storage.hadoop_path(spark, f"{shared_root(spark)}/railtally-{uuid4().hex}")
+    folder = files.makeQualified(folder)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
-    return files.makeQualified(folder).toString()
+    return folder.toString()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,22 +41,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
-class LoopState:
-    """The table that an iterative job carries from one pass to the next."""
+class Scratch:
+    """Tables that a job needs only while it runs. Leaving the `with` block frees them."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
-
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Materialize this pass's table, then free the one that the last call made."""
-        spark = rows.sparkSession
-        outdated, self._folder = self._folder, scratch_folder(spark)
-        saved = _store(rows, self._folder)
-        if outdated:
-            files, folder = storage.hadoop_path(spark, outdated)
-            files.delete(folder, True)
+        self._folders: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._free(len(self._folders))
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Materialize one more table."""
+        folder = scratch_folder(rows.sparkSession)
+        self._folders.append((rows.sparkSession, folder))
+        return _store(rows, folder)
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Materialize the table that a loop carries into its next pass, and free the earlier ones."""
+        saved = self.table(rows)
+        self._free(len(self._folders) - 1)
         return saved
 
+    def _free(self, oldest: int) -> None:
+        for spark, path in self._folders[:oldest]:
+            files, folder = storage.hadoop_path(spark, path)
+            files.delete(folder, True)
+            files.cancelDeleteOnExit(folder)
+        del self._folders[:oldest]
+
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)

@@ -19,6 +19,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports compress so well that a megabyte of shuffle is too much work for a single core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Jobs store each step that they build on, so the shuffle files of a finished step are waste.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Streams accept data of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,11 +44,16 @@ def start_session(app_name: str = "railtally") -> SparkSession:
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _sized_settings(spark: SparkSession) -> dict[str, str]:
     tasks = str(max(8, spark.sparkContext.defaultParallelism))
     # One listing task per core, rather than one for each of thousands of hour folders.
     settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         # A stream opens one state store per partition, and one machine has no use for 200.
         settings["spark.sql.shuffle.partitions"] = tasks
     return settings

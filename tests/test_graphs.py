@@ -1,4 +1,4 @@
-"""The graph algorithms, in one block and in several, against brute force."""
+"""The graph algorithms against brute force."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from tests.support import bag, frame
 
 WEIGHTED = "src string, dst string, weight long"
 
-pytestmark = pytest.mark.parametrize("edges_per_block", [10_000, 25])
-
 
 def random_weights(nodes: int, edges: int, lightest: int) -> dict[tuple, int]:
     chance = random.Random(7)
@@ -25,31 +23,41 @@ def weighted_frame(spark, weights):
     return frame(spark, [(*edge, weight) for edge, weight in weights.items()], WEIGHTED)
 
 
-def test_components_of_chains_stars_and_cycles(spark, edges_per_block):
-    chain = random.Random(1).sample([f"c{n:02d}" for n in range(40)], 40)
-    edges = list(zip(chain, chain[1:])) + [("zz hub", f"leaf{n}") for n in range(30)]
+def test_components_of_chains_stars_and_cycles(spark):
+    chain = random.Random(1).sample([f"c{n:03d}" for n in range(500)], 500)
+    edges = list(zip(chain, chain[1:])) + [("zz hub", f"leaf{n}") for n in range(300)]
     edges += [("\U0001f682", "\uffee"), ("\uffee", "\U0001f682"), ("", "a"), ("a", "b"), ("b", "")]
     edges += [("alone", "alone")]
 
-    found = graphs.connected_components(frame(spark, edges, "src string, dst string"), edges_per_block)
+    found = graphs.connected_components(frame(spark, edges, "src string, dst string"))
 
     assert bag(found) == {(n, min(group)): 1 for n, group in brute_force.components(edges).items()}
 
 
-def test_shortest_routes_prefer_fewer_hops_among_equal_costs(spark, edges_per_block):
+def test_shortest_routes_prefer_fewer_hops_among_equal_costs(spark):
     weights = random_weights(nodes=25, edges=55, lightest=0) | {("unreached", "n0"): 1}
     origin = frame(spark, [("n1",)], "node string")
 
-    found = graphs.shortest_routes(weighted_frame(spark, weights), origin, edges_per_block)
+    found = graphs.shortest_routes(weighted_frame(spark, weights), origin)
 
     expected = brute_force.shortest_routes(weights, "n1")
     assert len(expected) > 15
     assert bag(found) == {(node, *route): 1 for node, route in expected.items()}
 
 
-def test_page_rank_with_dead_ends(spark, edges_per_block):
+def test_a_long_cheap_chain_beats_the_direct_links_of_a_hub(spark):
+    chain = {(f"n{n}", f"n{n + 1}"): 1 for n in range(3 * graphs.STEPS_PER_PASS)}
+    weights = {("n0", dst): 20 for _, dst in chain} | chain
+
+    found = graphs.shortest_routes(weighted_frame(spark, weights), frame(spark, [("n0",)], "node string"))
+
+    assert bag(found) == {(n, *route): 1 for n, route in brute_force.shortest_routes(weights, "n0").items()}
+
+
+def test_page_rank_with_a_hub_and_dead_ends(spark):
     weights = random_weights(nodes=20, edges=40, lightest=1) | {("n1", "dead end"): 3}
+    weights |= {edge: 2 for n in range(20) for edge in (("hub", f"n{n}"), (f"n{n}", "hub"))}
 
-    found = graphs.page_rank(weighted_frame(spark, weights), 0.4, 1e-5, edges_per_block)
+    found = graphs.page_rank(weighted_frame(spark, weights))
 
-    assert dict(bag(found).keys()) == pytest.approx(brute_force.page_rank(weights, 0.4), rel=1e-4)
+    assert dict(bag(found).keys()) == pytest.approx(brute_force.page_rank(weights, 0.85), rel=1e-7)
