@@ -2,9 +2,10 @@
 
 A text's *margin* is the difference of its two log-likelihoods, divided by its length. The models
 spell words byte by byte, so that an abusive stem is recognised in forms that were never labelled.
-Most n-grams are too rare to tell the classes apart, and their noise would drown the few that do.
-So an n-gram has a count of its own in each class only where the labels give evidence of a
-difference; elsewhere both models use the shared count, as they do in all lower orders.
+Most n-grams differ between the classes only by chance or by language, and that noise would drown
+the few that matter. So an n-gram has a count of its own in each class only where the labels show
+it to be far commoner in toxic text. Elsewhere both models use the shared count, as they do in all
+lower orders.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from railtally.scratch import Scratch
 REJECT_FROM = 0.7
 MAX_GRAMS = 400_000
 MIN_EVIDENCE = 15.0
+MIN_RATIO = 5.0
 FOLDS = 3
 
 # Margins are compressed beyond this many nats a byte, so that one extreme text cannot bend the fit.
-_MARGIN_UNIT = 0.005
+_MARGIN_UNIT = 0.001
 _BINS_PER_UNIT = 100
 
 
@@ -52,8 +54,9 @@ def fit_toxicity(
     """Learn from all documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Spark counts the n-grams, and the `max_grams` commonest make the model, which bounds its size.
-    `min_evidence` is the G statistic from which an n-gram counts per class. The score is
-    calibrated on margins that each example gets from the labels of the other folds.
+    An n-gram counts per class if it is `MIN_RATIO` times as common in toxic text, with a G statistic
+    of `min_evidence`. The score is calibrated on the margins that each example gets from the labels
+    of the other folds.
 
     Equal texts count once, and as toxic if any of their labels says so. Null ids and labels are
     left out. Without toxic examples every score is low.
@@ -149,7 +152,8 @@ def _class_counts(shared: np.ndarray, seen: np.ndarray, min_evidence: float) ->
     expected = seen.sum(axis=1, keepdims=True) * prior
     evidence = 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=1)
     lift = (seen + prior) / (expected + prior)
-    return shared[:, None] * np.where(evidence[:, None] >= min_evidence, lift, 1)
+    is_telling = (evidence >= min_evidence) & (lift[:, 1] >= MIN_RATIO * lift[:, 0])
+    return shared[:, None] * np.where(is_telling[:, None], lift, 1)
 
 
 def _calibrate(examples: DataFrame, fold_models: KneserNey) -> tuple[float, float]:
