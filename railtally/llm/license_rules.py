@@ -27,6 +27,7 @@ def _tier(priority: int, *signatures: tuple[str, str, str]) -> tuple[LicenseRule
 
 _LICENSE = "licen[cs]e"
 _VERSION = "(?:version |v ?)?"
+_ATTACHED_VERSION = f"(?:v?| {_VERSION})"
 _GPL = f"general public {_LICENSE}"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _CC = "creative commons attribution"
@@ -258,7 +259,7 @@ _NAMES = _tier(
 # Abbreviations, with a version where they could mean something else.
 _ABBREVIATIONS = _tier(
     70,
-    ("agpl-3.0", "agpl agplv3 agpl3", f"agpl ?{_VERSION}3"),
+    ("agpl-3.0", "agpl agplv3 agpl3", f"agpl{_ATTACHED_VERSION}3"),
     ("apache-2.0", "apache", "(?:under|license) (?:the )?apache 2 0"),
     ("bsd-2-clause", "bsd", "bsd 2 clause"),
     ("bsd-3-clause", "bsd", "bsd 3 clause"),
@@ -276,11 +277,11 @@ _ABBREVIATIONS = _tier(
     ("eupl", "eupl", f"eupl {_VERSION}1 [0-2]"),
     ("gfdl", "gfdl fdl", "gfdl|gnu fdl"),
     ("gpl", "gpl", "(?:gnu|under the) gpl"),
-    ("gpl-2.0", "gpl gplv2 gpl2", f"(?:gnu |under the )?gpl ?{_VERSION}2"),
-    ("gpl-3.0", "gpl gplv3 gpl3", f"(?:gnu |under the )?gpl ?{_VERSION}3"),
+    ("gpl-2.0", "gpl gplv2 gpl2", f"(?:gnu |under the )?gpl{_ATTACHED_VERSION}2"),
+    ("gpl-3.0", "gpl gplv3 gpl3", f"(?:gnu |under the )?gpl{_ATTACHED_VERSION}3"),
     ("lgpl", "lgpl", "lgpl"),
-    ("lgpl-2.1", "lgpl lgplv2 lgpl2", f"lgpl ?{_VERSION}2 1"),
-    ("lgpl-3.0", "lgpl lgplv3 lgpl3", f"lgpl ?{_VERSION}3"),
+    ("lgpl-2.1", "lgpl lgplv2 lgpl2", f"lgpl{_ATTACHED_VERSION}2 1"),
+    ("lgpl-3.0", "lgpl lgplv3 lgpl3", f"lgpl{_ATTACHED_VERSION}3"),
     ("mpl-1.1", "mpl", f"mpl {_VERSION}1 1"),
     ("mpl-2.0", "mpl", f"mpl {_VERSION}2 0"),
     ("odbl", "odbl", "odbl"),

@@ -35,7 +35,8 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     A record has its `record_id`, `record_type`, `target_uri`, `warc_date`, `profile` and whether it
     `is_truncated`. If its block is an HTTP response, it has that `status`, those `headers` and the
     body as `payload`; otherwise the payload is the whole block. What a record does not state is
-    null. Bytes between records are skipped, and a damaged archive gives what precedes the damage.
+    null. Bytes between records and heads without a length are skipped, and a damaged archive gives
+    what precedes the damage.
     """
     schema = StructType.fromDDL(f"fields {HEADERS}, is_cut boolean, status int, headers {HEADERS}, payload binary")
     row_type = pa.struct(to_arrow_schema(schema))
@@ -84,9 +85,9 @@ def _records(content: bytes) -> Iterator[tuple[list[tuple[str, str]], bytes, boo
             if line.startswith(b"WARC/"):
                 fields = _headers(b"\n".join(iter(lambda: stream.readline().rstrip(b"\r\n"), b"")))
                 stated = next((value for name, value in fields if name.lower() == "content-length"), "")
-                length = int(stated) if stated.isdecimal() and len(stated) < 10 else None
-                block = stream.read(length or 0)
-                yield fields, block, len(block) != length
+                if stated.isdecimal() and len(stated) <= 10:
+                    block = stream.read(int(stated))
+                    yield fields, block, len(block) < int(stated)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         return
 
