@@ -40,12 +40,14 @@ def parse_array(text: Column, element: StructType) -> Column:
     """One struct per element if text is one JSON array; otherwise null.
 
     An element of another shape gets nulls and leaves its neighbours intact. Only arrays that
-    have such an element pay for being parsed one element at a time.
+    have such an element pay for being parsed one element at a time, each from its own text. A
+    string that holds JSON has the same text as an object, so variants tell the two apart.
     """
     at_once = _only_value(text, ArrayType(element))[0]
-    one_at_a_time = F.transform(
+    one_at_a_time = F.zip_with(
+        _only_value(text, ArrayType(TEXT))[0],
         _only_value(text, ArrayType(VariantType()))[0],
-        lambda item: F.from_json(F.to_json(item), element),
+        lambda item, shape: F.from_json(F.when(F.to_json(shape).startswith("{"), item), element),
     )
     return F.coalesce(at_once, one_at_a_time)
 

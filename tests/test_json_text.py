@@ -34,6 +34,25 @@ def test_an_odd_element_leaves_its_neighbours_intact(spark):
     assert parsed == ["1", None, None, None, "4"]
 
 
+def test_no_bad_element_changes_any_value_of_another(spark):
+    chance = random.Random(1)
+    scalars = ["2.0", "1751371200000.0", "1e3", "-0.0", "0.10", "9" * 45, "true", "null", '"\\u00e9\\n"', '""']
+
+    def value(depth: int = 2) -> str:
+        if not depth or chance.random() < 0.6:
+            return chance.choice(scalars)
+        return chance.choice(['{"z": %s, "a": %s}', "[%s, %s]"]) % (value(depth - 1), value(depth - 1))
+
+    good = [f'{{"b": {value()}, "a": {value()}}}' for _ in range(500)]
+    bad = [chance.choice(["7", '"{}"', "[1]", "false"]) for _ in good]
+
+    alone = evaluate(spark, [f"[{one}]" for one in good], lambda c: parse_array(c, PAIR)[0])
+    beside = evaluate(spark, [f"[{b}, {g}, {b}]" for g, b in zip(good, bad)], lambda c: parse_array(c, PAIR)[1])
+
+    assert beside == alone
+    assert "2.0" in {row["a"] for row in alone}
+
+
 def test_mutated_texts_are_accepted_exactly_when_python_accepts_them(spark):
     chance = random.Random(0)
     seeds = ['{"a": "x\\n", "b": [1, {"c": null}], "z": -1.5e3}', '[{"a": "1"}, {}, 2]', "{}", '"s"']
