@@ -18,22 +18,23 @@ def clipped(value: Column, low: float, high: float) -> Column:
 
 
 def delay_bands(seconds: Column, minute_marks: Sequence[float]) -> list[Column]:
-    """The minutes of a delay that fall between each two marks.
+    """The minutes of a delay that fall below the first mark, between each two, and above the last.
 
-    A linear model over the bands is a broken line that is flat beyond the outer marks, so a
-    wildly wrong time can neither tilt the fit nor produce a wild prediction.
+    A linear model over the bands is a broken line, which goes on beyond the outer marks.
     """
-    return [clipped(seconds / 60, low, high) - low for low, high in pairwise(minute_marks)]
+    minutes, zero = seconds / 60, F.lit(0)
+    between = [clipped(minutes, low, high) - low for low, high in pairwise(minute_marks)]
+    return [F.least(minutes - minute_marks[0], zero), *between, F.greatest(minutes - minute_marks[-1], zero)]
 
 
-def weighted_cells(examples: DataFrame, features: Column, outcome: Column) -> DataFrame:
-    """Merge examples with equal `features` into one row: their mean `label` and their `weight`.
+def weighted_cells(examples: DataFrame, features: Column, outcome: Column, weight: Column) -> DataFrame:
+    """Merge examples with equal `features` into one row: their mean `label` and their total `weight`.
 
-    A fit that minimises squared error is the same on the cells as on the examples. Clipped
-    features take a limited number of values, so the history is read once, however long it is,
-    and the fit then runs on a small table.
+    A fit that minimises squared error is the same on the cells as on the examples. Delays are whole
+    seconds, so the cells stop growing with the history. It is read once, however long it is, and
+    the fit then runs on a small table.
     """
     cells = examples.groupBy(features.alias("features")).agg(
-        F.avg(outcome).alias("label"), F.count("*").alias("weight")
+        (F.sum(outcome * weight) / F.sum(weight)).alias("label"), F.sum(weight).alias("weight")
     )
     return materialize(cells).withColumn("features", array_to_vector("features"))

@@ -17,9 +17,6 @@ from railtally.scratch import materialize
 
 LATE_SECONDS = 60
 
-# Beyond these present delays, in seconds, the outcome is as good as settled.
-_TELLING_DELAYS = (-300, 900)
-
 
 def examples(movements: DataFrame) -> DataFrame:
     """Each report that has a next one, with `next_late` and when that became known."""
@@ -39,7 +36,7 @@ def train(history: DataFrame) -> DecisionTreeRegressionModel | None:
     A leaf predicts the share of its examples that were late next, which is always a probability.
     A logistic curve would have to run off to infinity for the trains whose outcome is certain.
     """
-    cells = weighted_cells(history, _situation(), F.col("next_late").cast("double"))
+    cells = weighted_cells(history, _situation(), F.col("next_late").cast("double"), F.lit(1))
     if cells.isEmpty():
         return None
     tree = DecisionTreeRegressor(
@@ -69,7 +66,7 @@ def _situation() -> Column:
     Also whether the id names one train: under the placeholder, the next report is anybody's.
     """
     return F.array(
-        clipped(delay_seconds(), *_TELLING_DELAYS),
+        delay_seconds(),
         (F.col("event_type") == DEPARTURE).cast("double"),
         F.hour(local_clock("actual_timestamp")),
         is_identified().cast("double"),

@@ -13,7 +13,11 @@ from railtally.functions.reports import delay_seconds, is_flagged, is_identified
 from railtally.learning.features import delay_bands, weighted_cells
 from railtally.operators.joins import join_summary
 
-_MINUTE_MARKS = (-5, 0, 5, 30, 120)
+_MINUTE_MARKS = (0, 5, 30)
+
+# A change of delay far beyond so many seconds more likely comes from a wrong time than from the train.
+_WILD_CHANGE = 7200
+
 _TIMES = ("actual_timestamp", "planned_timestamp")
 
 
@@ -33,8 +37,13 @@ def examples(movements: DataFrame) -> DataFrame:
 
 
 def train(history: DataFrame) -> LinearRegressionModel | None:
-    """Fit the model to examples; None if there are none."""
-    cells = weighted_cells(history, _bands(), F.col("final_delay_seconds"))
+    """Fit how a delay changes until the finish; None if there are no examples.
+
+    Examples are weighted as under a Cauchy loss around "no change", so that a wildly wrong time has
+    only a bounded pull on the fit.
+    """
+    change = F.col("final_delay_seconds") - delay_seconds()
+    cells = weighted_cells(history, _bands(), change, 1 / (1 + F.pow(change / _WILD_CHANGE, 2)))
     if cells.isEmpty():
         return None
     return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(cells)
@@ -45,7 +54,8 @@ def predict(model: LinearRegressionModel | None, reports: DataFrame) -> DataFram
     if model is None:
         return reports.withColumn("predicted_delay_seconds", delay_seconds().cast("double"))
     scored = model.transform(reports.withColumn("features", array_to_vector(_bands())))
-    return scored.select(*reports.columns, F.col("prediction").alias("predicted_delay_seconds"))
+    predicted = delay_seconds() + F.col("prediction")
+    return scored.select(*reports.columns, predicted.alias("predicted_delay_seconds"))
 
 
 def backtest(movements: DataFrame, cutoff: datetime) -> DataFrame:

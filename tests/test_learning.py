@@ -17,7 +17,7 @@ from railtally.learning.unusual_journeys import score_journeys
 from railtally.plans.learning import queries
 from railtally.plans.learning.queries import CUTOFF
 from railtally.sources.dataset import Dataset
-from tests.support import at, bag, hour_of, minutes, movements, records, table_rows, whole_seconds
+from tests.support import at, bag, frame, hour_of, minutes, movements, records, table_rows, whole_seconds
 
 REPORT = ("train_id", "actual_timestamp", "event_type", "loc_stanox", "planned_timestamp")
 
@@ -184,3 +184,15 @@ def test_planted_journeys_are_the_unusual_ones(spark):
         ("diverted", "route"),
         ("held", "timing"),
     ]
+
+
+def test_a_later_train_is_predicted_later_and_a_wild_time_hardly_matters(spark):
+    def reports(delays_and_finals):
+        rows = [(at("08:00") + minutes(now), at("08:00"), 60 * final) for now, final in delays_and_finals]
+        return frame(spark, rows, "actual_timestamp timestamp, planned_timestamp timestamp, final_delay_seconds long")
+
+    usual = [(delay, delay + 2) for delay in range(-5, 90)] * 20
+    model = terminus_delay.train(reports([*usual, (500_000, 3), (3, 500_000)]))
+
+    found = records(terminus_delay.predict(model, reports([(120, 0), (180, 0), (360, 0)])))
+    assert [row["predicted_delay_seconds"] / 60 for row in found] == pytest.approx([122, 182, 362], rel=0.05)
