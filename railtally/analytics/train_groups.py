@@ -21,12 +21,16 @@ from railtally.operators.joins import join_summary
 from railtally.scratch import materialize
 
 
+def chain_members(movements: DataFrame) -> DataFrame:
+    """Each `train_id` of a renamed train with its `chain_id`, the lowest id that the train has had."""
+    renames = movements.where(is_identified("train_id") & is_identified("current_train_id"))
+    links = renames.select(F.col("train_id").alias("src"), F.col("current_train_id").alias("dst"))
+    return connected_components(links).toDF("train_id", "chain_id")
+
+
 def identity_chains(movements: DataFrame) -> DataFrame:
     """Each id of a renamed train with its chain, and whether the chain was ever disrupted."""
-    renames = movements.where(is_identified("train_id") & is_identified("current_train_id"))
-    members = connected_components(
-        renames.select(F.col("train_id").alias("src"), F.col("current_train_id").alias("dst"))
-    ).toDF("train_id", "chain_id")
+    members = chain_members(movements)
     disrupted = (
         movements.where(has_status(LATE, OFF_ROUTE))
         .select("train_id", F.lit(True).alias("disrupted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railtally.analytics.train_groups import chain_members
 from railtally.functions.reports import (
     EARLY,
     EVENT,
@@ -17,10 +18,13 @@ from railtally.functions.reports import (
     is_flagged,
     is_identified,
     is_known,
+    minutes_to_next_report,
     percent,
     report_rank,
 )
+from railtally.functions.times import hour_start
 from railtally.schemas import INSTANT, TEXT
+from railtally.scratch import materialize
 
 ON_TIME_MARGIN_SECONDS = 60
 
@@ -90,20 +94,45 @@ def correction_impact(movements: DataFrame) -> DataFrame:
 def missed_reporting_points(movements: DataFrame) -> DataFrame:
     """Per location, how many of the trains announced for it never reported there.
 
-    A high share points to a faulty reporting point, whose delays no figure can show. Announcements
-    and reports meet in one aggregation, so the table is read once and never joined with itself.
+    A high share points to a faulty reporting point, whose delays no figure can show. A renamed
+    train is one train under all its ids. Two kinds of silence say nothing about the location, so
+    they are counted apart and left out of the share: the report was due after the table's newest
+    one, or in an hour of which the table has nothing.
     """
+    running = F.make_dt_interval(mins=F.coalesce(minutes_to_next_report(), F.lit(0)))
     mentions = F.posexplode(F.array("loc_stanox", "next_report_stanox")).alias("ahead", "stanox")
-    return (
+    is_ahead = F.col("ahead") == 1
+    announcements = (
         movements.where(is_identified())
-        .select("train_id", mentions)
+        .join(materialize(chain_members(movements)), "train_id", "left")
+        .withColumn("due_at", F.col("actual_timestamp") + running)
+        .select(F.coalesce("chain_id", "train_id").alias("train"), "due_at", mentions)
         .where(is_filled("stanox"))
-        .groupBy("stanox", "train_id")
-        .agg((F.max("ahead") == 1).alias("announced"), (F.min("ahead") == 0).alias("reported"))
+        .groupBy("stanox", "train")
+        .agg(
+            F.bool_or(is_ahead).alias("announced"),
+            F.bool_and(is_ahead).alias("silent"),
+            F.max(F.when(is_ahead, F.col("due_at"))).alias("due_at"),
+        )
         .where("announced")
+        .withColumn("hour", hour_start("due_at"))
+    )
+    by_hour = movements.groupBy(hour_start("actual_timestamp").alias("hour"))
+    loaded = materialize(by_hour.agg(F.max("actual_timestamp").alias("newest")))
+    fate = (
+        F.when(~F.col("silent"), "reported")
+        .when(F.col("due_at") > loaded.agg(F.max("newest")).scalar(), "not_due")
+        .when(is_known("due_at") & ~is_known("newest"), "unloaded")
+        .otherwise("missed")
+    )
+    silences = [F.count_if(F.col("fate") == n).alias(f"{n}_trains") for n in ("missed", "unloaded", "not_due")]
+    observable = F.col("announced_trains") - F.col("unloaded_trains") - F.col("not_due_trains")
+    return (
+        announcements.join(loaded, "hour", "left")
+        .withColumn("fate", fate)
         .groupBy("stanox")
-        .agg(F.count("*").alias("announced_trains"), F.count_if(~F.col("reported")).alias("missed_trains"))
-        .withColumn("pct_missed", percent("missed_trains", "announced_trains"))
+        .agg(F.count("*").alias("announced_trains"), *silences)
+        .withColumn("pct_missed", percent("missed_trains", observable))
     )
 
 
