@@ -13,6 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from railtally import schemas
 from railtally.sources.files import parquet_sink, read_parquet_sink, stream_parquet
 
+# A backlog in Kafka is worked off in batches of so many records for each core. None is skipped.
+BATCH_RECORDS_PER_CORE = 1_000_000
+
+# Offsets count per partition. A frame's id has its partition above these bits, and its offset in them.
+_OFFSET_BITS = 48
+
 
 @dataclass(frozen=True)
 class FlushPolicy:
@@ -70,11 +76,13 @@ class KafkaTopic:
     @property
     def source_options(self) -> dict[str, str]:
         """The connector options for consuming the topic."""
+        batch_records = BATCH_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minOffsetsPerTrigger": str(self.flush.records),
+            "maxOffsetsPerTrigger": str(max(batch_records, self.flush.records)),
             "maxTriggerDelay": f"{self.flush.seconds}s",
             **self.options,
         }
@@ -118,11 +126,12 @@ def open_topic(
 
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as topic messages."""
+    """Kafka records as topic messages, which `topic_partition` and `message_offset` identify together."""
     return records.select(
         F.col("offset").alias("message_offset"),
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("payload"),
+        F.col("partition").cast("long").alias("topic_partition"),
     )
 
 
@@ -130,7 +139,7 @@ def frames_from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as feed frames. The key is the feed's id; a record without one is unique."""
     message_id = F.coalesce(F.col("key").cast("string"), F.concat_ws(":", "partition", "offset"))
     return records.select(
-        F.col("offset").alias("frame_id"),
+        (F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")).alias("frame_id"),
         message_id.alias("message_id"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("frame_body"),

@@ -37,10 +37,11 @@ def load_raw_files(zone: RawZone, folder: str) -> StreamJob:
 
 
 def feed_fact(messages: DataFrame, companies: DataFrame, folder: str) -> StreamJob:
-    """Append fact rows, with their `message_offset`, straight from the topic."""
+    """Append fact rows, with their place in the topic, straight from there."""
+    place = [name for name in ("topic_partition", "message_offset") if name in messages.columns]
     staged = (
         decode_movements(messages, REPORTED_FIELDS)
-        .select("message_offset", *REPORTED_FIELDS)
+        .select(*place, *REPORTED_FIELDS)
         .withColumnRenamed("actual_timestamp", "actual_timestamp_utc")
     )
     return append_rows(with_company_name(staged, companies), folder)
