@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from railtally import storage
 
+# As an option of the table this holds for every write to it, whatever the session's own mode is.
+_ONLY_WRITTEN_PARTITIONS = "'partitionOverwriteMode' = 'dynamic'"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -30,7 +33,7 @@ class CatalogTable:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toNullable().toDDL()}) "
-            f"USING parquet {layout} LOCATION {{location}}",
+            f"USING parquet OPTIONS ({_ONLY_WRITTEN_PARTITIONS}) {layout} LOCATION {{location}}",
             location=storage.qualify(self.spark, self.location),
         )
         if has_data and self.partition_by:
@@ -54,9 +57,9 @@ class CatalogTable:
         """
         rows = rows.select(self.schema.names)
         if self.partition_by:
-            # insertInto ignores the writer option of this name, and would empty all the other
-            # partitions. The setting stays on, so concurrent writers can't undo it for each other.
-            rows.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            # A table that was registered without the option would lose all its other partitions.
+            self.spark.sql(f"ALTER TABLE {self.name} SET SERDEPROPERTIES ({_ONLY_WRITTEN_PARTITIONS})")
+            rows.sparkSession.catalog.refreshTable(self.name)
             if rebalance:
                 rows = rows.hint("rebalance", *self.partition_by)
         rows.write.insertInto(self.name, overwrite=True)
