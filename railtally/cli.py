@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railtally.ingest.messages import decode_movements
 from railtally.jobs import backfill, companies, events, refresh
-from railtally.jobs.compaction import CompactedZone
+from railtally.jobs.compaction import compact_hours
 from railtally.jobs.daily_summary import DailySummary
 from railtally.jobs.feed_to_table import carry_feed_to_dashboard
 from railtally.plans.catalog import all_queries
@@ -77,7 +77,7 @@ OPTIONS = {
     "--kafka-option": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
     "--flush-records": dict(type=int, default=FlushPolicy.records, help="records that start a batch"),
     "--flush-seconds": dict(type=int, default=FlushPolicy.seconds, help="longest wait for a batch"),
-    "--strict-flushes": dict(action="store_true", help="apply both limits to every file of a backlog"),
+    "--strict-flushes": dict(action="store_true", help="cut a backlog by both limits too"),
     "--follow": dict(action="store_true", help="run until interrupted, not just until caught up"),
     "--date": dict(required=True, type=date.fromisoformat, help="UTC date, as YYYY-MM-DD"),
     "--hour": dict(required=True, type=int, choices=range(24), metavar="HH", help="UTC hour"),
@@ -138,8 +138,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the table's hours from the whole raw zone, moving misfiled records."""
-    lake = _lake(spark, args)
-    return backfill.backfill(CompactedZone(lake).lines(), lake.movements)
+    return backfill.backfill(_lake(spark, args))
 
 
 def _feed_to_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -151,7 +150,7 @@ def _feed_to_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge one raw hour's small files into few large ones."""
     lake = _lake(spark, args)
-    return CompactedZone(lake).compact(lake.raw.lines(_hours(args)))
+    return compact_hours(lake, lake.raw.lines(_hours(args)))
 
 
 def _derive(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +158,7 @@ def _derive(spark: SparkSession, args: Namespace) -> None:
     lake = _lake(spark, args)
     table = lake.movements.read()
     loaded = table.where(is_in_hours(_hours(args)))
-    events.EventTable(lake).merge(loaded)
+    events.EventTable(lake).merge(loaded, merge_id=f"{args.date}-{args.hour:02d}")
     DailySummary(lake).replace_hours(table, loaded)
     HourlyTrainSketches(lake).store(loaded)
 
@@ -195,7 +194,11 @@ def _freshness(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a query of your own over the views."""
-    views.publish_views(_lake(spark, args), args.today)
+    lake = _lake(spark, args)
+    if args.today:
+        return views.run_on_private_views(lake, args.statement, args.today)
+    if not views.are_published(spark):
+        views.publish_views(lake)
     return views.run_query(spark, args.statement)
 
 

@@ -2,38 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.times import hour_columns, is_outside_partition, partition_start
 from railtally.ingest.records import type_lines
-from railtally.jobs.refresh import rows_per_hour
-from railtally.schemas import HOUR_COLUMNS
+from railtally.jobs.refresh import LOADED, SKIPPED, rows_per_hour
+from railtally.schemas import HOUR_COLUMNS, MOVEMENT_FIELDS
 from railtally.scratch import materialize
-from railtally.sources.catalog_table import CatalogTable
+from railtally.sources.hours import hours_of, is_in_hours
+from railtally.sources.lake import Lake
+
+_FOLDER_COLUMNS = ("folder_dt", "folder_hour")
 
 
-def backfill(raw_lines: DataFrame, table: CatalogTable) -> DataFrame:
+def backfill(lake: Lake, raw_lines: DataFrame | None = None) -> DataFrame:
     """Replace every hour that the raw zone has records for, and report on each hour of the table.
 
     Where the hourly refresh rejects a folder with records of another hour, this moves them to
-    their own hour. A record without a time stays in its folder's hour. Pass the whole zone: an
-    hour is replaced by the records given, wherever they were filed. The result depends on the raw
+    their own hour, and later refreshes leave them there. A record without a time stays in its
+    folder's hour. `raw_lines` can stand in for the lake's whole zone. The result depends on the raw
     zone alone, so after a stop the job is simply started again.
     """
-    actual = F.col("actual_timestamp")
-    records = materialize(
-        type_lines(raw_lines.select("line_text", *HOUR_COLUMNS), keep_broken=False)
-        .withColumn("moved", is_outside_partition(actual))
-        .withColumns(hour_columns(F.coalesce(actual, partition_start())))
-        .where(F.col("dt").isNotNull())
+    started_at, table = datetime.now(timezone.utc), lake.movements
+    lines = (lake.raw.lines() if raw_lines is None else raw_lines).select("line_text", *HOUR_COLUMNS)
+    routes = materialize(
+        _routed(lines, ["actual_timestamp"])
+        .groupBy(*HOUR_COLUMNS, *_FOLDER_COLUMNS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("moved").alias("moved_rows"),
+            F.count_if(F.col("actual_timestamp").isNull()).alias("untimed_rows"),
+        )
     )
+    misfiling = hours_of(_folders(routes.where(F.col("moved_rows") > 0)))
+    lake.refiled.replace(_routed(lines.where(is_in_hours(misfiling)), ["actual_timestamp"]).where("moved"))
+
     before = materialize(rows_per_hour(table.read(), "rows_before"))
-    table.replace(records)
+    table.replace(_routed(lines, MOVEMENT_FIELDS))
+    lake.run_log.append(_as_runs(routes, started_at))
 
-    written = records.groupBy(*HOUR_COLUMNS).agg(
-        F.count_if("moved").alias("moved_rows"), F.count_if(actual.isNull()).alias("untimed_rows")
-    )
+    written = routes.groupBy(*HOUR_COLUMNS).agg(*(F.sum(n).alias(n) for n in ("moved_rows", "untimed_rows")))
     return (
         rows_per_hour(table.read().where(F.col("dt").isNotNull()), "rows_after")
         .join(before, list(HOUR_COLUMNS), "left")
@@ -48,3 +60,37 @@ def backfill(raw_lines: DataFrame, table: CatalogTable) -> DataFrame:
         )
         .fillna(0)
     )
+
+
+def _routed(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each record with these fields, its line, its folder's hour, and its own as `dt` and `hour`."""
+    actual = F.col("actual_timestamp")
+    filed = lines.withColumns(dict(zip(("line", *_FOLDER_COLUMNS), map(F.col, lines.columns))))
+    return (
+        type_lines(filed, fields, keep_broken=False)
+        .withColumnRenamed("line", "line_text")
+        .withColumn("moved", is_outside_partition(actual))
+        .withColumns(hour_columns(F.coalesce(actual, partition_start())))
+        .where(F.col("dt").isNotNull())
+    )
+
+
+def _folders(routes: DataFrame) -> DataFrame:
+    return routes.select(*_FOLDER_COLUMNS).toDF(*HOUR_COLUMNS)
+
+
+def _as_runs(routes: DataFrame, started_at: datetime) -> DataFrame:
+    """A run for each hour that was written or only read, so that catching up does not redo it."""
+    return (
+        routes.unionByName(_folders(routes).withColumn("row_count", F.lit(0)), allowMissingColumns=True)
+        .groupBy(F.col("dt").alias("process_date"), F.col("hour").alias("process_hour"))
+        .agg(F.sum("row_count").alias("row_count"))
+        .withColumns(
+            {
+                "run_id": F.xxhash64("process_date", "process_hour", F.lit(started_at)),
+                "started_at": F.lit(started_at),
+                "run_type": F.lit("backfill"),
+                "outcome": F.when(F.col("row_count") > 0, LOADED).otherwise(SKIPPED),
+            }
+        )
+    )

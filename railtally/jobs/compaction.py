@@ -4,75 +4,43 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railtally import storage
-from railtally.schemas import HOUR_COLUMNS, text_schema
+from railtally.schemas import HOUR_COLUMNS
 from railtally.scratch import materialize
-from railtally.sources.hours import Hour, hour_folders
+from railtally.sources.hours import hour_folders, hours_of
 from railtally.sources.lake import Lake
-from railtally.sources.raw_zone import publish_lines, read_ndjson, write_lines
+from railtally.sources.raw_zone import SOURCES, file_name, publish_lines, read_ndjson, write_lines
 
 FILE_BYTES = 128_000_000
 
-_SOURCE_FILE = text_schema([*HOUR_COLUMNS, "file_name"])
-
 
 class CompactionError(RuntimeError):
     """The compacted files don't hold the lines of the originals."""
 
 
-class CompactedZone:
-    """Compacted copies of a lake's raw hours, in the same `dt` and `hour` layout.
+def compact_hours(lake: Lake, raw_lines: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite whole raw hours into files of about `file_bytes`, and report on each hour.
 
-    Each compaction writes a new edition with a list of the files it stands for. An edition counts
-    only once it has been checked and sealed, and the small files are never touched, so a stop at
-    any point loses and doubles nothing.
+    Each compaction writes a new edition, in the same `dt` and `hour` layout, with a list of the
+    files it stands for. The raw zone reads it only once it has been checked, and the small files
+    are never touched, so a stop at any point loses and doubles nothing.
     """
-
-    def __init__(self, lake: Lake) -> None:
-        self._spark, self._raw, self._root = lake.spark, lake.raw, lake.path("compacted")
-
-    def compact(self, raw_lines: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
-        """Rewrite whole raw hours into files of about `file_bytes`, and report on each hour."""
-        sources = materialize(_file_contents(raw_lines))
-        before = _hour_contents(sources, "files_before")
-        parent = f"{self._root}/edition-{time.time_ns()}"
-        with storage.sealed_attempt(self._spark, parent) as edition:
-            write_lines(_deal_to_files(raw_lines, before, file_bytes), f"{edition}/_staging", "compacted")
-            publish_lines(self._spark, f"{edition}/_staging", edition)
-            sources.select(*HOUR_COLUMNS, _file_name()).write.parquet(f"{edition}/sources")
-
-            written = _file_contents(read_ndjson(self._spark, hour_folders(self._spark, edition)))
-            after = _hour_contents(written, "files_after")
-            report = materialize(before.join(after, after.drop("files_after").columns, "full"))
-            if unmatched := report.where("files_before IS NULL OR files_after IS NULL").first():
-                raise CompactionError(f"hour {unmatched.hour} of {unmatched.dt} has changed")
-        return report.select(
-            *HOUR_COLUMNS, "files_before", "files_after", "line_count", "line_bytes"
-        )
-
-    def lines(self) -> DataFrame:
-        """All lines of the raw zone, read from as few files as there are.
-
-        A compacted hour comes from its newest edition, plus the files that have landed since.
-        """
-        editions = storage.sealed_folders(self._spark, f"{self._root}/edition-*")
-        if not editions:
-            return self._raw.lines()
-        small = {Hour.of_folder(f): f for f in hour_folders(self._spark, self._raw.root)}
-        large = {Hour.of_folder(f): f for e in editions for f in hour_folders(self._spark, e)}
-
-        covered = self._spark.read.schema(_SOURCE_FILE).parquet(*(f"{e}/sources" for e in editions))
-        present = self._raw.files(list(large)).select("*", _file_name())
-        latecomers = present.join(covered, _SOURCE_FILE.names, "left_anti").select("file_path")
-        paths = [*(small | large).values(), *(row.file_path for row in latecomers.collect())]
-        return read_ndjson(self._spark, paths)
-
-
-def _file_name() -> Column:
-    return F.substring_index("file_path", "/", -1).alias("file_name")
+    spark, name = lake.spark, f"edition-{time.time_ns()}"
+    edition = f"{lake.raw.compacted_root}/{name}"
+    sources = materialize(_file_contents(raw_lines))
+    before = _hour_contents(sources, "files_before")
+    write_lines(_deal_to_files(raw_lines, before, file_bytes), f"{edition}/_staging", "compacted")
+    publish_lines(spark, f"{edition}/_staging", edition)
+    sources.select(*HOUR_COLUMNS, file_name()).write.parquet(f"{edition}/{SOURCES}")
+
+    after = _hour_contents(_file_contents(read_ndjson(spark, hour_folders(spark, edition))), "files_after")
+    report = materialize(before.join(after, after.drop("files_after").columns, "full"))
+    if unmatched := report.where("files_before IS NULL OR files_after IS NULL").first():
+        raise CompactionError(f"hour {unmatched.hour} of {unmatched.dt} has changed")
+    lake.raw.use_edition(name, hours_of(report))
+    return report.select(*HOUR_COLUMNS, "files_before", "files_after", "line_count", "line_bytes")
 
 
 def _file_contents(lines: DataFrame) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from railtally.functions.reports import EVENT, is_flagged, is_known, report_rank
-from railtally.operators.time_range import TimeRange
 from railtally.schemas import MOVEMENT, MOVEMENT_FIELDS, TEXT, schema_of
 from railtally.sources.files import read_sealed, write_sealed
-from railtally.sources.keyed_table import KeyedTable
+from railtally.sources.keyed_table import KeyedTable, dates_of
 from railtally.sources.lake import Lake
 
 _MERGED_EVENT = StructType([*MOVEMENT, *schema_of(corrected=BooleanType(), merge_action=TEXT)])
@@ -50,22 +47,26 @@ class EventTable:
 
     def __init__(self, lake: Lake, name: str = "merged_events") -> None:
         self._spark = lake.spark
-        self._events = KeyedTable(lake.spark, lake.path(name, "events"), _MERGED_EVENT, EVENT)
+        self._events = KeyedTable(
+            lake.spark, lake.path(name, "events"), _MERGED_EVENT, EVENT, "planned_timestamp"
+        )
         self._aside = lake.path(name, "unidentified")
 
-    def merge(self, reports: DataFrame) -> None:
+    def merge(self, reports: DataFrame, merge_id: str) -> None:
         """Insert the events that are new, and update those for which a better report has come.
 
         The first merge is the initial load. A row's `merge_action` stays `unchanged` from then
         until a later merge inserts or updates it. A merge shows entirely or not at all, and
-        merging the same reports again changes nothing.
+        merging the same reports again changes nothing. `merge_id` names the reports, such as by their
+        hour: what a merge sets aside replaces what an earlier one of the same id did.
         """
         version = self._events.latest_version() + 1
         if version == 0:
             changes = best_reports(reports).withColumn("merge_action", F.lit("unchanged"))
         else:
-            changes = self._improvements(reports, self._events.read(version - 1))
-        write_sealed(unidentified_reports(reports), f"{self._aside}/{uuid4().hex}")
+            stored = self._events.read(version - 1, dates_of(reports, "planned_timestamp"))
+            changes = self._improvements(reports, stored)
+        write_sealed(unidentified_reports(reports), f"{self._aside}/{merge_id}")
         self._events.commit(version, changes)
 
     def read(self) -> DataFrame:
@@ -73,15 +74,12 @@ class EventTable:
         return self._events.read()
 
     def unidentified(self) -> DataFrame:
-        """The distinct rows that the merges have set aside."""
-        return read_sealed(self._spark, f"{self._aside}/*", MOVEMENT).distinct()
+        """The rows that the merges have set aside, repeats included."""
+        return read_sealed(self._spark, f"{self._aside}/*", MOVEMENT)
 
     @staticmethod
     def _improvements(reports: DataFrame, stored: DataFrame) -> DataFrame:
-        """Compare with stored events only within the reports' range of planned times."""
-        in_range = F.col("planned_timestamp").between(*TimeRange.of(reports, "planned_timestamp"))
-        rivals = stored.where(in_range).select(*EVENT, report_rank().alias("stored_rank"))
-
+        rivals = stored.select(*EVENT, report_rank().alias("stored_rank"))
         is_new = F.col("stored_rank").isNull()
         return (
             best_reports(reports)

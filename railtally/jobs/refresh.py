@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from railtally.functions.times import is_outside_partition, partition_id
 from railtally.ingest.records import type_lines
-from railtally.quality.load_audits import stale_hours
 from railtally.schemas import HOUR_COLUMNS, REFRESH_REQUEST
 from railtally.scratch import materialize
 from railtally.sources.catalog_table import CatalogTable
@@ -69,7 +68,10 @@ def load_hours(processed: DataFrame, table: CatalogTable) -> DataFrame:
 
 
 def refresh_hours(lake: Lake, hours: Sequence[Hour], run_type: str = "scheduled") -> DataFrame:
-    """Refresh these hours from the raw files that have landed by now; see `apply_requests`."""
+    """Refresh these hours from the raw files that have landed by now; see `apply_requests`.
+
+    Records that a backfill has moved to their own hour stay there.
+    """
     started_at = F.lit(datetime.now(timezone.utc))
     listed = F.lit([list(hour) for hour in sorted(set(hours))]).cast("array<array<string>>")
     requests = lake.spark.tvf.explode(listed).select(
@@ -79,12 +81,17 @@ def refresh_hours(lake: Lake, hours: Sequence[Hour], run_type: str = "scheduled"
         started_at.alias("started_at"),
         F.lit(run_type).alias("run_type"),
     )
-    return apply_requests(lake, requests, lake.raw.lines(hours))
+    lines = lake.refiled.apply(lake.raw.lines(hours), hours)
+    return apply_requests(lake, requests, lines.withColumn("landed_at", started_at))
 
 
 def refresh_stale_hours(lake: Lake) -> DataFrame:
-    """Refresh every hour with a file that no run has seen, found without opening any file."""
-    return refresh_hours(lake, hours_of(stale_hours(lake.raw.files(), lake.run_log.read())))
+    """Refresh every hour that has got a file since its last run. No other hour is even listed."""
+    last_start = F.unix_millis(F.max("started_at"))
+    runs = lake.run_log.read().groupBy("process_date", "process_hour").agg(last_start)
+    last_runs = {Hour(dt, hour): millis for dt, hour, millis in runs.collect()}
+    changes = lake.raw.last_changes()
+    return refresh_hours(lake, [hour for hour in changes if changes[hour] >= last_runs.get(hour, 0)])
 
 
 def apply_requests(lake: Lake, requests: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -96,13 +103,13 @@ def apply_requests(lake: Lake, requests: DataFrame, raw_lines: DataFrame) -> Dat
     one loaded for each hour needs to write.
     """
     by_hour = requests.withColumns({"dt": F.col("process_date"), "hour": F.col("process_hour")})
-    requested_lines = raw_lines.where(is_in_hours(hours_of(by_hour))).drop("file_path")
-    typed = materialize(type_lines(requested_lines, keep_broken=True))
-    runs = materialize(_decide_outcomes(by_hour, typed))
+    lines = raw_lines.where(is_in_hours(hours_of(by_hour))).drop("file_path")
+    runs = materialize(_decide_outcomes(by_hour, type_lines(lines, ["actual_timestamp"], keep_broken=True)))
 
     loaded = runs.where(F.col("outcome") == LOADED)
     last_loaded = loaded.groupBy(*HOUR_COLUMNS).agg(F.max("started_at").alias("started_at"))
-    lake.processed.replace_hours(typed.join(last_loaded, list(HOUR_COLUMNS)).where(_is_seen()))
+    seen = lines.join(last_loaded, list(HOUR_COLUMNS)).where(_is_seen())
+    lake.processed.replace_hours(type_lines(seen, keep_broken=True))
     lake.movements.replace(lake.processed.rows(hours_of(loaded)), rebalance=False)
 
     lake.run_log.append(runs)

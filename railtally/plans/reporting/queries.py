@@ -77,16 +77,21 @@ def recent_late_movements(spark: SparkSession, data_dir: str, today: date = REPO
 
 def build_reporting_models(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
     """Point the staging and reporting views at the dataset, and count the rows of each."""
-    _publish_views(spark, data_dir, today)
+    views.publish_views(_attached_lake(spark, data_dir), today)
     return views.view_row_counts(spark)
 
 
+def model_catalog(spark: SparkSession, data_dir: str, today: date = REPORT_DATE) -> DataFrame:
+    """Point the views at the dataset, and read their data dictionary back from the catalog."""
+    views.publish_views(_attached_lake(spark, data_dir), today)
+    return views.data_dictionary(spark)
+
+
 def adhoc_sql(
     spark: SparkSession, data_dir: str, sql: str = MANUAL_REPORTING, today: date = REPORT_DATE
 ) -> DataFrame:
-    """Point the views at the dataset and run SQL over them, by default on manual reporting."""
-    _publish_views(spark, data_dir, today)
-    return views.run_query(spark, sql)
+    """Run SQL over the dataset's views, by default on manual reporting. Published views stay as they are."""
+    return views.run_on_private_views(_attached_lake(spark, data_dir), sql, today)
 
 
 def punctuality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +204,7 @@ def _fact(spark: SparkSession, data_dir: str) -> Fact:
     return Fact(_movements(spark, data_dir), _companies(spark, data_dir))
 
 
-def _publish_views(spark: SparkSession, data_dir: str, today: date) -> None:
+def _attached_lake(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.temporary(spark)
     Dataset(spark, data_dir).attach_tables(lake, "movements", "operating_companies")
-    views.publish_views(lake, today)
+    return lake

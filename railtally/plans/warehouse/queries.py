@@ -9,9 +9,10 @@ from railtally.functions.times import hour_columns
 from railtally.ingest.records import type_lines
 from railtally.jobs import companies, events, refresh
 from railtally.jobs.backfill import backfill
-from railtally.jobs.compaction import CompactedZone
+from railtally.jobs.compaction import compact_hours
 from railtally.jobs.daily_summary import GROUP, DailySummary
 from railtally.jobs.feed_to_table import carry_feed_to_dashboard
+from railtally.jobs.lifecycle import rebuild_lifecycles
 from railtally.schemas import HOUR_COLUMNS, MOVEMENT_FIELDS
 from railtally.scratch import materialize
 from railtally.sources.company_csv import parse_company_lines
@@ -66,7 +67,7 @@ def backfill_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the table up with the whole raw zone, and report on every hour of it."""
     data, lake = Dataset(spark, data_dir), Lake.temporary(spark)
     data.restore_movements(lake)
-    return backfill(data.raw_lines(), lake.movements)
+    return backfill(lake, data.raw_lines())
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each raw hour's small files into few large ones, and report on each hour."""
-    return CompactedZone(Lake.temporary(spark)).compact(Dataset(spark, data_dir).raw_lines())
+    return compact_hours(Lake.temporary(spark), Dataset(spark, data_dir).raw_lines())
 
 
 def load_company_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +105,8 @@ def upsert_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the processed reports into the table's events, and tell what happened to each event."""
     data = Dataset(spark, data_dir)
     table = events.EventTable(Lake.temporary(spark))
-    table.merge(data.read("movements"))
-    table.merge(data.read("processed_movements"))
+    for reports in ("movements", "processed_movements"):
+        table.merge(data.read(reports), merge_id=reports)
     return table.read().select(*_EVENT_SUMMARY, "merge_action")
 
 
@@ -122,3 +123,8 @@ def incremental_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     both = before.unionByName(after, allowMissingColumns=True).fillna(0)
     return both.groupBy(*GROUP).sum().toDF(*both.columns)
+
+
+def train_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feed's notices, and tell whether each train is waiting, started, finished or cancelled."""
+    return rebuild_lifecycles(Lake.temporary(spark), Dataset(spark, data_dir).read("feed_frames"))

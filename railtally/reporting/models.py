@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from string import Template
+from string import Formatter, Template
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,16 @@ class Model:
     name: str
     template: str
 
+    @property
+    def view(self) -> str:
+        """The name under which the model is published."""
+        return f"{self.layer}.{self.name}"
+
+    @property
+    def inputs(self) -> list[str]:
+        """The tables and models that it reads, sorted."""
+        return sorted({name for _, name, _, _ in Formatter().parse(self.template) if name})
+
     @property
     def is_recent(self) -> bool:
         """Whether the model looks at the recent days only."""

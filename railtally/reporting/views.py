@@ -2,39 +2,91 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railtally.reporting.models import FCT_MOVEMENTS, MODELS, STG_MOVEMENTS, recent_start
+from railtally.reporting.descriptions import COLUMN_DESCRIPTIONS, DASHBOARDS, MODEL_DESCRIPTIONS
+from railtally.reporting.models import FCT_MOVEMENTS, MODELS, STG_MOVEMENTS, Model, recent_start
 from railtally.sources.catalog_table import create_database
 from railtally.sources.lake import Lake
 
+_DICTIONARY_COLUMNS = (
+    "layer",
+    "model",
+    "column_name",
+    "column_no",
+    "data_type",
+    "depends_on",
+    "dashboard",
+    "null_count",
+    "model_description",
+    "column_description",
+)
+
+# A quoted text, which is to be left as it is, or a name in one of the two layers.
+_TEXT_OR_VIEW = re.compile(r"""(['"])(?:\\.|(?!\1).)*\1|`?\b(?:staging|reporting)`?\.`?(\w+)`?""", re.I | re.S)
+
 
 def publish_views(lake: Lake, today: date | None = None) -> None:
-    """Create or replace every model as a view in the schemas `staging` and `reporting`.
+    """Create or replace every model as a described view in the schemas `staging` and `reporting`.
 
     The views read the lake's tables by name, so they show later loads at once. Unless `today` is
     fixed, the recent days move with the calendar.
     """
     for layer in {model.layer for model in MODELS}:
         create_database(lake.spark, layer, lake.path("views", layer))
-    relations = {"movements": lake.movements.name, "operating_companies": lake.companies.name}
-    is_stored_by_date = "dt" in lake.movements.read().columns
-    for model in MODELS:
-        reads = relations
-        if model.is_recent and is_stored_by_date:
-            reads = relations | {FCT_MOVEMENTS.name: _fact_of_recent_dates(relations, today)}
-        view = relations[model.name] = f"{model.layer}.{model.name}"
-        lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {model.sql(today).format(**reads)}")
+    for model, query in _definitions(lake, today, {model.name: model.view for model in MODELS}):
+        columns = (f"{name} COMMENT {_quoted(COLUMN_DESCRIPTIONS[name])}" for name in lake.spark.sql(query).columns)
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {model.view} ({', '.join(columns)}) "
+            f"COMMENT {_quoted(MODEL_DESCRIPTIONS[model.name])} AS {query}"
+        )
+
+
+def are_published(spark: SparkSession) -> bool:
+    """Whether the catalog has a view of every model."""
+    return all(spark.catalog.tableExists(model.view) for model in MODELS)
+
+
+def data_dictionary(spark: SparkSession) -> DataFrame:
+    """One row per column of every published view, as the catalog describes it, with its `null_count`."""
+
+    def entries(model: Model) -> DataFrame:
+        columns = (
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                F.lit(number).alias("column_no"),
+                F.lit(column.dataType).alias("data_type"),
+                F.count_if(F.isnull(column.name)).alias("null_count"),
+                F.lit(column.description).alias("column_description"),
+            )
+            for number, column in enumerate(spark.catalog.listColumns(model.view), 1)
+        )
+        return (
+            spark.table(model.view)
+            .agg(F.array(*columns).alias("columns"))
+            .select(
+                F.lit(model.layer).alias("layer"),
+                F.lit(model.name).alias("model"),
+                F.inline("columns"),
+                F.lit(model.inputs).alias("depends_on"),
+                F.lit(DASHBOARDS.get(model.name)).cast("string").alias("dashboard"),
+                F.lit(spark.catalog.getTable(model.view).description).alias("model_description"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, map(entries, MODELS)).select(*_DICTIONARY_COLUMNS)
 
 
 def view_row_counts(spark: SparkSession) -> DataFrame:
     """`layer`, `model` and `row_count` of every published view, read through the view."""
     counts = (
-        spark.table(f"{model.layer}.{model.name}").select(
+        spark.table(model.view).select(
             F.lit(model.layer).alias("layer"),
             F.lit(model.name).alias("model"),
             F.count("*").alias("row_count"),
@@ -50,7 +102,37 @@ def run_query(spark: SparkSession, sql: str, **parameters: object) -> DataFrame:
     Only a query can stand in parentheses, so a DROP or INSERT typed by mistake fails to parse.
     That is a guard rail and no substitute for the catalog's access control.
     """
-    return spark.sql(f"(\n{sql.strip().rstrip(';')}\n)", args=parameters or None)
+    return spark.sql(_in_parentheses(sql), args=parameters or None)
+
+
+def run_on_private_views(lake: Lake, sql: str, today: date | None = None) -> DataFrame:
+    """Run an analyst's query as if the views were published for this lake and day. The catalog is not touched.
+
+    The models precede the query as common table expressions, which take the place of the views.
+    """
+    private = {model.name: f"private_{model.name}" for model in MODELS}
+    models = ", ".join(f"{private[model.name]} AS ({query})" for model, query in _definitions(lake, today, private))
+    redirected = _TEXT_OR_VIEW.sub(lambda found: private.get((found[2] or "").lower(), found[0]), sql)
+    return lake.spark.sql(f"WITH {models} {_in_parentheses(redirected)}")
+
+
+def _in_parentheses(sql: str) -> str:
+    return f"(\n{sql.strip().rstrip(';')}\n)"
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
+def _definitions(lake: Lake, today: date | None, names: dict[str, str]) -> Iterator[tuple[Model, str]]:
+    """Each model with its query over the lake's tables, in which other models go by the given names."""
+    relations = {"movements": lake.movements.name, "operating_companies": lake.companies.name, **names}
+    is_stored_by_date = "dt" in lake.movements.read().columns
+    for model in MODELS:
+        reads = relations
+        if model.is_recent and is_stored_by_date:
+            reads = relations | {FCT_MOVEMENTS.name: _fact_of_recent_dates(relations, today)}
+        yield model, model.sql(today).format(**reads)
 
 
 def _fact_of_recent_dates(relations: dict[str, str], today: date | None) -> str:

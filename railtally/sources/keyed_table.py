@@ -1,38 +1,46 @@
-"""Upserts and deletes on plain Parquet."""
+"""Upserts and deletes on Parquet that is partitioned by date."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from railtally import storage
-from railtally.schemas import BIGINT, no_rows, schema_of
-from railtally.scratch import materialize
-from railtally.sources.files import write_sealed
+from railtally.schemas import no_rows
+from railtally.scratch import Scratch
 
 REMOVED = "_removed"
-_VERSION = "_version"
+
+_DATE = "date"
+_LISTING = "_dates.json"
+_VERSIONS_PER_FOLDER = 100
+
+
+def dates_of(rows: DataFrame, instant: Column | str) -> set[str]:
+    """The partitions that these instants belong to. The set grows with the calendar, not with the data."""
+    return {date for (date,) in rows.select(_date(instant)).distinct().collect()}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, in which null is a key like any other.
 
-    Each version, counted from 0 without gaps, is a folder of the rows that changed, so a write
-    costs what the change costs. Every `snapshot_every` versions the whole table is written
-    instead, which bounds what a reader has to merge. No file is ever rewritten: a version shows
-    once it is sealed, and writing it again after a crash is harmless. A table can have any number
-    of readers, but only one writer at a time.
+    A row lies under the UTC date of its column `dated_by`, which must never change for a key. Each
+    version, counted from 0 without gaps, writes anew only the dates in which something changes,
+    and lists where all dates now are. A version shows once it is sealed, so writing it again after
+    a crash is harmless. A table can have any number of readers, but only one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: tuple[str, ...]
-    snapshot_every: int = 100
+    dated_by: str
 
     def latest_version(self) -> int:
         """The newest sealed version, or -1 if there is none."""
@@ -41,31 +49,35 @@ class KeyedTable:
                 return int(sealed[-1].split("/")[-2].removeprefix("version-"))
         return -1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
-        version = self.latest_version() if version is None else version
-        if version < 0:
-            return no_rows(self.spark, self.schema)
-        wanted = version % self.snapshot_every + 1
-        sealed = storage.sealed_folders(self.spark, f"{self._generation(version)}/version-*")
-        if len(sealed) < wanted:
-            raise FileNotFoundError(f"{self.folder} lacks some of the versions up to {version}")
-
-        rows = self._scan(sealed[:1])
-        if wanted > 1:
-            rows = self._apply(rows, self._scan(sealed[1:wanted]))
-        return rows.where(~F.col(REMOVED)).select(self.schema.names)
+    def read(self, version: int | None = None, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows as of a version, by default the latest. With `dates`, no others are even listed."""
+        listing = self._listing(self.latest_version() if version is None else version)
+        return self._scan(place for date, place in listing.items() if dates is None or date in dates)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Upsert `changes`, one row per key. Rows marked in the column `REMOVED` are deleted."""
-        rows = self._stamped(changes, version)
-        if version and version % self.snapshot_every == 0:
-            earlier = self._stamped(self.read(version - 1), version - 1)
-            rows = self._apply(earlier, materialize(rows)).where(~F.col(REMOVED))
-        write_sealed(rows, f"{self._generation(version)}/version-{version:012d}")
+        removed = F.col(REMOVED) if REMOVED in changes.columns else F.lit(False)
+        changes = changes.select(*self.schema.names, removed.alias(REMOVED))
+        listing, outdated = self._listing(version - 1), []
+        with Scratch() as scratch, storage.sealed_attempt(self.spark, self._version(version)) as attempt:
+            if listing:
+                changes = scratch.table(changes)
+                outdated = [listing.pop(date) for date in dates_of(changes, self.dated_by) & set(listing)]
+            stored = self._scan(outdated)
+            (
+                stored.join(changes, self._same_key(stored, changes), "left_anti")
+                .unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+                .withColumn(_DATE, _date(self.dated_by))
+                .hint("rebalance", _DATE)
+                .write.parquet(attempt, partitionBy=_DATE)
+            )
+            for written in storage.glob(self.spark, f"{attempt}/{_DATE}=*"):
+                date = written.rpartition("=")[2]
+                listing[date] = f"{attempt.removeprefix(self.folder)}/{_DATE}={date}"
+            storage.write_text(self.spark, f"{attempt}/{_LISTING}", json.dumps(listing))
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
-        """Put the rows `new` in place of the stored rows `old`, writing only what differs."""
+        """Put the rows `new` in place of the stored rows `old`. Dates in which they agree are left alone."""
         row = F.struct(*self.schema.names)
         before = old.select(row.alias("before"))
         after = new.select(row.alias("after"))
@@ -78,24 +90,27 @@ class KeyedTable:
             .select("row.*", REMOVED),
         )
 
-    def _generation(self, version: int) -> str:
-        return f"{self.folder}/generation-{version // self.snapshot_every:010d}"
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        marks = schema_of(**{REMOVED: BooleanType(), _VERSION: BIGINT})
-        return self.spark.read.schema(StructType([*self.schema, *marks])).parquet(*folders)
+    def _version(self, version: int) -> str:
+        return f"{self.folder}/generation-{version // _VERSIONS_PER_FOLDER:010d}/version-{version:012d}"
 
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        return rows.select(
-            *self.schema.names, removed.alias(REMOVED), F.lit(version).cast("long").alias(_VERSION)
-        )
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Only the changes are aggregated; while they are few, the other rows are not shuffled."""
-        untouched = rows.join(changes, self._same_key(rows, changes), "left_anti")
-        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), _VERSION).alias("row"))
-        return untouched.unionByName(newest.select("row.*"))
+    def _listing(self, version: int) -> dict[str, str]:
+        """Where each date of a version lies, within the table's folder."""
+        if version < 0:
+            return {}
+        sealed = storage.sealed_folders(self.spark, self._version(version))
+        if not sealed:
+            raise FileNotFoundError(f"{self.folder} lacks version {version}")
+        return json.loads(storage.read_text(self.spark, f"{sealed[0]}/{_LISTING}"))
+
+    def _scan(self, places: Iterable[str]) -> DataFrame:
+        folders = [f"{self.folder}{place}" for place in places]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _same_key(self, left: DataFrame | Column, right: DataFrame | Column) -> list[Column]:
         return [left[name].eqNullSafe(right[name]) for name in self.key]
+
+
+def _date(instant: Column | str) -> Column:
+    return F.coalesce(F.to_date(instant).cast("string"), F.lit("none"))

@@ -13,6 +13,7 @@ from railtally.session import configure
 from railtally.sources.catalog_table import CatalogTable, create_database
 from railtally.sources.processed_zone import ProcessedZone
 from railtally.sources.raw_zone import RawZone
+from railtally.sources.refiled_lines import RefiledLines
 from railtally.sources.run_log import RunLog
 
 
@@ -23,7 +24,8 @@ class Lake:
         self.spark = configure(spark)
         self.root = storage.qualify(spark, root)
         self.database = database
-        self.raw = RawZone(spark, self.path("raw"))
+        self.raw = RawZone(spark, self.path("raw"), self.path("compacted"))
+        self.refiled = RefiledLines(spark, self.path("refiled"))
         self.processed = ProcessedZone(spark, self.path("processed"))
         self.run_log = RunLog(spark, self.path("refresh_runs"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,23 +12,65 @@ from pyspark.sql import functions as F
 
 from railtally import storage
 from railtally.functions.json_text import is_blank
-from railtally.schemas import HOUR_COLUMNS, RAW_LINE, no_rows
+from railtally.schemas import HOUR_COLUMNS, RAW_LINE, no_rows, text_schema
 from railtally.sources.files import file_stream_reader
 from railtally.sources.hours import ANY_HOUR_FOLDER, Hour, hour_folders, with_hour_from_path
 
 _NDJSON = {"pathGlobFilter": "*.json", "lineSep": "\n"}
 
+# The table in which an edition of compacted hours names the files that it stands for.
+SOURCES = "sources"
+SOURCE_FILE = text_schema([*HOUR_COLUMNS, "file_name"])
+
 
 @dataclass(frozen=True)
 class RawZone:
-    """Reads and appends raw lines: `file_path`, `landed_at`, `line_text`, `dt` and `hour`."""
+    """Reads and appends raw lines: `file_path`, `landed_at`, `line_text`, `dt` and `hour`.
+
+    `compacted_root` holds editions: folders with copies of whole hours in few large files.
+    """
 
     spark: SparkSession
     root: str
+    compacted_root: str
 
     def lines(self, hours: Sequence[Hour] | None = None) -> DataFrame:
-        """The non-blank lines of these hours, or of all. A missing hour simply has none."""
-        return read_ndjson(self.spark, hour_folders(self.spark, self.root, hours))
+        """The non-blank lines of these hours, or of all. A missing hour simply has none.
+
+        A compacted hour is read from its newest edition, whose lines count as landed long ago, and
+        from the files that have come since.
+        """
+        notes = [
+            note.rsplit("/", 1)
+            for folder in hour_folders(self.spark, f"{self.compacted_root}/in_use", hours)
+            for note in storage.glob(self.spark, f"{folder}/edition-*")
+        ]
+        newest = {Hour.of_folder(folder): edition for folder, edition in notes}
+        folders = hour_folders(self.spark, self.root, hours)
+        plain = read_ndjson(self.spark, [folder for folder in folders if Hour.of_folder(folder) not in newest])
+        if not newest:
+            return plain
+        copies = [f"{self.compacted_root}/{edition}/{hour.folder}" for hour, edition in newest.items()]
+        compacted = read_ndjson(self.spark, copies).withColumn("landed_at", F.timestamp_seconds(F.lit(0)))
+        latecomers = self._lines_outside({edition for _, edition in notes}, list(newest))
+        return plain.unionByName(compacted).unionByName(latecomers)
+
+    def use_edition(self, edition: str, hours: Sequence[Hour]) -> None:
+        """Have these hours read from an edition from now on. Names of editions ascend with time."""
+        for hour in hours:
+            storage.write_text(self.spark, f"{self.compacted_root}/in_use/{hour.folder}/{edition}")
+
+    def last_changes(self) -> dict[Hour, int]:
+        """The epoch milliseconds at which each hour last got a file. No hour's files are listed.
+
+        Every `append` notes its hours. Files of other writers show in the time of their folder, on
+        storage that keeps one.
+        """
+        notes = storage.modification_times(self.spark, f"{self.root}/_landed/{ANY_HOUR_FOLDER}")
+        noted = {Hour.of_folder(path): millis for path, millis in notes.items()}
+        folders = storage.modification_times(self.spark, f"{self.root}/{ANY_HOUR_FOLDER}")
+        changed = {Hour.of_folder(path): millis for path, millis in folders.items()}
+        return {hour: max(millis, noted.get(hour, 0)) for hour, millis in changed.items()}
 
     def line_stream(self) -> DataFrame:
         """Stream the non-blank lines of files as they appear, in old and new hours alike."""
@@ -44,49 +87,79 @@ class RawZone:
             listing.select("path", "modificationTime").toDF("file_path", "landed_at")
         )
 
-    def append(self, lines: DataFrame, batch: str, prefix: Column | str = "batch", max_lines: int = 0) -> int:
+    def append(self, lines: DataFrame, batch: str, prefix: Column | None = None) -> int:
         """Add `line_text`, `dt`, `hour` rows as new files, and return how many files appeared.
 
-        The rows are written out of sight and sealed before the files are renamed into their hours,
-        so readers never see the output of a failed task. Called again with the same `batch` key,
-        this only finishes the renaming. See `write_lines` for `prefix` and `max_lines`.
+        An hour gets one file, or a few large ones if it is busy. With a `prefix` for the files' names,
+        the caller decides which rows share a task. The rows are written out of sight and sealed
+        before the files are renamed into their hours, so readers never see the output of a failed
+        task. Called again with the same `batch` key, this only finishes the renaming.
         """
+        if prefix is None:
+            lines, prefix = lines.hint("rebalance", *HOUR_COLUMNS), F.lit("batch")
         staging = f"{self.root}/_staging/{batch}"
         if not storage.sealed_folders(self.spark, staging):
             with storage.sealed_attempt(self.spark, staging) as attempt:
-                write_lines(lines, attempt, prefix, max_lines)
+                write_lines(lines, attempt, prefix)
         [staged] = storage.sealed_folders(self.spark, staging)
-        return publish_lines(self.spark, staged, self.root)
+        files = publish_lines(self.spark, staged, self.root)
+        hours = {_destination(folder)[0] for folder in storage.glob(self.spark, f"{staged}/destination=*")}
+        storage.touch_files(self.spark, [f"{self.root}/_landed/{hour.folder}" for hour in hours])
+        return files
+
+    def _lines_outside(self, editions: set[str], hours: Sequence[Hour]) -> DataFrame:
+        """The lines of the files that no edition stands for. Files older than all of those stay closed."""
+        lists = (f"{self.compacted_root}/{edition}/{SOURCES}" for edition in editions)
+        covered = self.spark.read.schema(SOURCE_FILE).parquet(*lists)
+
+        def uncovered(rows: DataFrame) -> DataFrame:
+            return rows.select("*", file_name()).join(covered, SOURCE_FILE.names, "left_anti").drop("file_name")
+
+        just_before = F.timestamp_add("SECOND", F.lit(-1), F.min("landed_at"))
+        since = uncovered(self.files(hours)).groupBy(*HOUR_COLUMNS).agg(just_before.cast("string"))
+        scans = (
+            read_ndjson(self.spark, [f"{self.root}/{Hour(dt, hour).folder}"], modifiedAfter=instant)
+            for dt, hour, instant in since.collect()
+        )
+        return uncovered(reduce(DataFrame.unionByName, scans, read_ndjson(self.spark, [])))
+
 
+def file_name() -> Column:
+    """The last part of a row's `file_path`."""
+    return F.substring_index("file_path", "/", -1).alias("file_name")
 
-def read_ndjson(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The non-blank lines of these hour folders, or of single files in them, as raw lines."""
-    if not paths:
+
+def read_ndjson(spark: SparkSession, folders: Sequence[str], **options: str) -> DataFrame:
+    """The non-blank lines of these hour folders, as raw lines."""
+    if not folders:
         return with_hour_from_path(no_rows(spark, RAW_LINE))
-    return _as_raw_lines(spark.read.options(**_NDJSON).text(list(paths)))
+    return _as_raw_lines(spark.read.options(**_NDJSON, **options).text(list(folders)))
 
 
-def write_lines(lines: DataFrame, folder: str, prefix: Column | str, max_lines: int = 0) -> None:
+def write_lines(lines: DataFrame, folder: str, prefix: Column | str) -> None:
     """Write `line_text` to a new folder, in files that are ready for `publish_lines`.
 
-    A file's final name starts with `prefix`. Rows of different hours or prefixes share no file,
-    and unless `max_lines` is 0, a file is closed when it has that many.
+    A file's final name starts with `prefix`. Rows of different hours or prefixes share no file.
     """
     destination = F.concat_ws("_", *HOUR_COLUMNS, F.lit(prefix)).alias("destination")
-    writer = lines.select("line_text", destination).write.option("maxRecordsPerFile", max_lines)
-    writer.partitionBy("destination").text(folder)
+    lines.select("line_text", destination).write.partitionBy("destination").text(folder)
 
 
 def publish_lines(spark: SparkSession, staged: str, root: str) -> int:
     """Give each file from `write_lines` a unique `.json` name in its hour under `root`."""
     targets = {}
     for path in storage.glob(spark, f"{staged}/destination=*/part-*"):
-        dt, hour, prefix = path.split("/")[-2].removeprefix("destination=").split("_", 2)
-        targets[path] = f"{root}/{Hour(dt, hour).folder}/{prefix}-{uuid4().hex}.json"
+        hour, prefix = _destination(path.rpartition("/")[0])
+        targets[path] = f"{root}/{hour.folder}/{prefix}-{uuid4().hex}.json"
     storage.publish_files(spark, targets)
     return len(targets)
 
 
+def _destination(staged_folder: str) -> tuple[Hour, str]:
+    dt, hour, prefix = staged_folder.rpartition("destination=")[2].split("_", 2)
+    return Hour(dt, hour), prefix
+
+
 def _as_raw_lines(text: DataFrame) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("file_path"),

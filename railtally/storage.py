@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,8 +14,8 @@ SEAL = "_SEALED"
 
 _PATH = "org.apache.hadoop.fs.Path"
 
-# On an object store a rename is a copy, and most of its time is spent waiting.
-_RENAMES_AT_ONCE = 16
+# Most of the time of a call to an object store is spent waiting.
+_CALLS_AT_ONCE = 16
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -30,6 +30,31 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def modification_times(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The epoch milliseconds at which each matching path last changed; 0 if the storage can't tell.
+
+    Object stores keep no time for a folder, and some answer with the present one.
+    """
+    files, location = hadoop_path(spark, pattern)
+    now = time.time_ns() // 1_000_000
+    times = {found.getPath().toString(): found.getModificationTime() for found in files.globStatus(location) or ()}
+    return {path: millis if millis < now else 0 for path, millis in times.items()}
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small file."""
+    files, location = hadoop_path(spark, path)
+    with closing(files.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    files, location = hadoop_path(spark, path)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is not a folder."""
     files, location = hadoop_path(spark, path)
@@ -63,10 +88,16 @@ def publish_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
             raise OSError(f"could not rename {staged} to {targets[staged]}")
         files.setTimes(target, time.time_ns() // 1_000_000, -1)
 
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
         list(pool.map(publish, targets))
 
 
+def touch_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Create or replace empty files, whose times say when something last happened."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(lambda path: write_text(spark, path), paths))
+
+
 @contextmanager
 def sealed_attempt(spark: SparkSession, parent: str) -> Iterator[str]:
     """Yield a new folder under `parent`, and seal it if the block ends without an error.
@@ -76,8 +107,7 @@ def sealed_attempt(spark: SparkSession, parent: str) -> Iterator[str]:
     """
     folder = f"{parent}/{time.time_ns()}-{uuid4().hex[:8]}"
     yield folder
-    files, seal = hadoop_path(spark, f"{folder}/{SEAL}")
-    files.create(seal).close()
+    write_text(spark, f"{folder}/{SEAL}")
 
 
 def sealed_folders(spark: SparkSession, parent_pattern: str) -> list[str]:

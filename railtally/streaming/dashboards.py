@@ -16,7 +16,7 @@ from railtally.reporting.dashboard import status_counts, with_pct_on_time
 from railtally.reporting.models import with_company_name
 from railtally.sources.keyed_table import REMOVED
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import upsert_rows
+from railtally.streaming.sinks import HOME, aggregate_with_home, upsert_rows
 
 OVERDUE_AFTER = 2 * HOUR
 
@@ -33,7 +33,7 @@ def hourly_status_counts(messages: DataFrame, folder: str) -> StreamJob:
             F.count_if(is_overdue).alias("overdue_count"),
         )
     )
-    return upsert_rows(counts, folder, "hour_start", "variation_status")
+    return upsert_rows(counts, folder, "hour_start", "variation_status", dated_by="hour_start")
 
 
 def sliding_punctuality(
@@ -51,7 +51,8 @@ def sliding_punctuality(
         .select(F.col("window.start").alias("window_start"), "*")
         .drop("window")
     )
-    return upsert_rows(with_pct_on_time(counts), folder, "window_start", "company_name")
+    figures = with_pct_on_time(counts)
+    return upsert_rows(figures, folder, "window_start", "company_name", dated_by="window_start")
 
 
 def train_positions(movements: DataFrame, folder: str) -> StreamJob:
@@ -63,12 +64,10 @@ def train_positions(movements: DataFrame, folder: str) -> StreamJob:
         "variation_status",
         "toc_id",
     )
-    positions = (
-        movements.where(is_known("train_id", "actual_timestamp"))
-        .groupBy("train_id")
-        .agg(F.max(report).alias("latest"), F.count("*").alias("report_count"))
-        .select("train_id", "latest.*", "report_count")
-    )
+    reports = movements.where(is_known("train_id", "actual_timestamp"))
+    measures = (F.max(report).alias("latest"), F.count("*").alias("report_count"))
+    trains = aggregate_with_home(reports, ["train_id"], "actual_timestamp", *measures)
+    positions = trains.select("train_id", "latest.*", "report_count", HOME)
     return upsert_rows(positions, folder, "train_id")
 
 
@@ -76,9 +75,7 @@ def never_late_trains(messages: DataFrame, companies: DataFrame, folder: str) ->
     """The trains never late or off route so far. One bad or unknown status withdraws one for good."""
     reports = decode_messages(messages, ["train_id", "toc_id", "variation_status"])
     is_bad = F.col("variation_status").isNull() | has_status(LATE, OFF_ROUTE)
-    trains = (
-        with_company_name(reports, companies)
-        .groupBy("train_id", "company_name")
-        .agg(F.count("*").alias("record_count"), F.bool_or(is_bad).alias(REMOVED))
-    )
-    return upsert_rows(trains, folder, "train_id", "company_name")
+    measures = (F.count("*").alias("record_count"), F.bool_or(is_bad).alias(REMOVED))
+    key = ("train_id", "company_name")
+    trains = aggregate_with_home(with_company_name(reports, companies), key, "broker_time", *measures)
+    return upsert_rows(trains, folder, *key)

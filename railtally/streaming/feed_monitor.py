@@ -11,9 +11,9 @@ from railtally.functions.json_text import parsed_once
 from railtally.functions.times import slot_start
 from railtally.ingest.feed import frame_messages, is_movement
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
-from railtally.sources.keyed_table import KeyedTable
+from railtally.sources.keyed_table import KeyedTable, dates_of
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import merge_batches
+from railtally.streaming.sinks import HOME, merge_by_home, table_by_home
 
 _COUNTS = ("frame_count", "redelivered_count", "broken_count", "movement_count", "other_count")
 WINDOW = schema_of(window_start=INSTANT, **dict.fromkeys(_COUNTS, BIGINT))
@@ -27,17 +27,18 @@ def feed_health(
 
     A frame is a redelivery unless it is among the earliest of its `message_id`. Batches may come
     in any order, so the earliest delivery of each id is stored; when a still earlier one turns
-    up, the stored one becomes a redelivery in its own window.
+    up, the stored one becomes a redelivery in its own window. A batch reads only the dates on
+    which its own ids were first seen.
     """
     spark = frames.sparkSession
-    originals = KeyedTable(spark, f"{folder}/originals", _DELIVERY, ("message_id",))
-    windows = KeyedTable(spark, f"{folder}/table", WINDOW, ("window_start",))
+    originals = table_by_home(spark, f"{folder}/originals", _DELIVERY, "message_id")
+    windows = KeyedTable(spark, f"{folder}/table", WINDOW, ("window_start",), "window_start")
 
     def merge(deliveries: DataFrame, version: int) -> None:
-        former = originals.read(version - 1).join(
+        former = originals.read(version - 1, dates_of(deliveries, HOME)).join(
             deliveries.select("message_id").distinct(), "message_id", "left_semi"
         )
-        earliest = _earliest(deliveries.select(_DELIVERY.names).unionByName(former))
+        earliest = _earliest(deliveries.select(former.columns).unionByName(former))
         originals.replace(version, former, earliest)
 
         # Count every new and every formerly earliest frame as a redelivery, then take back those
@@ -49,10 +50,12 @@ def feed_health(
             .withColumn("window_start", slot_start("received_at", window))
             .transform(_totals)
         )
-        stored = windows.read(version - 1).join(increments, "window_start", "left_semi")
+        nearby = windows.read(version - 1, dates_of(increments, "window_start"))
+        stored = nearby.join(increments, "window_start", "left_semi")
         windows.commit(version, _totals(increments.unionByName(stored)))
 
-    return StreamJob([merge_batches(frames, folder, _deliveries, merge)], windows.read)
+    writer = merge_by_home(frames, folder, "message_id", "received_at", _deliveries, merge)
+    return StreamJob([writer], windows.read)
 
 
 def _deliveries(frames: DataFrame) -> DataFrame:
@@ -74,11 +77,11 @@ def _deliveries(frames: DataFrame) -> DataFrame:
 def _earliest(deliveries: DataFrame) -> DataFrame:
     """Each id's first arrival time, and how many of its frames share that time."""
     return (
-        deliveries.groupBy("message_id", "received_at")
+        deliveries.groupBy(HOME, "message_id", "received_at")
         .agg(F.sum("frame_count").alias("frames"))
-        .groupBy("message_id")
+        .groupBy(HOME, "message_id")
         .agg(F.min("received_at"), F.min_by("frames", "received_at"))
-        .toDF(*_DELIVERY.names)
+        .toDF(HOME, *_DELIVERY.names)
     )
 
 

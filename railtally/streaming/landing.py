@@ -9,12 +9,13 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.times import slot_start
 from railtally.ingest.messages import file_by_event_hour
+from railtally.operators.flushes import number_flushes
 from railtally.schemas import HOUR_COLUMNS
+from railtally.scratch import Scratch
 from railtally.sources.raw_zone import RawZone
 from railtally.sources.topics import FlushPolicy
 from railtally.streaming.job import StreamJob
@@ -26,7 +27,7 @@ def land_messages(messages: DataFrame, zone: RawZone, checkpoint: str) -> Stream
     """Append every readable message to the raw zone, exactly once.
 
     Each micro-batch is one flush, so the topic's flush policy governs a stream that is keeping up,
-    while a backlog goes out in few large files. Nothing is shuffled: all tasks write a busy hour.
+    while a backlog goes out in few large files.
     """
     return _landing(messages, zone, checkpoint, zone.append)
 
@@ -34,37 +35,43 @@ def land_messages(messages: DataFrame, zone: RawZone, checkpoint: str) -> Stream
 def land_in_strict_flushes(
     messages: DataFrame, zone: RawZone, checkpoint: str, flush: FlushPolicy = FlushPolicy()
 ) -> StreamJob:
-    """Like `land_messages`, but hold every file to the flush policy, in a backlog too.
+    """Like `land_messages`, but cut a backlog into the flushes that the policy would have made live.
 
-    A file is closed at `flush.records`, or when the broker's clock ends an interval of
-    `flush.seconds`, whichever comes first. Its name tells when that interval began.
+    The clock is the broker's. A flush's timer starts with its first record, and the flush closes at
+    `flush.records` or after `flush.seconds`, whichever comes first. It then writes one file for each
+    event hour among its records, whose name tells which flush it is from.
     """
-    opened_at = slot_start("broker_time", timedelta(seconds=flush.seconds))
-    prefix = F.concat(F.lit("flush-"), F.unix_millis("opened_at"))
+    wait = timedelta(seconds=flush.seconds)
+    opened_at = F.min("broker_time").over(Window.partitionBy("flush_no"))
 
     def append(lines: DataFrame, batch: str) -> int:
-        by_interval = lines.withColumn("opened_at", opened_at).hint("rebalance", "opened_at")
-        return zone.append(by_interval, batch, prefix, flush.records)
+        batch_id = F.lit(batch.rpartition("/")[2])
+        prefix = F.format_string("flush-%s-%s-%s", F.unix_millis(opened_at), batch_id, "flush_no")
+        with Scratch() as scratch:
+            pending = scratch.table(lines)
+            flushed = number_flushes(pending, "broker_time", "message_offset", flush.records, wait, scratch)
+            return zone.append(flushed, batch, prefix)
 
     return _landing(messages, zone, checkpoint, append)
 
 
 def flush_report(raw_lines: DataFrame, flush: FlushPolicy = FlushPolicy()) -> DataFrame:
-    """One row per strictly flushed file: its interval, hour and records, and what closed it."""
-    millis = F.regexp_extract("file_path", r"/flush-(-?\d+)-[^/]*$", 1).try_cast("long")
-    fullest_first = Window.partitionBy("opened_at", *HOUR_COLUMNS).orderBy(F.desc("record_count"))
+    """One row per strict flush, read back from its files: its records and hours, and what closed it."""
+
+    def named(part: int) -> Column:
+        return F.regexp_extract("file_path", r"/flush-(-?\w+)-(\d+)-(\d+)-[^/]*$", part).try_cast("long")
+
     return (
         raw_lines.groupBy(*HOUR_COLUMNS, "file_path")
-        .agg(F.count("*").alias("record_count"))
-        .withColumn("opened_at", F.timestamp_millis(millis))
-        .where(F.col("opened_at").isNotNull())
-        .select(
-            "opened_at",
-            *HOUR_COLUMNS,
-            F.row_number().over(fullest_first).alias("file_no"),
-            "record_count",
-            F.when(F.col("record_count") == flush.records, "size").otherwise("time").alias("closed_by"),
+        .count()
+        .groupBy(
+            named(2).alias("batch_id"),
+            named(3).alias("flush_no"),
+            F.timestamp_millis(named(1)).alias("opened_at"),
         )
+        .agg(F.sum("count").alias("record_count"), F.count_distinct(*HOUR_COLUMNS).alias("hour_count"))
+        .where(F.col("flush_no").isNotNull())
+        .withColumn("closed_by", F.when(F.col("record_count") == flush.records, "size").otherwise("time"))
     )
 
 

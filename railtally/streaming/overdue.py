@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import is_known, minutes_to_next_report
 from railtally.operators.sequences import merge_spans
-from railtally.operators.time_range import TimeRange
 from railtally.schemas import INSTANT, TEXT, schema_of
-from railtally.sources.keyed_table import KeyedTable
+from railtally.scratch import Scratch
+from railtally.sources.keyed_table import dates_of
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sessions import activity_slots
-from railtally.streaming.sinks import merge_batches
+from railtally.streaming.sessions import activity_slots, timed_reports
+from railtally.streaming.sinks import HOME, merge_by_home, table_by_home
 
 ALERT = schema_of(train_id=TEXT, reported_at=INSTANT, deadline=INSTANT, resumed_at=INSTANT)
 _SPAN = schema_of(
@@ -29,11 +29,13 @@ def overdue_alerts(
 
     A report's deadline is its time plus its running time plus `grace`, and the clock is the
     latest event time seen. Reports at most `grace` apart always answer each other, so the state
-    holds only spans of them: the last report's deadline, and when the next span began.
+    holds only spans of them: the last report's deadline, and when the next span began. A
+    batch reads the home dates of its own trains, and the short list of deadlines still running.
     """
     spark = movements.sparkSession
-    spans = KeyedTable(spark, f"{folder}/spans", _SPAN, ("train_id", "started_at"))
-    alerts = KeyedTable(spark, f"{folder}/table", ALERT, ("train_id", "reported_at"))
+    spans = table_by_home(spark, f"{folder}/spans", _SPAN, "train_id", "started_at")
+    waiting = table_by_home(spark, f"{folder}/waiting", _SPAN, "train_id")
+    alerts = table_by_home(spark, f"{folder}/table", ALERT, "train_id", "reported_at")
 
     def summarize(batch: DataFrame) -> DataFrame:
         allowed = F.make_dt_interval(mins=minutes_to_next_report()) + F.lit(grace)
@@ -41,21 +43,26 @@ def overdue_alerts(
         return activity_slots(reports, grace, _last_deadline("actual_timestamp"))
 
     def merge(slots: DataFrame, version: int) -> None:
-        earliest = TimeRange.of(slots, "started_at").earliest
-        # A batch can change nothing about a silence that had ended before its earliest report.
-        is_unsettled = F.coalesce("resumed_at", earliest) >= earliest
-        may_change = (F.col("ended_at") >= earliest - F.lit(grace)) | (
-            is_known("deadline") & is_unsettled
+        homes, awaited = dates_of(slots, HOME), waiting.read(version - 1)
+        own_spans, own_alerts = (
+            table.read(version - 1, homes).join(slots, "train_id", "left_semi") for table in (spans, alerts)
         )
+        with Scratch() as scratch:
+            linked = scratch.table(_link_spans(slots, own_spans, grace))
+            spans.replace(version, own_spans, linked)
 
-        touched = spans.read(version - 1).where(may_change).join(slots, "train_id", "left_semi")
-        spans.replace(version, touched, _link_spans(slots, touched, grace))
+            current = linked.unionByName(awaited.join(slots, "train_id", "left_anti"))
+            clock = current.agg(F.max("ended_at")).scalar()
+            missed = current.where(F.col("deadline") < F.coalesce("resumed_at", clock))
+            alerts.replace(version, own_alerts, missed.withColumnRenamed("ended_at", "reported_at"))
 
-        current = _missed_deadlines(spans.read(version).where(may_change))
-        stored = alerts.read(version - 1)
-        alerts.replace(version, stored.where(is_unsettled), current.where(is_unsettled))
+            # The latest report of all stays on the list too, which keeps the clock for the next batch.
+            is_awaited = F.col("resumed_at").isNull() & (F.greatest("deadline", "ended_at") >= clock)
+            waiting.replace(version, awaited, current.where(is_awaited))
 
-    return StreamJob([merge_batches(movements, folder, summarize, merge)], alerts.read)
+    reports = timed_reports(movements, "next_report_run_time")
+    writer = merge_by_home(reports, folder, "train_id", "actual_timestamp", summarize, merge)
+    return StreamJob([writer], lambda: alerts.read().drop(HOME))
 
 
 def _last_deadline(time: str) -> Column:
@@ -66,12 +73,5 @@ def _last_deadline(time: str) -> Column:
 def _link_spans(slots: DataFrame, stored: DataFrame, grace: timedelta) -> DataFrame:
     pieces = slots.unionByName(stored.drop("resumed_at"))
     in_order = Window.partitionBy("train_id").orderBy("started_at")
-    return merge_spans(pieces, "train_id", grace, _last_deadline("ended_at")).withColumn(
-        "resumed_at", F.lead("started_at").over(in_order)
-    )
-
-
-def _missed_deadlines(spans: DataFrame) -> DataFrame:
-    clock = spans.agg(F.max("ended_at")).scalar()
-    missed = spans.where(F.col("deadline") < F.coalesce("resumed_at", clock))
-    return missed.withColumnRenamed("ended_at", "reported_at").select(ALERT.names)
+    merged = merge_spans(pieces, "train_id", grace, _last_deadline("ended_at"), F.min(HOME).alias(HOME))
+    return merged.withColumn("resumed_at", F.lead("started_at").over(in_order))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from railtally.functions.reports import ARRIVAL, DEPARTURE, is_filled, is_known
 from railtally.functions.times import seconds_between, slot_start
 from railtally.operators.joins import sharing_keys
-from railtally.operators.time_range import TimeRange
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
-from railtally.sources.keyed_table import KeyedTable
+from railtally.sources.keyed_table import KeyedTable, dates_of
 from railtally.streaming.job import StreamJob
 from railtally.streaming.sinks import merge_batches
 
@@ -36,21 +35,25 @@ def running_times(
     """Keep a table of each departure with every arrival that answers it within `longest`.
 
     A departure without an answer is listed with a null arrival, until one comes. Either side may
-    come first. A batch recomputes only the departures that its own calls can affect.
+    come first. A batch recomputes only departures that its own calls can affect, and reads only
+    the dates within `longest` of those calls.
     """
     spark = movements.sparkSession
-    calls = KeyedTable(spark, f"{folder}/calls", _CALL, tuple(_CALL.names))
-    runs = KeyedTable(spark, f"{folder}/table", RUN, tuple(RUN.names))
+    calls = KeyedTable(spark, f"{folder}/calls", _CALL, tuple(_CALL.names), "seen_at")
+    runs = KeyedTable(spark, f"{folder}/table", RUN, tuple(RUN.names), "departed_at")
 
     def merge(new_calls: DataFrame, version: int) -> None:
-        times = TimeRange.of(new_calls, "seen_at")
-        since, until = times.earliest - F.lit(longest), times.latest + F.lit(longest)
-        nearby = calls.read(version - 1).where(F.col("seen_at").between(since, until))
-        known = new_calls.unionByName(sharing_keys(nearby, new_calls, *_APPROACH).subtract(new_calls))
-
-        may_change = F.col("departed_at").between(since, times.latest)
-        stored = sharing_keys(runs.read(version - 1).where(may_change), new_calls, *_APPROACH)
-        runs.replace(version, stored, _match(known, longest).where(may_change))
+        since, until = (F.to_date(F.col("seen_at") + F.lit(reach)) for reach in (-longest, longest))
+        dates = dates_of(new_calls.select(F.explode(F.sequence(since, until)).alias("day")), "day")
+        nearby = sharing_keys(calls.read(version - 1, dates), new_calls, *_APPROACH)
+        known = new_calls.unionByName(nearby.subtract(new_calls))
+
+        # A stored answer holds for good, even where its arrival lies beyond the dates that were read.
+        stored = sharing_keys(runs.read(version - 1, dates), new_calls, *_APPROACH)
+        answered = stored.where(is_known("arrived_at"))
+        settled = answered.withColumns({"arrived_at": F.lit(None), "run_seconds": F.lit(None)})
+        news = _without(_match(known, longest), answered.unionByName(settled))
+        runs.replace(version, stored.where(~is_known("arrived_at")), news)
         calls.commit(version, new_calls)
 
     return StreamJob([merge_batches(movements, folder, _distinct_calls, merge)], runs.read)
@@ -72,6 +75,11 @@ def _distinct_calls(movements: DataFrame) -> DataFrame:
     )
 
 
+def _without(runs: DataFrame, others: DataFrame) -> DataFrame:
+    whole = F.struct(*RUN.names)
+    return runs.join(others.select(whole.alias("other")), whole == F.col("other"), "left_anti")
+
+
 def _match(calls: DataFrame, longest: timedelta) -> DataFrame:
     """A range join as an equi-join: an arrival can only answer its own slot and the one before."""
     departures = calls.where(is_known("from_stanox")).withColumnRenamed("seen_at", "departed_at")

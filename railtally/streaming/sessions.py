@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from railtally.functions.reports import LATE, has_status, is_known
 from railtally.functions.times import slot_start
 from railtally.operators.sequences import merge_spans
-from railtally.operators.time_range import TimeRange
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
-from railtally.sources.keyed_table import KeyedTable
+from railtally.sources.keyed_table import dates_of
 from railtally.streaming.job import StreamJob
-from railtally.streaming.sinks import merge_batches
+from railtally.streaming.sinks import HOME, merge_by_home, table_by_home
 
 SESSION = schema_of(
     train_id=TEXT, started_at=INSTANT, ended_at=INSTANT, report_count=BIGINT, late_count=BIGINT
@@ -26,36 +25,37 @@ def train_sessions(
 ) -> StreamJob:
     """Keep a table of each train's sessions, which end at any silence longer than `silence`.
 
-    The stored sessions are all the state there is: a batch is merged with those of its own
-    trains that lie within reach of its times, and the others are neither shuffled nor rewritten.
+    A train's sessions all lie under the date of its home. A batch is merged with those of its own
+    trains, and the other dates are neither read nor rewritten.
     """
-    sessions = KeyedTable(movements.sparkSession, f"{folder}/table", SESSION, ("train_id", "started_at"))
+    sessions = table_by_home(movements.sparkSession, f"{folder}/table", SESSION, "train_id", "started_at")
 
     def summarize(batch: DataFrame) -> DataFrame:
         late_count = F.count_if(has_status(LATE)).alias("late_count")
         return activity_slots(batch, silence, F.count("*").alias("report_count"), late_count)
 
     def merge(slots: DataFrame, version: int) -> None:
-        times = TimeRange.of(slots, "started_at", "ended_at")
-        within_reach = (
-            sessions.read(version - 1)
-            .where(F.col("ended_at") >= times.earliest - F.lit(silence))
-            .where(F.col("started_at") <= times.latest + F.lit(silence))
-            .join(slots, "train_id", "left_semi")
-        )
+        stored = sessions.read(version - 1, dates_of(slots, HOME)).join(slots, "train_id", "left_semi")
         totals = (F.sum(name).alias(name) for name in ("report_count", "late_count"))
-        merged = merge_spans(slots.unionByName(within_reach), "train_id", silence, *totals)
-        sessions.replace(version, within_reach, merged)
+        merged = merge_spans(slots.unionByName(stored), "train_id", silence, *totals, F.min(HOME).alias(HOME))
+        sessions.replace(version, stored, merged)
 
-    return StreamJob([merge_batches(movements, folder, summarize, merge)], sessions.read)
+    reports = timed_reports(movements, "variation_status")
+    writer = merge_by_home(reports, folder, "train_id", "actual_timestamp", summarize, merge)
+    return StreamJob([writer], lambda: sessions.read().drop(HOME))
 
 
-def activity_slots(movements: DataFrame, length: timedelta, *measures: Column) -> DataFrame:
-    """One span per train and slot of time, from its first report there to its last."""
+def timed_reports(movements: DataFrame, *fields: str) -> DataFrame:
+    """The train, the time and these fields of the reports that have the first two."""
+    known = ("train_id", "actual_timestamp")
+    return movements.where(is_known(*known)).select(*known, *fields)
+
+
+def activity_slots(reports: DataFrame, length: timedelta, *measures: Column) -> DataFrame:
+    """One span per train and slot of time, from its first timed report there to its last."""
     seen = F.col("actual_timestamp")
     return (
-        movements.where(is_known("train_id", "actual_timestamp"))
-        .groupBy("train_id", slot_start(seen, length).alias("slot"))
+        reports.groupBy("train_id", slot_start(seen, length).alias("slot"))
         .agg(F.min(seen).alias("started_at"), F.max(seen).alias("ended_at"), *measures)
         .drop("slot")
     )

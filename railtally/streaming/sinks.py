@@ -6,15 +6,22 @@ the version that it writes, so a batch that is run again after a crash counts on
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from railtally.schemas import INSTANT, schema_of
+from railtally.scratch import Scratch
 from railtally.sources.files import parquet_sink, read_parquet_sink, read_sealed, write_sealed
 from railtally.sources.keyed_table import REMOVED, KeyedTable
 from railtally.streaming.job import StreamJob
 
+# An instant that never changes for an id, and so can date the id's stored rows.
+HOME = "home_at"
+
 
 def append_rows(rows: DataFrame, folder: str, *partition_by: str) -> StreamJob:
     """Append a stream's rows to a Parquet table."""
@@ -34,11 +41,23 @@ def append_updates(aggregate: DataFrame, folder: str) -> StreamJob:
     return StreamJob([writer], lambda: read_sealed(spark, f"{folder}/table/batch-*", aggregate.schema))
 
 
-def upsert_rows(aggregate: DataFrame, folder: str, *key: str) -> StreamJob:
-    """Keep a table equal to a streaming aggregate, writing the rows that each batch changes."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.drop(REMOVED).schema, key)
+def aggregate_with_home(rows: DataFrame, key: Sequence[str], time: str, *measures: Column) -> DataFrame:
+    """A streaming aggregate with `HOME`: a key's earliest `time` in the first batch that has the key."""
+    home = F.min(F.struct("batch_time", time))[time].alias(HOME)
+    return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(*measures, home)
+
+
+def table_by_home(spark: SparkSession, folder: str, schema: StructType, *key: str) -> KeyedTable:
+    """A table of the given columns and `HOME`, which dates them."""
+    return KeyedTable(spark, folder, StructType([*schema, *schema_of(**{HOME: INSTANT})]), key, HOME)
+
+
+def upsert_rows(aggregate: DataFrame, folder: str, *key: str, dated_by: str = HOME) -> StreamJob:
+    """Keep a table equal to a streaming aggregate, writing the dates in which a batch changes rows."""
+    schema = aggregate.drop(REMOVED).schema
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", schema, key, dated_by)
     writer = _updates(aggregate, folder).foreachBatch(lambda rows, version: table.commit(version, rows))
-    return StreamJob([writer], table.read)
+    return StreamJob([writer], lambda: table.read().drop(HOME))
 
 
 def merge_batches(
@@ -54,13 +73,36 @@ def merge_batches(
     """
 
     def write(batch: DataFrame, version: int) -> None:
-        summary = summarize(batch).persist()
-        try:
-            merge(summary, version)
-        finally:
-            summary.unpersist()
+        with Scratch() as scratch:
+            merge(scratch.table(summarize(batch)), version)
+
+    return _updates(rows, folder).foreachBatch(write)
+
+
+def merge_by_home(
+    rows: DataFrame,
+    folder: str,
+    key: str,
+    time: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame, int], None],
+) -> DataStreamWriter:
+    """Like `merge_batches`, with the `HOME` of its `key` added to each row of the summary.
+
+    A row can affect stored rows of its key that are any time away. Spark's state store remembers
+    each key's home, so `merge` knows which dates to read without searching the whole history.
+    """
+    homes = aggregate_with_home(rows, [key], time).select(F.struct(key, HOME).alias("home"))
 
-    return rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
+    def write(batch: DataFrame, version: int) -> None:
+        with Scratch() as scratch:
+            both = scratch.table(batch)
+            summary = summarize(both.where(F.col("home").isNull()).drop("home")).hint("rebalance")
+            found = both.select("home").dropna()
+            housed = summary.join(found, F.col(key).eqNullSafe(F.col("home")[key]))
+            merge(scratch.table(housed.select(*summary.columns, f"home.{HOME}")), version)
+
+    return _updates(rows.unionByName(homes, allowMissingColumns=True), folder).foreachBatch(write)
 
 
 def _updates(aggregate: DataFrame, folder: str) -> DataStreamWriter:

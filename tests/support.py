@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -69,6 +70,19 @@ def land_file(lake: Lake, hour: str, *lines: dict, suffix: str = ".json") -> Non
     (folder / f"batch-0-{uuid4().hex}{suffix}").write_text(text, encoding="utf-8")
 
 
+@contextmanager
+def spoil_date(root: Path, date: str) -> Iterator[None]:
+    """Make one date of the keyed tables under `root` unreadable for a while; it must not be rewritten."""
+    files = {file: file.read_bytes() for file in root.rglob(f"date={date}/*.parquet")}
+    assert files
+    for file in files:
+        file.write_bytes(b"corrupted on purpose")
+    yield
+    assert set(root.rglob(f"date={date}/*.parquet")) == set(files)
+    for file, contents in files.items():
+        file.write_bytes(contents)
+
+
 def table_rows(data_dir: str, table: str, *columns: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet"), columns=list(columns) or None).to_pylist()
 

@@ -8,6 +8,8 @@ import pytest
 
 from railtally import schemas
 from railtally.cli import COMMANDS, LIVE_TABLES, main
+from railtally.plans.reporting.queries import adhoc_sql
+from railtally.reporting.models import MODELS
 from tests.support import add_file, arrow_table, at, bag, land_file
 
 HOUR = ("--date", "2025-07-01", "--hour", "7")
@@ -83,6 +85,21 @@ def test_every_live_table_can_be_started(lake, run, frames, tmp_path):
     assert {folder.name for folder in (tmp_path / "live").iterdir()} == {*LIVE_TABLES, "feed", "movements"}
 
 
+def test_a_query_for_another_day_or_dataset_leaves_the_published_views_alone(spark, run, hostile):
+    def definitions() -> list:
+        return [spark.sql(f"SHOW CREATE TABLE {model.view}").first() for model in MODELS]
+
+    assert run("build-models") == 0
+    published = definitions()
+
+    assert run("sql", "WITH one AS (SELECT * FROM Reporting.`fct_movements`) FROM one", "--today", "2020-01-01") == 0
+    assert run("sql", "SELECT * FROM staging.stg_movements") == 0
+    named = adhoc_sql(spark, hostile, "SELECT DISTINCT 'staging.stg_movements' FROM staging.stg_movements;")
+
+    assert bag(named) == {("staging.stg_movements",): 1}
+    assert definitions() == published
+
+
 def test_problems_show_in_the_exit_status(lake, run):
     land_file(lake, "07", {"actual_timestamp": "2025-07-01 09:00:00"})
     assert run("refresh", *HOUR) == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -14,19 +15,16 @@ from railtally.jobs import compaction
 from railtally.jobs.companies import load_companies
 from railtally.jobs.daily_summary import DailySummary
 from railtally.jobs.events import EventTable, rebuild_events
+from railtally.jobs.refresh import refresh_stale_hours
 from railtally.plans.warehouse import queries
 from railtally.sources.dataset import Dataset
-from railtally.sources.hours import Hour
-from tests.support import at, bag, frame, land_file, movements, records
+from railtally.sources.hours import Hour, hour_folders
+from railtally.sources.raw_zone import read_ndjson
+from tests.support import at, bag, frame, land_file, movements, records, spoil_date
 
 LINE = ("dt", "hour", "line_text")
 
 
-@pytest.fixture
-def compacted(lake):
-    return compaction.CompactedZone(lake)
-
-
 def event(train: str | None, clock: str, **fields) -> dict:
     planned = {"loc_stanox": "1", "event_type": "ARRIVAL", "planned_timestamp": at("08:00")}
     return {"train_id": train, "actual_timestamp": at(clock), **planned, **fields}
@@ -44,41 +42,59 @@ def test_compaction_report_matches_a_recount(spark, data_dir):
     assert bag(queries.compact_raw_zone(spark, data_dir)) == expected
 
 
-def test_copies_of_one_line_are_spread_over_files_of_the_wanted_size(lake, compacted):
+def test_copies_of_one_line_are_spread_over_files_of_the_wanted_size(lake):
     land_file(lake, "07", *[{"train_id": "A" * 84}] * 1_000)
+    landed = bag(lake.raw.lines(), *LINE)
 
-    [report] = records(compacted.compact(lake.raw.lines(), file_bytes=10_000))
+    [report] = records(compaction.compact_hours(lake, lake.raw.lines(), file_bytes=10_000))
 
     assert 5 <= report["files_after"] <= 10
-    assert bag(compacted.lines(), *LINE) == bag(lake.raw.lines(), *LINE)
+    assert bag(lake.raw.lines(), *LINE) == landed
 
 
-def test_later_files_are_read_beside_a_compacted_hour_until_it_is_redone(lake, compacted):
+def test_later_files_are_read_beside_a_compacted_hour_until_it_is_redone(lake, tmp_path):
     for hour in ("07", "07", "08", "08"):
         land_file(lake, hour, {"train_id": "A"})
-    compacted.compact(lake.raw.lines())
+    for file in tmp_path.glob("raw/*/*/*.json"):
+        os.utime(file, (0, file.stat().st_mtime - 60))
+    compaction.compact_hours(lake, lake.raw.lines())
     land_file(lake, "07", {"train_id": "late"})
     land_file(lake, "09", {"train_id": "new"})
+    landed = bag(read_ndjson(lake.spark, hour_folders(lake.spark, lake.raw.root)), *LINE)
+
+    assert len(lake.raw.lines().inputFiles()) == 4 + len(list(tmp_path.glob("compacted/*/sources/*.parquet")))
+    assert bag(lake.raw.lines(), *LINE) == landed
+
+    compaction.compact_hours(lake, lake.raw.lines([Hour("2025-07-01", "07")]))
+
+    assert len(lake.raw.lines().inputFiles()) == 3
+    assert bag(lake.raw.lines(), *LINE) == landed
+
 
-    assert len(compacted.lines().inputFiles()) == 4
-    assert bag(compacted.lines(), *LINE) == bag(lake.raw.lines(), *LINE)
+def test_a_refresh_reads_the_compacted_hour_and_a_latecomer_with_an_old_time(lake, tmp_path):
+    land_file(lake, "07", {"train_id": "A"})
+    compaction.compact_hours(lake, lake.raw.lines())
+    [small] = tmp_path.glob("raw/*/*/*.json")
+    small.write_text('{"train_id": "read from the small file"}')
+    land_file(lake, "07", {"train_id": "late"})
+    [late] = set(tmp_path.glob("raw/*/*/*.json")) - {small}
+    os.utime(late, (0, 10**9))
 
-    compacted.compact(lake.raw.lines([Hour("2025-07-01", "07")]))
+    refresh_stale_hours(lake)
 
-    assert len(compacted.lines().inputFiles()) == 3
-    assert bag(compacted.lines(), *LINE) == bag(lake.raw.lines(), *LINE)
+    assert bag(lake.movements.read(), "train_id") == {("A",): 1, ("late",): 1}
 
 
-def test_a_compaction_that_loses_lines_is_never_put_to_use(lake, compacted, monkeypatch):
+def test_a_compaction_that_loses_lines_is_never_put_to_use(lake, monkeypatch):
     write_lines = compaction.write_lines
     monkeypatch.setattr(compaction, "write_lines", lambda lines, *rest: write_lines(lines.limit(1), *rest))
     land_file(lake, "07", {"train_id": "A"}, {"train_id": "B"})
 
     with pytest.raises(compaction.CompactionError):
-        compacted.compact(lake.raw.lines())
+        compaction.compact_hours(lake, lake.raw.lines())
 
-    assert compacted.lines().inputFiles() == lake.raw.lines().inputFiles()
-    assert compacted.lines().count() == 2
+    assert not any("compacted-" in file for file in lake.raw.lines().inputFiles())
+    assert lake.raw.lines().count() == 2
 
 
 def test_the_whole_best_row_is_kept_and_the_rest_is_accounted_for(spark, lake):
@@ -94,17 +110,29 @@ def test_the_whole_best_row_is_kept_and_the_rest_is_accounted_for(spark, lake):
 
 def test_merging_the_same_reports_again_changes_nothing(spark, lake):
     table = EventTable(lake)
-    table.merge(movements(spark, [event("A", "08:05"), event("B", "08:05")]))
+    table.merge(movements(spark, [event("A", "08:05"), event("B", "08:05")]), "first")
     incoming = [event("A", "08:01", correction_ind="true"), event("B", "08:01"), event("C", "08:00")]
 
     for _ in range(2):
-        table.merge(movements(spark, [*incoming, event(None, "08:00")]))
+        table.merge(movements(spark, [*incoming, event(None, "08:00"), event(None, "08:00")]), "second")
         assert sorted(bag(table.read(), "train_id", "actual_timestamp", "merge_action").elements()) == [
             ("A", at("08:01"), "updated"),
             ("B", at("08:05"), "unchanged"),
             ("C", at("08:00"), "inserted"),
         ]
-        assert table.unidentified().count() == 1
+        assert table.unidentified().count() == 2
+
+
+def test_a_merge_reads_and_rewrites_only_the_dates_of_its_reports(spark, lake, tmp_path):
+    def events_on(*days: str):
+        return movements(spark, [event("A", "08:05", planned_timestamp=at(f"2025-{day}")) for day in days])
+
+    table = EventTable(lake)
+    table.merge(events_on("03-30 07:00", "05-15 07:00", "07-01 07:00"), "first")
+    with spoil_date(tmp_path, "2025-05-15"):
+        table.merge(events_on("03-30 08:00", "07-01 08:00"), "second")
+
+    assert table.read().count() == 5
 
 
 def test_the_summary_rewrites_only_dates_with_a_replaced_hour(spark, lake, tmp_path):

@@ -9,7 +9,7 @@ from threading import Lock
 import pytest
 
 from railtally.plans.catalog import all_queries, equivalent_sql
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, bag, physical_plan
 
 QUERIES = all_queries()
 CASES = [
@@ -23,7 +23,7 @@ CASES = [
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # These queries replace the same views, so they take turns.
-TURNS = dict.fromkeys(("build_reporting_models", "adhoc_sql"), Lock())
+TURNS = dict.fromkeys(("build_reporting_models", "model_catalog"), Lock())
 
 
 def check(spark, name: str, data_dir: str) -> None:
@@ -32,6 +32,8 @@ def check(spark, name: str, data_dir: str) -> None:
 
     if sql := equivalent_sql(QUERIES[name]):
         assert_matches_sql(result, sql, data_dir)
+    elif name == "model_catalog":
+        assert bag(result, "null_count") == {(0,): 29}
     else:
         assert result.isEmpty()
     plan = physical_plan(result)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,11 +12,12 @@ from railtally import schemas
 from railtally.jobs import refresh
 from railtally.jobs.backfill import backfill
 from railtally.jobs.feed_to_table import carry_feed_to_table
+from railtally.sources import raw_zone
 from railtally.sources.catalog_table import CatalogTable
 from railtally.sources.hours import Hour
 from railtally.sources.lake import Lake
 from railtally.sources.topics import FolderTopic
-from tests.support import add_file, arrow_table, at, bag, land_file
+from tests.support import add_file, arrow_table, at, bag, frame, land_file
 
 SEVEN, EIGHT, NINE = (Hour.parse("2025-07-01", hour) for hour in (7, 8, 9))
 
@@ -102,10 +104,47 @@ def test_backfill_moves_misfiled_records_and_can_be_repeated(lake):
     land_file(lake, "08", record("B", "08:10"))
 
     for _ in range(2):
-        backfill(lake.raw.lines(), lake.movements)
+        backfill(lake)
         assert stored(lake) == [("07", "untimed"), ("08", "B"), ("08", "misfiled")]
 
 
+def test_a_moved_record_stays_in_its_hour_exactly_once(lake):
+    land_file(lake, "07", record("A", "07:10"), record("misfiled", "08:00"))
+    land_file(lake, "08", record("B", "08:10"))
+    expected = [("07", "A"), ("08", "B"), ("08", "misfiled")]
+    assert stored(lake) == []
+
+    backfill(lake)
+    assert stored(lake) == expected
+    assert outcomes(refresh.refresh_stale_hours(lake)) == []
+    assert stored(lake) == expected
+
+    land_file(lake, "07", record("late", "07:20"))
+    land_file(lake, "08", record("late", "08:20"))
+    assert outcomes(refresh.refresh_stale_hours(lake)) == [("07", "loaded", 2), ("08", "loaded", 3)]
+    assert stored(lake) == sorted([*expected, ("07", "late"), ("08", "late")])
+
+
+def test_catching_up_looks_only_into_the_hours_that_a_landing_has_noted(spark, lake, tmp_path, monkeypatch):
+    def land(batch: str, *hours: Hour) -> int:
+        lines = frame(spark, [("{}", *hour) for hour in hours * 50], "line_text string, dt string, hour string")
+        files = lake.raw.append(lines.repartition(8), batch)
+        # As on an object store, folders tell nothing.
+        for folder in tmp_path.glob("raw/dt=*/hour=*"):
+            os.utime(folder, (0, 0))
+        return files
+
+    assert land("first", SEVEN, EIGHT) == 2
+    refresh.refresh_stale_hours(lake)
+    land("second", EIGHT)
+    listed, read_ndjson = [], raw_zone.read_ndjson
+    monkeypatch.setattr(raw_zone, "read_ndjson", lambda s, paths: listed.extend(paths) or read_ndjson(s, paths))
+    monkeypatch.delattr(raw_zone.RawZone, "files")
+
+    assert outcomes(refresh.refresh_stale_hours(lake)) == [("08", "loaded", 100)]
+    assert list(map(Hour.of_folder, listed)) == [EIGHT]
+
+
 def test_the_whole_chain_takes_only_what_is_new(spark, lake, tmp_path):
     def deliver(train: str, clock: str) -> None:
         body = {"train_id": train, "actual_timestamp": int(at(clock).timestamp()) * 1000}

@@ -16,6 +16,7 @@ from tests.hostile import CSV_LINES
 from tests.support import at, bag, frame
 
 PAIR = schemas.text_schema(["k", "v"])
+DATED_PAIR = schemas.schema_of(k=schemas.TEXT, v=schemas.TEXT, day=schemas.INSTANT)
 LINES = "line_text string, dt string, hour string"
 
 
@@ -37,25 +38,33 @@ def test_a_company_file_reads_like_its_lines(spark, tmp_path):
     assert {("07", 'Alpha, "North"'), ("08", " alpha "), ("23", None), ("99", None)} <= set(from_file)
 
 
-def test_a_keyed_table_follows_a_dict_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ("k",), snapshot_every=3)
+def dated(pairs):
+    """Each key on one of three days, and the null key on none."""
+    return pairs.withColumn("day", F.timestamp_seconds(F.ascii("k") % 3 * 86_400))
+
+
+@pytest.fixture
+def table(spark, tmp_path) -> KeyedTable:
+    return KeyedTable(spark, str(tmp_path), DATED_PAIR, ("k",), "day")
+
+
+def test_a_keyed_table_follows_a_dict(spark, table):
     chance, states = random.Random(6), [{}]
     assert table.read().isEmpty()
 
     for version in range(8):
         changes = [(k, str(version), chance.random() < 0.3) for k in chance.sample([*"abcde", None], 3)]
-        table.commit(version, frame(spark, changes, f"k string, v string, {REMOVED} boolean"))
+        table.commit(version, dated(frame(spark, changes, f"k string, v string, {REMOVED} boolean")))
         merged = states[-1] | {k: None if removed else v for k, v, removed in changes}
         states.append({k: v for k, v in merged.items() if v})
-        assert bag(table.read()) == dict.fromkeys(states[-1].items(), 1)
+        assert bag(table.read(), "k", "v") == dict.fromkeys(states[-1].items(), 1)
 
-    assert bag(table.read(4)) == dict.fromkeys(states[5].items(), 1)
+    assert bag(table.read(4), "k", "v") == dict.fromkeys(states[5].items(), 1)
 
 
-def test_a_keyed_table_writes_only_differences_and_hides_failed_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ("k",))
-    table.commit(0, frame(spark, [("same", None), ("changed", "1"), (None, "dropped")], PAIR))
-    new = frame(spark, [("same", None), ("changed", "2"), ("added", "3")], PAIR)
+def test_a_keyed_table_writes_only_dates_that_differ_and_hides_failed_writes(spark, table, tmp_path):
+    table.commit(0, dated(frame(spark, [("same", None), ("changed", "1"), (None, "dropped")], PAIR)))
+    new = dated(frame(spark, [("same", None), ("changed", "2"), ("new", "3")], PAIR))
     failing = table.read(0).withColumn("v", F.raise_error("made-up failure").cast("string"))
 
     with pytest.raises(Exception, match="made-up failure"):
@@ -64,15 +73,26 @@ def test_a_keyed_table_writes_only_differences_and_hides_failed_writes(spark, tm
 
     table.replace(1, table.read(0), new)
     assert bag(table.read()) == bag(new)
-    written = map(str, tmp_path.glob("*/version-*1/*/*.parquet"))
-    assert set(bag(spark.read.parquet(*written), "k")) == {("changed",), ("added",), (None,)}
+    assert bag(table.read(dates={"1970-01-02"}), "k") == {("same",): 1}
+    written = map(str, tmp_path.glob("*/version-*1/*/*/*.parquet"))
+    assert set(bag(spark.read.parquet(*written), "k")) == {("changed",), ("new",)}
 
 
-def test_a_keyed_table_refuses_to_skip_a_version(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ("k",))
-    table.commit(1, frame(spark, [("a", "1")], PAIR))
+def test_a_keyed_table_refuses_to_skip_a_version(spark, table):
     with pytest.raises(FileNotFoundError):
-        table.read()
+        table.commit(1, dated(frame(spark, [("a", "1")], PAIR)))
+
+
+def test_replacing_a_partition_changes_no_setting_and_no_other_partition(spark, lake):
+    lake.companies.read()
+    spark.sql(f"CREATE TABLE {lake.database}.older (k string, v string) USING parquet PARTITIONED BY (v)")
+
+    for name in ("older", "newer"):
+        pairs = lake.table(name, PAIR, "v")
+        pairs.replace(frame(spark, [("a", "1"), ("b", "2")], PAIR))
+        pairs.replace(frame(spark, [("c", "2")], PAIR))
+        assert bag(pairs.read()) == {("a", "1"): 1, ("c", "2"): 1}
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
 
 
 def test_an_append_that_stops_among_its_renames_is_finished_not_repeated(spark, lake, monkeypatch):
@@ -106,8 +126,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert storage.qualify(spark, file).startswith(root)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_tables_are_freed_when_superseded_and_when_the_job_ends(spark):
+    with scratch.Scratch() as tables:
+        [first] = tables.table(spark.range(1, numPartitions=1)).inputFiles()
+        [second] = tables.supersede(spark.range(1, numPartitions=1)).inputFiles()
+        assert (storage.is_file(spark, first), storage.is_file(spark, second)) == (False, True)
+    assert not storage.is_file(spark, second)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
@@ -120,6 +149,7 @@ def test_a_kafka_address_carries_the_flush_policy(spark):
         "subscribe": "movements",
         "startingOffsets": "earliest",
         "minOffsetsPerTrigger": "500",
+        "maxOffsetsPerTrigger": str(1_000_000 * spark.sparkContext.defaultParallelism),
         "maxTriggerDelay": "30s",
     }
     assert topics.open_topic(spark, "hdfs://namenode/topic").poll_seconds == 60
@@ -128,11 +158,12 @@ def test_a_kafka_address_carries_the_flush_policy(spark):
 def test_kafka_records_take_the_shapes_of_the_folder_topics(spark):
     kafka = frame(
         spark,
-        [(None, b"[]", 2, 40, at("08:00"))],
+        [(None, b"[]", partition, 40, at("08:00")) for partition in (0, 2)],
         "key binary, value binary, partition int, offset long, timestamp timestamp",
     )
     messages, frames = topics.messages_from_kafka(kafka), topics.frames_from_kafka(kafka)
 
-    assert messages.schema.toNullable() == schemas.MESSAGE
+    assert messages.drop("topic_partition").schema.toNullable() == schemas.MESSAGE
     assert frames.schema.toNullable() == schemas.FRAME
-    assert bag(frames) == {(40, "2:40", at("08:00"), "[]"): 1}
+    assert bag(messages, "topic_partition", "message_offset") == {(0, 40): 1, (2, 40): 1}
+    assert bag(frames) == {(40, "0:40", at("08:00"), "[]"): 1, (2 * 2**48 + 40, "2:40", at("08:00"), "[]"): 1}

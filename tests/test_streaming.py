@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
+from itertools import accumulate
 from pathlib import Path
 from threading import Event
 
@@ -14,7 +16,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from railtally import schemas
+from railtally.operators.flushes import number_flushes
 from railtally.plans.catalog import all_queries, equivalent_sql
+from railtally.scratch import Scratch
 from railtally.sources.dataset import TABLES, Dataset
 from railtally.sources.files import stream_parquet
 from railtally.sources.topics import FlushPolicy, FolderTopic
@@ -24,7 +28,7 @@ from railtally.streaming.overdue import overdue_alerts
 from railtally.streaming.running_times import running_times
 from railtally.streaming.sessions import train_sessions
 from railtally.streaming.sinks import append_rows
-from tests.support import add_file, arrow_table, assert_matches_sql, at, bag, land_file, payload
+from tests.support import add_file, arrow_table, assert_matches_sql, at, bag, frame, land_file, payload, spoil_date
 
 # The job behind each query, the table that it streams, and whether it takes the companies too.
 JOBS = {
@@ -102,6 +106,31 @@ def test_batches_out_of_order_and_a_crash_change_nothing(spark, hostile, tmp_pat
     assert_matches_sql(job.read(), equivalent_sql(all_queries()[name]), hostile)
 
 
+@pytest.mark.parametrize(
+    "start_job", [train_sessions, overdue_alerts, running_times, feed_health, dashboards.train_positions]
+)
+def test_a_batch_with_a_current_and_a_march_row_touches_no_date_between(spark, tmp_path, start_job):
+    source = Feeder(spark, tmp_path / "source", schemas.FRAME if start_job is feed_health else schemas.MOVEMENT)
+    job = start_job(source.stream, str(tmp_path / "job"))
+    departs = {"event_type": "DEPARTURE", "loc_stanox": "1", "next_report_stanox": "2", "next_report_run_time": "5"}
+
+    def rows_after(clock: str, *days: str):
+        times = {day: at(f"2025-{day} {clock}") for day in days}
+        source.add(
+            *(
+                {"train_id": day, "message_id": day, "actual_timestamp": time, "received_at": time, **departs}
+                for day, time in times.items()
+            )
+        )
+        return job.drain().read()
+
+    before = rows_after("08:00", "03-30", "05-15", "07-01").count()
+    with spoil_date(tmp_path / "job", "2025-05-15"):
+        rows_after("10:00", "03-30", "07-01")
+
+    assert job.read().count() == (before if start_job is dashboards.train_positions else before + 2)
+
+
 def test_a_late_report_joins_two_sessions(reports, tmp_path):
     job = train_sessions(reports.stream, str(tmp_path))
 
@@ -186,27 +215,43 @@ def test_landing_adds_files_to_old_hours_and_repeats_none_after_a_crash(lake, to
     assert first.items() <= later.items()
 
 
-def test_a_file_is_closed_by_size_or_by_time_whichever_comes_first(lake, topic):
-    sent = payload(actual_timestamp="2025-07-01 07:10:00")
-    arrivals = ["07:11:00"] * 24 + ["07:11:59.999", "07:12:00"]
-    topic.add(*((offset, at(clock), sent) for offset, clock in enumerate(arrivals)))
-    flush = FlushPolicy(records=10, seconds=60)
+def test_a_flush_is_closed_by_size_or_by_time_whatever_the_hours_of_its_records(lake, topic):
+    sent = [payload(actual_timestamp=f"2025-07-01 {hour}:10:00") for hour in ("06", "07")]
+    burst = [at("07:59:52") + timedelta(milliseconds=10 * n) for n in range(1500)]
+    quiet = [at("08:30:30"), at("08:31:29.999"), at("08:31:30")]
+    topic.add(*((n, arrival, sent[n % 2]) for n, arrival in enumerate(burst + quiet)), (0, burst[0], b"broken"))
 
-    job = landing.land_in_strict_flushes(topic.stream, lake.raw, lake.checkpoint("land"), flush)
+    job = landing.land_in_strict_flushes(topic.stream, lake.raw, lake.checkpoint("land"))
 
-    assert sorted(bag(landing.flush_report(job.drain().read(), flush).drop("dt"))) == [
-        (at("07:11"), "07", 1, 10, "size"),
-        (at("07:11"), "07", 2, 10, "size"),
-        (at("07:11"), "07", 3, 5, "time"),
-        (at("07:12"), "07", 1, 1, "time"),
+    assert sorted(bag(landing.flush_report(job.drain().read()))) == [
+        (0, 1, at("07:59:52"), 1000, 2, "size"),
+        (0, 2, at("08:00:02"), 500, 2, "time"),
+        (0, 3, at("08:30:30"), 2, 2, "time"),
+        (0, 4, at("08:31:30"), 1, 1, "time"),
     ]
 
 
+@pytest.mark.parametrize(("records", "wait"), [(7, timedelta(minutes=20)), (90, timedelta(hours=2))])
+def test_flushes_are_those_of_a_buffer_that_takes_one_message_at_a_time(spark, records, wait):
+    gaps = random.Random(3).choices([0, 1, 5, 20, 200], [40, 30, 20, 3, 1], k=600)
+    arrivals = list(accumulate((timedelta(minutes=gap) for gap in gaps), initial=at("00:00")))
+    expected, pending, flush_no = {(-1, 0): 1}, [], 0
+    for offset, arrival in enumerate(arrivals):
+        if len(pending) in (0, records) or arrival >= pending[0] + wait:
+            pending, flush_no = [], flush_no + 1
+        pending.append(arrival)
+        expected[offset, flush_no] = 1
+    rows = frame(spark, [*enumerate(arrivals), (-1, None)], "offset long, arrival timestamp").repartition(3)
+
+    with Scratch() as scratch:
+        numbered = number_flushes(rows, "arrival", "offset", records, wait, scratch)
+        assert bag(numbered, "offset", "flush_no") == expected
+
+
 def test_flushes_hold_every_readable_message(spark, hostile):
     queries = all_queries()
-    flushed = queries["micro_batch_flush"](spark, hostile).groupBy("dt", "hour").sum("record_count")
-    bound_for = queries["event_hour_partitions"](spark, hostile).groupBy("dt", "hour").count()
-    assert bag(flushed) == bag(bound_for)
+    flushed = queries["micro_batch_flush"](spark, hostile).agg(F.sum("record_count"))
+    assert bag(flushed) == {(queries["event_hour_partitions"](spark, hostile).count(),): 1}
 
 
 def test_a_clean_stop_writes_what_is_pending(lake, topic, tmp_path):
