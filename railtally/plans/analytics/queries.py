@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railtally.analytics import journeys, locations, network, train_groups
+from railtally.analytics import connections, journeys, locations, network, train_groups
 from railtally.sources.dataset import Dataset
 
 
@@ -66,3 +66,8 @@ def train_identity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def knock_on_delay_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of badly delayed trains that met at the same place and time."""
     return train_groups.knock_on_groups(Dataset(spark, data_dir).read("movements"))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's timetabled connections at each location were missed."""
+    return connections.missed_connections(Dataset(spark, data_dir).read("movements"))
