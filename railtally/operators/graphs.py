@@ -8,6 +8,9 @@ steps in a pass, which share one exchange of the edges.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from railtally.scratch import Scratch, materialize
 
 STEPS_PER_PASS = 8
 
+# The walkers at a node when a pass begins, and after each of its steps.
+_WALKERS = [f"walkers_{step}" for step in range(STEPS_PER_PASS + 1)]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the lowest node it is joined to, for nodes linked to another.
@@ -60,21 +66,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    arriving = F.sum(F.col("walkers") * F.col("chance")).alias("walkers")
-    counted = F.sum(F.when(F.col("is_tally"), F.col("visits") + F.col("walkers"))).alias("visits")
     with Scratch() as fixed, Scratch() as state:
         moves = fixed.table(_moves(fixed.table(edges), damping, fixed))
-        nodes = moves.where("is_tally").select("src", F.lit(1.0).alias("walkers"), F.lit(0.0).alias("visits"))
+        nodes = moves.where("is_tally").select("src", F.lit(0.0).alias("visits"), F.lit(1.0).alias(_WALKERS[0]))
         while True:
-            for _ in range(STEPS_PER_PASS):
-                nodes = nodes.join(moves, "src").groupBy(F.col("dst").alias("src")).agg(arriving, counted)
-            nodes = state.supersede(nodes)
-            walkers, visits = nodes.agg(F.sum("walkers"), F.sum("visits")).first()
-            if not walkers or walkers <= tolerance * visits:
-                score = F.col("visits") / F.lit(visits)
+            for step in pairwise(_WALKERS):
+                nodes = _walk(nodes, moves, *step)
+            nodes, walkers, visits = _settle(state.supersede(nodes))
+            if walkers <= tolerance * visits:
+                score = F.try_divide("visits", F.lit(visits))
                 return materialize(nodes.select(F.col("src").alias("node"), score.alias("score")))
 
 
+def _walk(nodes: DataFrame, moves: DataFrame, before: str, after: str) -> DataFrame:
+    """Add the column `after`: where one step takes the walkers of the column `before`."""
+    carried = (F.sum(F.when(F.col("is_tally"), F.col(name))).alias(name) for name in nodes.columns[1:])
+    arriving = F.sum(F.col(before) * F.col("chance")).alias(after)
+    return nodes.join(moves, "src").groupBy(F.col("dst").alias("src")).agg(*carried, arriving)
+
+
+def _settle(nodes: DataFrame) -> tuple[DataFrame, float, float]:
+    """Count a pass's steps as visits. Return the nodes, the walkers that are left, and all visits.
+
+    A step may be counted any number of times, if the walkers that are left change to match. Counting
+    each once always leaves fewer. The least-squares multiples, as in GMRES, mostly leave far fewer.
+    """
+    changes = [f"({before} - {after})" for before, after in pairwise(_WALKERS)]
+
+    def totals(terms: list[str]) -> np.ndarray:
+        return np.array(nodes.selectExpr(*(f"coalesce(sum({term}), 0D)" for term in terms)).first())
+
+    def counting(multiples: np.ndarray) -> tuple[str, str]:
+        gained, gone = (" + ".join(map("{:.17e} * {}".format, multiples, terms)) for terms in (_WALKERS, changes))
+        return f"visits + {gained}", f"{_WALKERS[0]} - ({gone})"
+
+    products = totals([f"{one} * {other}" for one in changes for other in (*changes, _WALKERS[0])])
+    products = products.reshape(len(changes), -1)
+    options = [counting(np.ones(len(changes))), counting(np.linalg.lstsq(products[:, :-1], products[:, -1], 1e-12)[0])]
+    outcomes = totals([term for visits, left in options for term in (f"abs({left})", visits)]).reshape(-1, 2)
+    visits, left = options[best := outcomes[:, 0].argmin()]
+    return nodes.selectExpr("src", f"{visits} AS visits", f"{left} AS {_WALKERS[0]}"), *outcomes[best].tolist()
+
+
 def _moves(edges: DataFrame, damping: float, scratch: Scratch) -> DataFrame:
     """Each edge with the `chance` to take it, and a loop at each node that carries its tally on.
 
