@@ -19,7 +19,7 @@ from railtally.llm.tokenizing import Encoder, token_pieces
 from tests.llm.corpus import documents, sentence, with_junk
 from tests.support import bag, frame, records
 
-FRAGMENTS = ["The", "'s", "ÉTÉ", "e\u0301", "J\u030c", "ΟΔΟΣ", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", "🚂", "\u2003"]
+FRAGMENTS = ["The", "'s", "ÉTÉ", "e\u0301", "J\u030c", "ΟΔΟΣ", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", *"🚂\u2003"]
 
 
 def tokenizer_path(name: str = "word_bpe_49k.json") -> str:

@@ -56,7 +56,8 @@ def test_addresses_of_one_resource_become_equal(spark):
 
 def test_files_are_read_whole_plain_compressed_or_damaged(spark, tmp_path):
     body = b"\xff\x00\r\n\r\nWARC/1.1\r\n" * 300_000
-    members = [response("big", "a", 0, "X-Folded: one", "\ttwo", body=body), record("warcinfo", "info", None, None, b"x")]
+    info = record("warcinfo", "info", None, None, b"x")
+    members = [response("big", "a", 0, "X-Folded: one", "\ttwo", body=body), info]
     (tmp_path / "whole.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     # These two are corrupted on purpose.
     (tmp_path / "cut.warc").write_bytes(b"noise\n" + response("cut", "b", 1, body=b"0123456789")[:-9])
