@@ -195,7 +195,9 @@ def test_movement_column_profile(answer):
     found = answer("movement_column_profile", columns, movements)
 
     assert found.total() == 29
-    assert found >= rows(("train_id", 5, 1, 4, 1, 2), ("actual_timestamp", 5, 3, 1, 0, None), ("route", 5, 5, 0, 0, None))
+    assert found >= rows(
+        ("train_id", 5, 1, 4, 1, 2), ("actual_timestamp", 5, 3, 1, 0, None), ("route", 5, 5, 0, 0, None)
+    )
 
 
 TIMED_STATUSES = [
