@@ -7,10 +7,14 @@
    weighted list, so a long pair of near copies has few lists.
 4. Two linked documents have one of their rarest lists in common. They meet in the *cell* of that
    list's lowest document, which a group of near copies has few of. A crowded cell is cut into
-   blocks, and each pair of blocks is a task of its own.
+   blocks, and two blocks meet in a task of their own.
 5. In each of these tiles, DivideSkip finds the documents that reach the required overlap.
 
-Shingles are compared by 64-bit hashes. No step drops a link.
+Classes do not need every link. For them a block first meets only its neighbours, which is enough
+to join up a large group of near copies. Then only what is left outside the cell's largest class
+meets all blocks. So the work follows the size of such a group, and not its square.
+
+Shingles are compared by 64-bit hashes. No step loses a link that could change the result.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from railtally.llm.divide_skip import InvertedLists
@@ -33,6 +37,9 @@ from railtally.scratch import Scratch, materialize
 DOCUMENTS_PER_BLOCK = 256
 POSTINGS_PER_BLOCK = 500_000
 
+# The blocks on either side of it, in a ring, that a block meets first.
+_NEIGHBOURS = 6
+
 # The count filter looks for one in so many of the shingles that two linked sets must share.
 _WITNESS_RATE = 8
 
@@ -70,32 +77,39 @@ class Similarity:
 
 
 def similarity_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = DOCUMENTS_PER_BLOCK
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_size: int = DOCUMENTS_PER_BLOCK,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per document, with the class that its links put it in.
 
-    Beside `doc_id` and `n_shingles` there are `component_id`, the lowest id that links lead to;
-    `n_links`, the number of documents it links with; and `representative_id`, the lowest id with
-    the same set. Rows without an id take no part. Rows that repeat an id are one document, whose
-    text is the one with most shingles; `n_rows` counts them.
+    Beside `doc_id` and `n_shingles` there are `component_id`, the lowest id that links lead to, and
+    `representative_id`, the lowest id with the same set. `count_links` adds `n_links`, the number
+    of documents that it links with, for which all blocks of a cell have to meet.
+
+    Rows without an id take no part. Rows that repeat an id are one document, whose text is the one
+    with most shingles; `n_rows` counts them.
     """
+
+    def forest(tiles: GroupedData) -> DataFrame:
+        return tiles.applyInArrow(lambda tile: _forest(tile, similarity), "src long, dst long, links long")
+
     with Scratch() as scratch:
-        members, tiles = _index(docs, similarity, block_size, scratch)
-        forest = scratch.table(
-            tiles.applyInArrow(lambda tile: _forest(tile, similarity), "src long, dst long, links long")
-        )
-        components = connected_components(forest).toDF("representative_id", "component_id")
-        links = forest.groupBy(F.col("src").alias("representative_id")).agg(F.sum("links").alias("links"))
-        linked = scratch.table(components.join(links, "representative_id"))
+        members, records, cells = _index(docs, similarity, block_size, scratch)
+        if count_links:
+            found = scratch.table(forest(_tiles(_in_blocks(records, cells), _all_blocks())))
+            members, components = _with_link_counts(members, found), connected_components(found)
+        else:
+            components = connected_components(forest(_tiles(_in_blocks(records, cells), _near_blocks())))
+            crowded = cells.where(F.col("blocks") > 2 * _NEIGHBOURS + 1)
+            if not crowded.isEmpty():
+                more = forest(_tiles_of_strays(_in_blocks(records, crowded), components, scratch))
+                components = connected_components(more.drop("links").union(components))
         return materialize(
-            members.join(linked, "representative_id", "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component_id", "representative_id").alias("component_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                "representative_id",
-                "n_rows",
-            )
+            members.join(components.toDF("representative_id", "component_id"), "representative_id", "left")
+            .withColumn("component_id", F.coalesce("component_id", "representative_id"))
+            .select("doc_id", "n_shingles", "component_id", "representative_id", "n_rows", *["n_links"] * count_links)
         )
 
 
@@ -107,7 +121,8 @@ def similar_pairs(
     `similarity_classes` tells which documents a representative stands for.
     """
     with Scratch() as scratch:
-        _, tiles = _index(docs, similarity, block_size, scratch)
+        _, records, cells = _index(docs, similarity, block_size, scratch)
+        tiles = _tiles(_in_blocks(records, cells), _all_blocks())
         schema = "doc_id long, other_id long, jaccard double"
         return materialize(tiles.applyInArrow(lambda tile: _pairs(tile, similarity), schema))
 
@@ -124,8 +139,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _index(
     docs: DataFrame, similarity: Similarity, block_size: int, scratch: Scratch
-) -> tuple[DataFrame, GroupedData]:
-    """Every document with its representative, and the tiles in which all links are found."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document with its representative, the records of those that may link, and their cells."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     with Scratch() as sketching:
         sketches = sketching.table(_sketches(docs, similarity))
@@ -135,7 +150,7 @@ def _index(
         postings = _postings(inverting.table(_shingle_sets(docs, suspects, similarity)), inverting)
         sized = postings.join(suspects.select("doc_id", "n_shingles", "copies"), "doc_id")
         records = scratch.table(_records(sized, similarity))
-    return members, _tiles(records, block_size, scratch)
+    return members, records, scratch.table(_cells(records, block_size))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,11 +179,13 @@ def _members(sketches: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.max(F.struct("n_shingles", "digest", "spare")).alias("set"), F.count("*").alias("n_rows"))
         .select("doc_id", "set.*", "n_rows")
     )
-    copied = scratch.table(
+    # The rebalance parts the aggregate from the join, which can then be split at a much-copied set.
+    copied = (
         documents.where(F.col("n_shingles") > 0)
         .groupBy("digest")
         .agg(F.min("doc_id").alias("representative_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
+        .hint("rebalance")
     )
     return (
         documents.join(copied, "digest", "left")
@@ -256,25 +273,65 @@ def _records(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(records: DataFrame, block_size: int, scratch: Scratch) -> GroupedData:
-    placed = records.withColumn("cell", F.explode(F.array_distinct("cells")))
+def _in_cells(records: DataFrame) -> DataFrame:
+    return records.withColumn("cell", F.explode(F.array_distinct("cells")))
+
+
+def _cells(records: DataFrame, block_size: int) -> DataFrame:
+    """Each `cell` of two or more documents, with the number of `blocks` that it needs."""
     load = F.greatest(F.count("*") / block_size, F.sum(F.size("lists")) / POSTINGS_PER_BLOCK)
-    cells = scratch.table(
-        placed.groupBy("cell")
-        .agg(F.ceil(load).alias("blocks"), F.count("*").alias("documents"))
-        .where(F.col("documents") > 1)
-        .drop("documents")
-    )
+    cells = _in_cells(records).groupBy("cell").agg(F.ceil(load).alias("blocks"), F.count("*").alias("documents"))
+    return cells.where(F.col("documents") > 1).drop("documents")
+
+
+def _in_blocks(records: DataFrame, cells: DataFrame) -> DataFrame:
+    return _in_cells(records).join(cells, "cell").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+
+
+def _all_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
+def _near_blocks() -> Column:
+    around = F.sequence(F.col("block") - _NEIGHBOURS, F.col("block") + _NEIGHBOURS)
+    return F.array_distinct(F.transform(around, lambda block: F.pmod(block, F.col("blocks"))))
+
+
+def _tiles(placed: DataFrame, partners: Column) -> GroupedData:
+    """Send each document to where its block meets each of its `partners`."""
     return (
-        placed.join(cells, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed.withColumn("other", F.explode(partners))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
         .drop("blocks", "other")
         .groupBy("cell", "low_block", "high_block")
     )
 
 
+def _tiles_of_strays(placed: DataFrame, components: DataFrame, scratch: Scratch) -> GroupedData:
+    """The tiles in which the documents outside a cell's largest class, in blocks below 0, meet all others."""
+    classed = placed.join(components.toDF("doc_id", "class"), "doc_id", "left")
+    classed = classed.withColumn("class", F.coalesce("class", "doc_id"))
+    strays_share = 1 - F.max("count") / F.sum("count")
+    largest = scratch.table(
+        classed.groupBy("cell", "class")
+        .count()
+        .groupBy("cell")
+        .agg(F.max_by("class", "count").alias("largest"), strays_share.alias("strays_share"))
+        .where(F.col("strays_share") > 0)
+    )
+    is_stray, stray_blocks = F.col("class") != F.col("largest"), F.ceil(F.col("strays_share") * F.col("blocks"))
+    block = F.when(is_stray, -1 - F.pmod(F.xxhash64("doc_id"), stray_blocks)).otherwise(F.col("block"))
+    partners = F.sequence(-stray_blocks, F.when(is_stray, F.col("blocks")).otherwise(0) - 1)
+    return _tiles(classed.join(largest, "cell").withColumn("block", block), partners)
+
+
+def _with_link_counts(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add `n_links`: to the document's own copies, and to all copies of the sets that its set links with."""
+    links = forest.groupBy(F.col("src").alias("representative_id")).agg(F.sum("links").alias("links"))
+    counted = members.join(links.hint("rebalance"), "representative_id", "left")
+    return counted.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
+
+
 def _links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For the rows of a tile: the row, the earlier rows that it links with, and their overlaps.
 

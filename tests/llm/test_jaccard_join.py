@@ -79,13 +79,29 @@ def test_classes_match_all_pairs_when_cells_are_cut_into_blocks(spark):
     groups, degrees = brute_force.components(list(links)), Counter(end for link in links for end in link)
     docs = documents(spark, enumerate(texts), clashing="digest set cell component_id n_shingles")
 
-    found = similarity_classes(docs, block_size=6)
+    found = similarity_classes(docs, block_size=6, count_links=True)
 
     assert bag(found, "doc_id", "n_shingles", "component_id", "n_links") == {
         (n, len(shingles(text, 5)), min(groups.get(n, [n])), degrees[n]): 1 for n, text in enumerate(texts)
     }
 
 
+def test_links_between_distant_blocks_of_a_crowded_cell_are_not_lost(spark):
+    """All texts share a passage too short for a link. One chain, and many pairs, share a little more."""
+    passage, similarity = prose(15, "passage"), Similarity(width=1)
+    endings = [[f"chain{n}", f"chain{n + 1}"] for n in range(30)]
+    endings += [[f"pair{n // 2}", f"own{n}"] for n in range(30)]
+    # Other texts make the linking words commoner than the passage, so that all meet in the passage's cell.
+    linking = [f"{kind}{n}" for kind in ("chain", "pair") for n in range(31)]
+    texts = [" ".join(passage + ending) for ending in endings] + [" ".join([*linking, f"x{n}"]) for n in range(70)]
+    groups = brute_force.components(list(all_links(texts, similarity)))
+    assert len({min(group) for group in groups.values()}) == 1 + 15 + 1
+
+    found = similarity_classes(documents(spark, enumerate(texts)), similarity, block_size=1)
+
+    assert bag(found, "doc_id", "component_id") == {(n, min(groups[n])): 1 for n in range(len(texts))}
+
+
 def test_each_pair_is_listed_once_at_another_width_and_threshold(spark):
     similarity = Similarity(width=2, percent=55)
     texts = list({frozenset(shingles(text, 2)): text for text in drifting_copies(5, 15)}.values())
