@@ -13,10 +13,14 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from railtally.llm.apportionment import capped_shares, sainte_lague
+from railtally.operators.joins import BROADCAST_ROWS
 from railtally.scratch import Scratch
 
 # Shards grow rather than become more than this, and one a source, which bounds the table of quotas.
@@ -68,7 +72,7 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     return (
         _in_shards(rows, sources)
         .withColumn("start", start)
-        .join(F.broadcast(shards), ["source_no", "shard"], "left")
+        .join(shards, ["source_no", "shard"], "left")
         .select(mixed.withField("taken", taken).alias("row"))
         .select("row.*")
     )
@@ -94,7 +98,8 @@ def _source_quotas(sizes: DataFrame, mix: Mix) -> DataFrame:
     # A row counts as a token more, so that a flood of empty documents is spread out too.
     loads = [one.size + one.rows for one in totals]
     shard_load = max(mix.blocks_per_shard * mix.block_tokens, sum(loads) / MAX_SHARDS)
-    return sizes.sparkSession.createDataFrame(
+    return _lookup_table(
+        sizes.sparkSession,
         [
             (one.source, n, one.size, float(targets[n]), blocks[n], math.ceil(loads[n] / shard_load))
             for n, one in enumerate(totals)
@@ -104,7 +109,7 @@ def _source_quotas(sizes: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _in_shards(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
+    joined = rows.join(sources, F.col("source").eqNullSafe(F.col("name")))
     return joined.withColumn("shard", F.pmod("draw", F.col("shards")))
 
 
@@ -119,7 +124,14 @@ def _shard_quotas(sharded: DataFrame, mix: Mix) -> DataFrame:
         for (source_no, blocks), shards in by_source.items()
         for (shard, size), won in zip(shards.items(), sainte_lague(list(shards.values()), blocks))
     ]
-    return sharded.sparkSession.createDataFrame(quotas, "source_no int, shard long, shard_size long, quota long")
+    return _lookup_table(sharded.sparkSession, quotas, "source_no int, shard long, shard_size long, quota long")
+
+
+def _lookup_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """Quotas as the side of a join, to be broadcast unless the sources are very many."""
+    schema = StructType.fromDDL(columns)
+    table = spark.createDataFrame(pa.Table.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(schema)))))
+    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
 
 
 def _passed(place: Column) -> Column:
