@@ -33,6 +33,9 @@ FOLDS = 3
 _MARGIN_UNIT = 0.001
 _BINS_PER_UNIT = 100
 
+# The counts of an n-gram in the ordinary and the toxic examples of each fold.
+_TALLIES = [f"tally_{n}" for n in range(2 * FOLDS)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -53,7 +56,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Spark counts the n-grams, and the `max_grams` commonest make the model, which bounds its size.
+    Spark counts the n-grams, and up to `max_grams` of the commonest make the model, which bounds its size.
     An n-gram counts per class if it is `MIN_RATIO` times as common in toxic text, with a G statistic
     of `min_evidence`. The score is calibrated on the margins that each example gets from the labels
     of the other folds.
@@ -65,7 +68,7 @@ def fit_toxicity(
         chosen = broadcast_if_few(scratch.table(_distinct_examples(docs, labels)))
         examples = _with_digest(docs).join(chosen, ["doc_id", "digest"])
         examples = examples.select("text", "toxic", F.pmod("digest", FOLDS).cast("int").alias("fold"))
-        grams, counts = _count_grams(examples, max_grams)
+        grams, counts = _commonest(scratch.table(_count_grams(examples)), max_grams)
         everywhere = counts.sum(axis=1)
         shared = everywhere.sum(axis=1)
         other_folds = [_class_counts(shared, everywhere - counts[:, n], min_evidence) for n in range(FOLDS)]
@@ -120,29 +123,36 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _count_grams(examples: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams, and their counts by fold and class. A word counts once in a text."""
+def _count_grams(examples: DataFrame) -> DataFrame:
+    """Each `gram` with its tallies. A word counts once in a text, and is spelled once for the corpus."""
 
     def grams_of(words: list[bytes]) -> pa.Array:
         grams, counts = spell(words)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), grams.view(np.int64))
 
     words = map_text(lambda text: list(set(_bare_words(text).split())), "text", "array<binary>")
-    tallies = [f"tally_{n}" for n in range(2 * FOLDS)]
-    commonest = (
+    return (
         examples.select((2 * F.col("fold") + F.col("toxic")).alias("tally"), words.alias("words"))
         .select("tally", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(*(F.count_if(F.col("tally") == n).alias(name) for n, name in enumerate(tallies)))
+        .agg(*(F.count_if(F.col("tally") == n).alias(name) for n, name in enumerate(_TALLIES)))
         .withColumn("grams", map_texts(grams_of, F.col("word").cast("string"), "array<long>"))
         .withColumn("gram", F.explode("grams"))
         .groupBy("gram")
-        .agg(*(F.sum(name).alias(name) for name in tallies))
-        .orderBy(sum(map(F.col, tallies)).desc(), "gram")
-        .limit(max_grams)
-        .toArrow()
+        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
     )
-    counts = np.column_stack([commonest[name].to_numpy() for name in tallies])
+
+
+def _commonest(grams: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams above the lowest count that admits at most `max_grams`, with their counts by fold and class.
+
+    That count comes from a histogram in steps of a tenth, so the n-grams need no sorting.
+    """
+    level = F.floor(F.log(1.1, sum(map(F.col, _TALLIES))))
+    histogram = sorted(grams.groupBy(level).count().collect(), reverse=True)
+    levels, sizes = np.array(histogram, np.int64).reshape(-1, 2).T
+    commonest = grams.where(level.isin(levels[np.cumsum(sizes) <= max_grams].tolist())).toArrow().sort_by("gram")
+    counts = np.column_stack([commonest[name].to_numpy() for name in _TALLIES])
     return commonest["gram"].to_numpy().view(np.uint64), counts.reshape(-1, FOLDS, 2)
 
 
