@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.scratch import materialize
 
-# So many rows of a few numbers each take under 100 MB as a hash table.
+# So many rows of a few numbers each take about 100 MB as a hash table.
 BROADCAST_ROWS = 1_000_000
 
 

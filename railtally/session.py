@@ -19,8 +19,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports compress so well that a megabyte of shuffle is too much work for a single core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Jobs store each step that they build on, so the shuffle files of a finished step are waste.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Streams accept data of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
