@@ -174,6 +174,12 @@ def _build_models(spark: SparkSession, args: Namespace) -> DataFrame:
     return views.view_row_counts(spark)
 
 
+def _describe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every column of the views with its type, its description and its nulls."""
+    views.publish_if_absent(_lake(spark, args))
+    return views.data_dictionary(spark)
+
+
 def _build_cube(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of dashboard figures for every combination of filters."""
     lake = _lake(spark, args)
@@ -197,8 +203,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     lake = _lake(spark, args)
     if args.today:
         return views.run_on_private_views(lake, args.statement, args.today)
-    if not views.are_published(spark):
-        views.publish_views(lake)
+    views.publish_if_absent(lake)
     return views.run_query(spark, args.statement)
 
 
@@ -250,6 +255,7 @@ COMMANDS = {
     "derive": Command(_derive, _HOUR),
     "load-companies": Command(_load_companies, ("--csv", *_LAKE)),
     "build-models": Command(_build_models, (*_LAKE, "--today")),
+    "describe": Command(_describe, _LAKE),
     "build-cube": Command(_build_cube, _LAKE),
     "test": Command(_test, _LAKE, "status = 'fail'"),
     "freshness": Command(_freshness, (*_LAKE, "--as-of"), "status = 'error'"),

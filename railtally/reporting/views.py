@@ -48,9 +48,10 @@ def publish_views(lake: Lake, today: date | None = None) -> None:
         )
 
 
-def are_published(spark: SparkSession) -> bool:
-    """Whether the catalog has a view of every model."""
-    return all(spark.catalog.tableExists(model.view) for model in MODELS)
+def publish_if_absent(lake: Lake) -> None:
+    """Publish the views unless the catalog has them all, in which case they stay as they are."""
+    if not all(lake.spark.catalog.tableExists(model.view) for model in MODELS):
+        publish_views(lake)
 
 
 def data_dictionary(spark: SparkSession) -> DataFrame:

@@ -67,6 +67,7 @@ def test_every_other_way_to_load_an_hour_leaves_the_same_table(lake, run, frames
         ("compact", *HOUR),
         ("backfill",),
         ("build-models",),
+        ("describe",),
     ]:
         assert run(*words) == 0, words
         assert bag(lake.movements.read(), "hour", "train_id") == {("07", "A"): 1}, words
