@@ -21,8 +21,7 @@ QUERIES_PER_BLOCK = 4096
 CANDIDATES_PER_BLOCK = 8192
 POSTINGS_PER_BLOCK = 4_000_000
 
-# Below this squared length, no inner product can overflow a long.
-_MAX_SQUARED_LENGTH = 9.2e18
+_LOWEST_SCORE, _HIGHEST_SCORE = -(2**63), 2**63 - 1
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -53,7 +52,7 @@ def top_k_search(
 
     Every candidate but the one with the query's id competes, with 0 if it shares no term, and ties
     go to the lower id. Of rows that repeat an id, the greatest counts. A row takes no part if it
-    holds a null, if its arrays differ in length, or if its own square would overflow a long.
+    holds a null, or if its arrays differ in length. A score beyond the range of a long stops at its end.
     """
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
     blocks = {
@@ -75,11 +74,10 @@ def top_k_search(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + F.pow(weight, 2))
-    is_whole = (F.size("terms") == F.size("weights")) & F.forall("terms", lambda term: term.isNotNull())
+    has_nulls = F.exists(F.concat("terms", "weights"), lambda number: number.isNull())
     vector = F.struct(*(F.col(name).cast("array<long>").alias(name) for name in ("terms", "weights")))
     return (
-        vectors.where(F.col("vec_id").isNotNull() & is_whole & (squared_length < _MAX_SQUARED_LENGTH))
+        vectors.where(F.col("vec_id").isNotNull() & (F.size("terms") == F.size("weights")) & ~has_nulls)
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.max(vector).alias("vector"))
         .select("vec_id", "vector.*")
@@ -104,13 +102,17 @@ def _invert(candidates: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids, postings = candidates["vec_id"].to_numpy(), _invert(candidates)
+    heaviest = max((max(int(own.max()), -int(own.min())) for _, own in postings.values()), default=0)
     found = [np.empty((3, 0), np.int64)]
     for query_id, terms, weights in zip(*(queries[name].to_numpy() for name in ("vec_id", "terms", "weights"))):
-        scores = np.zeros(len(ids), np.int64)
+        could_overflow = heaviest * sum(map(abs, weights.tolist())) > _HIGHEST_SCORE
+        scores = np.zeros(len(ids), object if could_overflow else np.int64)
         for term, weight in zip(terms.tolist(), weights.tolist()):
             if term in postings:
                 rows, their_weights = postings[term]
-                np.add.at(scores, rows, weight * their_weights)
+                np.add.at(scores, rows, weight * their_weights.astype(scores.dtype, copy=False))
+        if could_overflow:
+            scores = scores.clip(_LOWEST_SCORE, _HIGHEST_SCORE).astype(np.int64)
         best = _highest(scores, k + 1)
         best = best[ids[best] != query_id]
         found.append(np.broadcast_arrays(query_id, ids[best], scores[best]))

@@ -34,7 +34,7 @@ def test_tiles_give_the_best_of_all_pairs_with_ties_to_the_lower_id(spark):
 
 def test_odd_vectors(spark):
     usable = [(0, [1.0, -0.0001]), (0, [1.0, -0.0001]), (1, [0.5, 1.0, 9.0]), (2, []), (3, [-1.0]), (3, [-2.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [3e38]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
     vectors = quantize(with_junk(frame(spark, usable + unusable, DENSE), "entries terms"))
     vectors = with_junk(vectors, "query_block score")
 
@@ -43,6 +43,15 @@ def test_odd_vectors(spark):
     assert bag(found) == {(0, 1, 1, 1024 * 512 - 1024): 1, (0, 2, 2, 0): 1, (0, 3, 3, -1024 * 1024): 1}
 
 
+def test_huge_components_take_part_and_overflow_nothing(spark):
+    huge = 2.0**40
+    vectors = quantize(frame(spark, [(0, [huge, huge]), (1, [1.0]), (2, [huge, -huge]), (3, [3e38])], DENSE))
+
+    found = top_k_search(vectors.where("vec_id = 0"), vectors)
+
+    assert bag(found) == {(0, 1, 3, 2**63 - 1): 1, (0, 2, 1, 2**60): 1, (0, 3, 2, 0): 1}
+
+
 def test_nothing_is_found_if_either_side_is_empty(spark):
     none, one = frame(spark, [], SPARSE), frame(spark, [(1, [1], [1])], SPARSE)
 

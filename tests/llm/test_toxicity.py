@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from railtally.llm import toxicity
 from railtally.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, spell
 from railtally.llm.toxicity import REJECT_FROM, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose, sentence
@@ -83,6 +84,16 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert records(score_toxicity(documents(spark, []), model)) == []
 
 
+def test_the_model_keeps_no_more_grams_than_it_may(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(toxicity, "_calibrate", lambda *_: (1.0, 0.0))
+    monkeypatch.setattr(toxicity, "KneserNey", lambda grams, _: sizes.append(len(grams)))
+
+    fit_toxicity(documents(spark, [(1, sentence(2000))]), frame(spark, [(1, 0)], LABELS), max_grams=500)
+
+    assert 250 < sizes[-1] <= 500
+
+
 def test_without_examples_nothing_is_rejected(spark):
     untaught = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
 
