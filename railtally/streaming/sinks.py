@@ -42,7 +42,10 @@ def append_updates(aggregate: DataFrame, folder: str) -> StreamJob:
 
 
 def aggregate_with_home(rows: DataFrame, key: Sequence[str], time: str, *measures: Column) -> DataFrame:
-    """A streaming aggregate with `HOME`: a key's earliest `time` in the first batch that has the key."""
+    """A streaming aggregate with `HOME`: a key's earliest `time` in the first batch that has the key.
+
+    Batches are told apart by the times at which they began, so the clock must not run backwards.
+    """
     home = F.min(F.struct("batch_time", time))[time].alias(HOME)
     return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(*measures, home)
 
