@@ -95,11 +95,13 @@ def similarity_classes(
     def forest(tiles: GroupedData) -> DataFrame:
         return tiles.applyInArrow(lambda tile: _forest(tile, similarity), "src long, dst long, links long")
 
+    columns = ["doc_id", "n_shingles", "component_id", "representative_id", "n_rows"]
     with Scratch() as scratch:
         members, records, cells = _index(docs, similarity, block_size, scratch)
         if count_links:
             found = scratch.table(forest(_tiles(_in_blocks(records, cells), _all_blocks())))
             members, components = _with_link_counts(members, found), connected_components(found)
+            columns.append("n_links")
         else:
             components = connected_components(forest(_tiles(_in_blocks(records, cells), _near_blocks())))
             crowded = cells.where(F.col("blocks") > 2 * _NEIGHBOURS + 1)
@@ -109,7 +111,7 @@ def similarity_classes(
         return materialize(
             members.join(components.toDF("representative_id", "component_id"), "representative_id", "left")
             .withColumn("component_id", F.coalesce("component_id", "representative_id"))
-            .select("doc_id", "n_shingles", "component_id", "representative_id", "n_rows", *["n_links"] * count_links)
+            .select(*columns)
         )
 
 
