@@ -25,7 +25,7 @@ LOADED, SKIPPED, REJECTED = "loaded", "skipped", "rejected"
 
 def transform_hours(lake: Lake, hours: Sequence[Hour] | None = None) -> None:
     """Type these raw hours, or all, into the processed zone. An hour without lines is left alone."""
-    lake.processed.replace_hours(type_lines(lake.raw.lines(hours), keep_broken=True))
+    lake.processed.replace_hours(type_lines(lake.filed_lines(hours), keep_broken=True))
 
 
 def load_statistics(processed: DataFrame) -> DataFrame:
@@ -81,8 +81,7 @@ def refresh_hours(lake: Lake, hours: Sequence[Hour], run_type: str = "scheduled"
         started_at.alias("started_at"),
         F.lit(run_type).alias("run_type"),
     )
-    lines = lake.refiled.apply(lake.raw.lines(hours), hours)
-    return apply_requests(lake, requests, lines.withColumn("landed_at", started_at))
+    return apply_requests(lake, requests, lake.filed_lines(hours).withColumn("landed_at", started_at))
 
 
 def refresh_stale_hours(lake: Lake) -> DataFrame:

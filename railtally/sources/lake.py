@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from railtally import schemas, storage
 from railtally.scratch import scratch_folder
 from railtally.session import configure
 from railtally.sources.catalog_table import CatalogTable, create_database
+from railtally.sources.hours import Hour
 from railtally.sources.processed_zone import ProcessedZone
 from railtally.sources.raw_zone import RawZone
 from railtally.sources.refiled_lines import RefiledLines
@@ -44,6 +46,10 @@ class Lake:
         """The operating company list."""
         return self.table("operating_companies", schemas.COMPANY)
 
+    def filed_lines(self, hours: Sequence[Hour] | None = None) -> DataFrame:
+        """`line_text`, `dt` and `hour` of the raw zone, with what a backfill has moved in its own hour."""
+        return self.refiled.apply(self.raw.lines(hours), hours)
+
     def path(self, *parts: str) -> str:
         """A path under the lake's root."""
         return "/".join((self.root, *parts))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railtally.schemas import HOUR_COLUMNS, text_schema
 from railtally.sources.files import read_sealed, write_sealed
@@ -26,11 +27,12 @@ class RefiledLines:
         """Store all moves: `line_text`, its `dt` and `hour`, and its `folder_dt` and `folder_hour`."""
         write_sealed(moves.select(_MOVE.names), self.folder)
 
-    def apply(self, lines: DataFrame, hours: Sequence[Hour]) -> DataFrame:
-        """`line_text`, `dt` and `hour` of these hours' lines, less those moved out, plus those moved in."""
+    def apply(self, lines: DataFrame, hours: Sequence[Hour] | None) -> DataFrame:
+        """The lines of these hours, or of all, less those moved out and with those moved in."""
+        is_wanted = F.lit(True) if hours is None else is_in_hours(hours)
         moves = read_sealed(self.spark, self.folder, _MOVE)
-        arrived = moves.select(*_LINE).where(is_in_hours(hours))
-        departed = moves.drop(*HOUR_COLUMNS).toDF(*_LINE).where(is_in_hours(hours))
+        arrived = moves.select(*_LINE).where(is_wanted)
+        departed = moves.drop(*HOUR_COLUMNS).toDF(*_LINE).where(is_wanted)
         lines, has_lost_lines = lines.select(*_LINE), is_in_hours(hours_of(departed))
         remaining = lines.where(has_lost_lines).exceptAll(departed)
         return lines.where(~has_lost_lines).unionByName(remaining).unionByName(arrived)

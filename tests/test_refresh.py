@@ -118,6 +118,8 @@ def test_a_moved_record_stays_in_its_hour_exactly_once(lake):
     assert stored(lake) == expected
     assert outcomes(refresh.refresh_stale_hours(lake)) == []
     assert stored(lake) == expected
+    refresh.transform_hours(lake, [EIGHT])
+    assert bag(lake.processed.rows(), "train_id") == {("B",): 1, ("misfiled",): 1}
 
     land_file(lake, "07", record("late", "07:20"))
     land_file(lake, "08", record("late", "08:20"))
