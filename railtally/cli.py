@@ -32,7 +32,7 @@ from railtally.session import start_session
 from railtally.sources.company_csv import read_company_file
 from railtally.sources.hours import Hour, is_in_hours
 from railtally.sources.lake import Lake
-from railtally.sources.topics import FlushPolicy, Topic, open_topic
+from railtally.sources.topics import FlushPolicy, FolderTopic, Topic, open_topic
 from railtally.streaming import dashboards, ingestion, landing
 from railtally.streaming.feed_monitor import feed_health
 from railtally.streaming.job import StreamJob
@@ -108,9 +108,13 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     lake, topic = _lake(spark, args), _topic(spark, args, args.topic)
     inputs = (topic.messages(), lake.raw, lake.checkpoint("land"))
     if args.strict_flushes:
-        _run(landing.land_in_strict_flushes(*inputs, topic.flush), args, topic)
+        job = landing.land_in_strict_flushes(*inputs, topic.flush)
     else:
-        _run(landing.land_messages(*inputs), args, topic)
+        job = landing.land_messages(*inputs)
+    if args.follow and isinstance(topic, FolderTopic):
+        job.follow_flushes(_interruption(), topic.is_flush_due)
+    else:
+        _run(job, args, topic)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -313,7 +317,11 @@ def _topic(spark: SparkSession, args: Namespace, address: str) -> Topic:
 def _run(job: StreamJob, args: Namespace, source: Topic | None = None) -> StreamJob:
     if not args.follow:
         return job.drain()
+    return job.follow(_interruption(), source.poll_seconds if source else args.flush_seconds)
+
+
+def _interruption() -> Event:
     stop = Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    return job.follow(stop, source.poll_seconds if source else args.flush_seconds)
+    return stop

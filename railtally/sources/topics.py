@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta, timezone
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from railtally import schemas
+from railtally import schemas, storage
 from railtally.sources.files import parquet_sink, read_parquet_sink, stream_parquet
 
 # A backlog in Kafka is worked off in batches of so many records for each core. None is skipped.
@@ -38,9 +39,19 @@ class FolderTopic:
 
     @property
     def poll_seconds(self) -> int:
-        """A folder can't tell how many records are waiting, so only the time limit applies."""
+        """A file source cannot hold a batch back, so left to itself it goes by the time limit."""
         return self.flush.seconds
 
+    def is_flush_due(self, last_flush: datetime) -> bool:
+        """Whether the time is up, or the files that have come since hold enough records."""
+        if datetime.now(timezone.utc) - last_flush >= timedelta(seconds=self.flush.seconds):
+            return True
+        if not storage.glob(self.spark, self.path):
+            return False
+        since = last_flush.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f")
+        arrived = self.spark.read.schema(schemas.MESSAGE).parquet(self.path, modifiedAfter=since)
+        return arrived.count() >= self.flush.records
+
     def frames(self) -> DataFrame:
         """Stream the topic's feed frames."""
         return stream_parquet(self.spark, self.path, schemas.FRAME)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,15 @@ class StreamJob:
                         raise failure
         return self.drain()
 
+    def follow_flushes(self, stop: Event, is_due: Callable[[datetime], bool]) -> StreamJob:
+        """Like `follow`, but ask `is_due` each second, with the start of the last run, whether to run again."""
+        while not stop.is_set():
+            last_run = datetime.now(timezone.utc)
+            self.drain()
+            while not (stop.wait(timeout=1) or is_due(last_run)):
+                continue
+        return self.drain()
+
     @contextmanager
     def _running(self, **trigger: object) -> Iterator[list[StreamingQuery]]:
         queries: list[StreamingQuery] = []

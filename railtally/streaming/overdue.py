@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.functions.reports import is_known, minutes_to_next_report
+from railtally.functions.reports import minutes_to_next_report
 from railtally.operators.sequences import merge_spans
 from railtally.schemas import INSTANT, TEXT, schema_of
 from railtally.scratch import Scratch

@@ -267,6 +267,23 @@ def test_a_clean_stop_writes_what_is_pending(lake, topic, tmp_path):
         assert running.result().read().count() == 2
 
 
+def test_enough_waiting_records_start_a_flush_before_its_time(spark, lake, topic):
+    source, stop = FolderTopic(spark, str(topic.folder), FlushPolicy(records=3, seconds=3600)), Event()
+    job, answers = landing.land_messages(source.messages(), lake.raw, lake.checkpoint("land")), []
+    topic.add(*[message("07:10")] * 3)
+
+    def after_one_more_message(last_flush) -> bool:
+        topic.add(message("07:10"))
+        answers.append((job.read().count(), source.is_flush_due(last_flush)))
+        if len(answers) == 4:
+            stop.set()
+        return answers[-1][1]
+
+    assert job.follow_flushes(stop, after_one_more_message).read().count() == 7
+    assert answers == [(3, False), (3, False), (3, True), (6, False)]
+    assert source.is_flush_due(at("00:00"))
+
+
 def test_a_failure_ends_a_followed_job(spark, topic, tmp_path):
     failing = topic.stream.select(F.raise_error("made-up failure").cast("string").alias("x"))
     topic.add(message("07:10"))
