@@ -57,7 +57,7 @@ def shortest_routes(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return best.select("node", "route.cost", "route.hops")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """`node` and `score` for distinct one-way edges with a positive `weight`. Scores sum to 1.
 
     One walker starts at every node and stops with chance `1 - damping` at each step, or at a
