@@ -69,6 +69,15 @@ class Feeder:
         add_file(self.folder, arrow_table(rows, self.schema))
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Each run of a stream opens a store per shuffle partition, which takes longer than these batches do."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @pytest.fixture
 def reports(spark, tmp_path) -> Feeder:
     return Feeder(spark, tmp_path / "reports", schemas.MOVEMENT)
