@@ -23,7 +23,7 @@ Shared = TypeVar("Shared")
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The text that a task works on at once, unless a single text is longer.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 
 _PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
