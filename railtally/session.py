@@ -19,6 +19,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports compress so well that a megabyte of shuffle is too much work for a single core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A batch for Python is held several times over, outside the heap, and long rows would make it large.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
     # Streams accept data of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
