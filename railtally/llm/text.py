@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import string
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
@@ -48,8 +50,13 @@ def map_texts(function: Callable[[list[bytes]], Sequence], text: Column | str, r
     """The column of what `function` makes of each text. It gets them as runs of UTF-8."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
+    is_new_task = True
 
     def over_texts(texts: pa.Array) -> pa.Array:
+        nonlocal is_new_task
+        if is_new_task:
+            is_new_task = False
+            _release_freed_memory()
         results = [pa.array(function(run), arrow_type) for run in _runs(texts)]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
@@ -71,6 +78,7 @@ def share(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
         held = broadcast.value
         if "loaded" not in held:
             held["loaded"] = cloudpickle.loads(held.pop("pickled"))
+            _release_freed_memory()
         return held["loaded"]
 
     return local_copy
@@ -87,6 +95,17 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.correlate(hashes, factors)
 
 
+def _release_freed_memory() -> None:
+    """Have the allocators return what they keep in reserve.
+
+    A worker outlives its tasks. Arrow, C and Python cannot use each other's reserves, so it would
+    come to hold the sum of what the steps of a job each needed at most.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _runs(texts: pa.Array) -> Iterator[list[bytes]]:
     run_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // RUN_BYTES
     _, starts, counts = np.unique(run_numbers, return_index=True, return_counts=True)
