@@ -16,8 +16,8 @@ from railtally.llm.text import map_text, share
 
 ID_BYTES = 4
 
-# The words that a worker remembers; they take about 150 MB.
-CACHED_WORDS = 1_000_000
+# The words that a worker remembers for good. With the recent ones they take about 60 MB.
+CACHED_WORDS = 340_000
 
 # The steps before the merges in a lower-casing BPE with word ends. None looks across white space.
 _WORD_BPE_STEPS = {
@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 
 
 class Encoder:
-    """A tokenizer that, where its definition allows it, works out each distinct word only once."""
+    """A tokenizer that, where its definition allows it, works out each common word only once."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -94,30 +94,36 @@ class Encoder:
 
 
 class _WordIds(dict):
-    """The packed ids of each word, worked out when first asked for."""
+    """The packed ids of each word, worked out when first asked for.
+
+    Common words turn up early, so the first `CACHED_WORDS` stay. Later ones are kept only for a while.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._merges = tokenizer, tokenizer.model
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._symbols = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
+        self._recent: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            # Common words turn up early, so it is the later half that goes.
-            for _ in range(len(self) // 2):
-                self.popitem()
-        ids = self[word] = self._work_out(word.decode())
-        return ids
-
-    def _work_out(self, word: str) -> bytes:
         """Latin letters need neither normalising nor splitting, which is most of the tokenizer's time."""
-        plain = _PLAIN_WORD.fullmatch(word)
+        if word in self._recent:
+            return self._recent[word]
+        plain = _PLAIN_WORD.fullmatch(text := word.decode())
         if not plain:
-            return _encode(self._tokenizer, word)
-        letters = plain[1].lower()
-        if letters != word:
-            return self[letters.encode()] + self[plain[2].encode()]
-        return _packed([token.id for token in self._merges.tokenize(letters.translate(self._symbols))])
+            ids = _encode(self._tokenizer, text)
+        elif (letters := plain[1].lower()) == text:
+            symbols = text if text.isascii() else text.translate(self._symbols)
+            ids = _packed([token.id for token in self._merges.tokenize(symbols)])
+        else:
+            ids = self[letters.encode()] + self[plain[2].encode()]
+            # Capitals and punctuation are cheap to work out again, so only their commonest forms get room.
+            if len(self) >= CACHED_WORDS // 4:
+                return ids
+        if len(self._recent) >= CACHED_WORDS // 4:
+            self._recent.clear()
+        (self if len(self) < CACHED_WORDS else self._recent)[word] = ids
+        return ids
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> bytes:
