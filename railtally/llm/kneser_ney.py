@@ -35,7 +35,8 @@ class KneserNey:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        self._orders = {ORDER: _Order(grams, counts)}
+        ascending = np.argsort(grams)
+        self._orders = {ORDER: _Order(grams[ascending], counts[ascending])}
         for order in range(ORDER - 1, 0, -1):
             grams, continuations = np.unique(grams & _LAST_BYTES[order], return_counts=True)
             self._orders[order] = _Order(grams, continuations[:, None])
@@ -44,7 +45,7 @@ class KneserNey:
         """For each n-gram and model, the chance of the last byte after the bytes before it."""
         if order == 0:
             return np.full((len(grams), 1), 1 / 256)
-        places, distinct = pd.factorize(grams & _LAST_BYTES[order])
+        places, distinct = pd.factorize(grams & _LAST_BYTES[order], sort=True)
         return self._orders[order].interpolate(distinct, self.probabilities(distinct, order - 1))[places]
 
     def log_likelihoods(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,8 @@ class KneserNey:
 class _Order:
     """The discounted chances of one order, and what each context leaves to the next lower one.
 
-    Both tables end in a row for what was never seen, where a lookup's -1 finds it.
+    Both tables are in the ascending order of `grams`, so they need no index. They end in a row for
+    what was never seen, where a lookup's -1 finds it.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
@@ -66,10 +68,18 @@ class _Order:
             return np.column_stack([np.bincount(context_of, one, len(contexts) + 1) for one in values.T])
 
         chances = np.maximum(counts - DISCOUNT, 0) / np.maximum(per_context(counts), DISCOUNT)[context_of]
-        self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
+        self._grams, self._contexts = grams, contexts
         self._chances = np.pad(chances, ((0, 1), (0, 0))).astype(np.float32)
         self._left_over = (1 - per_context(chances)).astype(np.float32)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        left_over = self._left_over[self._contexts.get_indexer(grams >> np.uint64(8))]
-        return self._chances[self._grams.get_indexer(grams)] + left_over * lower
+        left_over = self._left_over[_places(self._contexts, grams >> np.uint64(8))]
+        return self._chances[_places(self._grams, grams)] + left_over * lower
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted value stands among ascending keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    places = np.searchsorted(keys, wanted)
+    return np.where(keys.take(places, mode="clip") == wanted, places, -1)
