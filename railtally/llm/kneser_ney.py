@@ -14,6 +14,9 @@ import pandas as pd
 ORDER = 8
 DISCOUNT = 0.75
 
+# The words that are scored at once. Each of their bytes takes several numbers for each model.
+WORDS_PER_STEP = 20_000
+
 # Entry n keeps the last n bytes of an n-gram.
 _LAST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64)
 
@@ -50,8 +53,12 @@ class KneserNey:
 
     def log_likelihoods(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The log-likelihood of each word under each model, and the number of its n-grams."""
-        grams, counts = spell(words)
-        return np.add.reduceat(np.log(self.probabilities(grams)), np.cumsum(counts) - counts), counts
+        likelihoods, lengths = [], []
+        for start in range(0, max(1, len(words)), WORDS_PER_STEP):
+            grams, counts = spell(words[start : start + WORDS_PER_STEP])
+            likelihoods.append(np.add.reduceat(np.log(self.probabilities(grams)), np.cumsum(counts) - counts))
+            lengths.append(counts)
+        return np.concatenate(likelihoods), np.concatenate(lengths)
 
 
 class _Order:

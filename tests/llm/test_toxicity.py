@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from railtally.llm import toxicity
+from railtally.llm import kneser_ney, toxicity
 from railtally.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, spell
 from railtally.llm.toxicity import REJECT_FROM, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose, sentence
@@ -98,3 +98,14 @@ def test_without_examples_nothing_is_rejected(spark):
     untaught = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
 
     assert 0 < untaught.scores([rant(1).encode()])[0] < REJECT_FROM
+
+
+def test_likelihoods_depend_on_neither_the_order_of_the_counts_nor_the_words_per_step(monkeypatch):
+    words = [f"w{n * n}".encode() for n in range(50)]
+    grams, counts = np.unique(spell(words[:30])[0], return_counts=True)
+    likelihoods, lengths = KneserNey(grams, counts[:, None]).log_likelihoods(words)
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_STEP", 7)
+
+    in_steps = KneserNey(grams[::-1], counts[::-1, None]).log_likelihoods(words)
+
+    assert np.allclose(in_steps[0], likelihoods) and np.array_equal(in_steps[1], lengths)
