@@ -2,8 +2,8 @@
 
 A window partitioned by the key sorts a key's whole history in one task, so the rows of each key
 are counted first. Keys up to a limit take that plain window. A busier key is cut into blocks of
-time, which are processed apart and then joined up through their first and last rows. That last
-step sees two rows per block, however many the key has.
+consecutive rows, which are processed apart and then joined up through their first and last rows.
+That last step sees two rows per block, however many the key has.
 """
 
 from __future__ import annotations
@@ -23,21 +23,29 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Splitting:
-    """A key with more than `max_rows` rows is cut into blocks of time of length `block`."""
+    """A key with more than `max_rows` rows is cut into blocks, each within a time of length `block`.
+
+    The rows of such keys are also cut into ranges of equal size, so even a single instant is split.
+    """
 
     max_rows: int = 100_000
     block: timedelta = timedelta(minutes=1)
 
     def apply(self, rows: DataFrame, key: str, time: str, whole: Step, in_blocks: Step) -> DataFrame:
-        """Give `whole` the ordinary keys, and `in_blocks` the others' distinct rows and `block`."""
+        """Give `whole` the ordinary keys, and `in_blocks` the `blocks` of the others."""
         counts = rows.groupBy(key).count()
         busy = materialize(counts.where(F.col("count") > self.max_rows).select(key))
         if busy.isEmpty():
             return whole(rows)
-        blocks = rows.join(busy, key, "left_semi").distinct()
-        return whole(rows.join(busy, key, "left_anti")).unionByName(
-            in_blocks(blocks.withColumn("block", slot_start(time, self.block)))
-        )
+        blocks = self.blocks(rows.join(busy, key, "left_semi"), time)
+        return whole(rows.join(busy, key, "left_anti")).unionByName(in_blocks(blocks))
+
+    def blocks(self, rows: DataFrame, time: str) -> DataFrame:
+        """The distinct rows with their `block`. Their columns, from left to right, give their order."""
+        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block = F.struct(slot_start(time, self.block).alias("slot"), F.spark_partition_id().alias("range"))
+        # The bounds of the ranges come from a sample, so only a stored copy is the same for all its readers.
+        return materialize(rows.distinct().repartitionByRange(ranges, *rows.columns).withColumn("block", block))
 
 
 def with_next(
