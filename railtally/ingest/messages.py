@@ -13,6 +13,11 @@ from railtally.ingest.records import with_typed_times
 from railtally.schemas import MOVEMENT_FIELDS, text_schema
 
 
+def position_columns(messages: DataFrame) -> list[str]:
+    """What identifies a message in its topic: the partition, where there are any, and the offset in it."""
+    return [name for name in ("topic_partition", "message_offset") if name in messages.columns]
+
+
 def decode_messages(messages: DataFrame, fields: Sequence[str] = MOVEMENT_FIELDS) -> DataFrame:
     """The readable messages, with the wanted fields added as text. Absent keys are null."""
     return (
@@ -39,7 +44,7 @@ def file_by_event_hour(messages: DataFrame) -> DataFrame:
     return (
         decode_messages(messages, ["actual_timestamp", "planned_timestamp"])
         .select(
-            "message_offset",
+            *position_columns(messages),
             "broker_time",
             one_line.alias("line_text"),
             F.coalesce(from_iso_text(event_text), "broker_time").alias("filed_at"),

@@ -12,7 +12,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railtally.functions.times import HOUR
@@ -22,7 +22,7 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def number_flushes(
-    rows: DataFrame, time: str, order: str, records: int, wait: timedelta, scratch: Scratch
+    rows: DataFrame, time: str, order: Column | str, records: int, wait: timedelta, scratch: Scratch
 ) -> DataFrame:
     """Add `flush_no`, counted from 1, to rows that arrived in the order of `time` and then `order`.
 

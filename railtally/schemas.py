@@ -82,6 +82,7 @@ COMPANY = schema_of(toc_id=TEXT, company_name=TEXT)
 CSV_LINE = schema_of(line_no=BIGINT, line_text=TEXT)
 FRAME = schema_of(frame_id=BIGINT, message_id=TEXT, received_at=INSTANT, frame_body=TEXT)
 MESSAGE = schema_of(message_offset=BIGINT, broker_time=INSTANT, payload=BinaryType())
+PARTITIONED_MESSAGE = StructType([*MESSAGE, *schema_of(topic_partition=BIGINT)])
 RAW_LINE = schema_of(file_path=TEXT, landed_at=INSTANT, line_text=TEXT)
 REFRESH_REQUEST = schema_of(
     run_id=BIGINT, process_date=TEXT, process_hour=TEXT, started_at=INSTANT, run_type=TEXT

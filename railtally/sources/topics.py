@@ -31,7 +31,10 @@ class FlushPolicy:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for replays and for running without a broker."""
+    """A topic kept as Parquet files, for replays and for running without a broker.
+
+    Files that were exported from several partitions say which in `topic_partition`; otherwise it is null.
+    """
 
     spark: SparkSession
     path: str
@@ -58,7 +61,7 @@ class FolderTopic:
 
     def messages(self) -> DataFrame:
         """Stream the topic's messages, from the earliest on a first run."""
-        return stream_parquet(self.spark, self.path, schemas.MESSAGE)
+        return stream_parquet(self.spark, self.path, schemas.PARTITIONED_MESSAGE)
 
     def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """Publish `broker_time` and `payload` rows. A folder assigns them no offsets."""

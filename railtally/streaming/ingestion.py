@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railtally.functions.reports import is_known
 from railtally.ingest.feed import encode_messages, localized_movements
-from railtally.ingest.messages import decode_movements, unreadable_messages
+from railtally.ingest.messages import decode_movements, position_columns, unreadable_messages
 from railtally.ingest.records import type_lines
 from railtally.reporting.models import REPORTED_FIELDS, with_company_name
 from railtally.schemas import HOUR_COLUMNS, HOURLY_MOVEMENT
@@ -38,10 +38,9 @@ def load_raw_files(zone: RawZone, folder: str) -> StreamJob:
 
 def feed_fact(messages: DataFrame, companies: DataFrame, folder: str) -> StreamJob:
     """Append fact rows, with their place in the topic, straight from there."""
-    place = [name for name in ("topic_partition", "message_offset") if name in messages.columns]
     staged = (
         decode_movements(messages, REPORTED_FIELDS)
-        .select(*place, *REPORTED_FIELDS)
+        .select(*position_columns(messages), *REPORTED_FIELDS)
         .withColumnRenamed("actual_timestamp", "actual_timestamp_utc")
     )
     return append_rows(with_company_name(staged, companies), folder)

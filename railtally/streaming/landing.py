@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railtally.ingest.messages import file_by_event_hour
+from railtally.ingest.messages import file_by_event_hour, position_columns
 from railtally.operators.flushes import number_flushes
 from railtally.schemas import HOUR_COLUMNS
 from railtally.scratch import Scratch
@@ -39,7 +39,8 @@ def land_in_strict_flushes(
 
     The clock is the broker's. A flush's timer starts with its first record, and the flush closes at
     `flush.records` or after `flush.seconds`, whichever comes first. It then writes one file for each
-    event hour among its records, whose name tells which flush it is from.
+    event hour among its records, whose name tells which flush it is from. Messages of one instant
+    count by partition and then by offset, so a replay always gives the same flushes.
     """
     wait = timedelta(seconds=flush.seconds)
     opened_at = F.min("broker_time").over(Window.partitionBy("flush_no"))
@@ -48,8 +49,8 @@ def land_in_strict_flushes(
         batch_id = F.lit(batch.rpartition("/")[2])
         prefix = F.format_string("flush-%s-%s-%s", F.unix_millis(opened_at), batch_id, "flush_no")
         with Scratch() as scratch:
-            pending = scratch.table(lines)
-            flushed = number_flushes(pending, "broker_time", "message_offset", flush.records, wait, scratch)
+            pending, position = scratch.table(lines), F.struct(*position_columns(lines))
+            flushed = number_flushes(pending, "broker_time", position, flush.records, wait, scratch)
             return zone.append(flushed, batch, prefix)
 
     return _landing(messages, zone, checkpoint, append)
