@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import re
-import struct
+from array import array
 from collections.abc import Sequence
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +17,10 @@ from railtally.llm.text import map_text, share
 
 ID_BYTES = 4
 
-# The words that a worker remembers for good. With the recent ones they take about 60 MB.
-CACHED_WORDS = 340_000
+# The words that a worker remembers for good, and the slots for all others. Together they take about 40 MB.
+CACHED_WORDS = 170_000
+WORD_SLOTS = 640_000
+_SLOT_BYTES = 32
 
 # The steps before the merges in a lower-casing BPE with word ends. None looks across white space.
 _WORD_BPE_STEPS = {
@@ -44,7 +47,8 @@ _WORD_BPE_STEPS = {
 }
 
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
+_PUNCTUATION = b".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION.decode()}]*)")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -84,51 +88,67 @@ class Encoder:
         self._tokenizer.no_padding()
         steps = json.loads(definition)
         is_word_bpe = all(steps[name] == step for name, step in _WORD_BPE_STEPS.items())
-        self._words = _WordIds(self._tokenizer) if is_word_bpe else None
+        has_short_ids = max(self._tokenizer.get_vocab().values(), default=0) < 1 << 16
+        self._words = _WordIds(self._tokenizer) if is_word_bpe and has_short_ids else None
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text, packed, with no special tokens added."""
         if self._words is None:
-            return _encode(self._tokenizer, text.decode())
-        return b"".join(map(self._words.__getitem__, text.split()))
+            return _packed(_encode(self._tokenizer, text.decode()))
+        return _packed(np.frombuffer(b"".join(map(self._words.__getitem__, text.split())), np.uint16))
 
 
 class _WordIds(dict):
-    """The packed ids of each word, worked out when first asked for.
+    """The 16-bit ids of each word, worked out when first asked for.
 
-    Common words turn up early, so the first `CACHED_WORDS` stay. Later ones are kept only for a while.
+    Common words turn up early, so the first `CACHED_WORDS` stay. A later one stays until another
+    with its hash takes its slot. A slot holds its filled length, the word, a space and the ids, in
+    about a quarter of the memory of a dictionary's entry.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._merges = tokenizer, tokenizer.model
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self._symbols = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
-        self._recent: dict[bytes, bytes] = {}
+        self._slots = bytearray(WORD_SLOTS * _SLOT_BYTES)
+
+    def __reduce__(self) -> tuple:
+        """Travel as the tokenizer alone. Pickled beside it, its merges would arrive as a second copy."""
+        return type(self), (self._tokenizer,)
 
     def __missing__(self, word: bytes) -> bytes:
-        """Latin letters need neither normalising nor splitting, which is most of the tokenizer's time."""
-        if word in self._recent:
-            return self._recent[word]
-        plain = _PLAIN_WORD.fullmatch(text := word.decode())
-        if not plain:
-            ids = _encode(self._tokenizer, text)
-        elif (letters := plain[1].lower()) == text:
-            symbols = text if text.isascii() else text.translate(self._symbols)
-            ids = _packed([token.id for token in self._merges.tokenize(symbols)])
-        else:
-            ids = self[letters.encode()] + self[plain[2].encode()]
+        letters = word.rstrip(_PUNCTUATION)
+        if letters.isalpha() and (lowered := letters.lower()) != word:
             # Capitals and punctuation are cheap to work out again, so only their commonest forms get room.
-            if len(self) >= CACHED_WORDS // 4:
-                return ids
-        if len(self._recent) >= CACHED_WORDS // 4:
-            self._recent.clear()
-        (self if len(self) < CACHED_WORDS else self._recent)[word] = ids
+            ids = self[lowered] + self[word[len(letters) :]]
+            if len(self) < CACHED_WORDS // 2:
+                self[word] = ids
+            return ids
+        if len(self) < CACHED_WORDS:
+            return self.setdefault(word, self._work_out(word))
+        slots, slot, key = self._slots, hash(word) % WORD_SLOTS * _SLOT_BYTES, word + b" "
+        if slots.startswith(key, slot + 1, end := slot + slots[slot]):
+            return slots[slot + 1 + len(key) : end]
+        ids = self._work_out(word)
+        if (filled := 1 + len(key) + len(ids)) <= _SLOT_BYTES:
+            slots[slot], slots[slot + 1 : slot + filled] = filled, key + ids
         return ids
 
+    def _work_out(self, word: bytes) -> bytes:
+        """Latin letters need neither normalising nor splitting, which is most of the tokenizer's time."""
+        text = word.decode()
+        if not (word.isalpha() and word.islower()):
+            if not (plain := _PLAIN_WORD.fullmatch(text)):
+                return array("H", _encode(self._tokenizer, text)).tobytes()
+            if (letters := plain[1].lower()) != text:
+                return self[letters.encode()] + self[plain[2].encode()]
+            text = text.translate(self._symbols)
+        return array("H", [token.id for token in self._merges.tokenize(text)]).tobytes()
+
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()

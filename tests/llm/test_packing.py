@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -51,6 +52,18 @@ def test_the_encoder_gives_the_tokenizer_s_ids_even_when_it_has_to_forget_words(
         assert unpacked(encoder.encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("slots", [1, 7])
+def test_words_that_share_a_slot_keep_their_own_ids_on_a_worker(slots, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 0)
+    monkeypatch.setattr(tokenizing, "WORD_SLOTS", slots)
+    encoder = pickle.loads(pickle.dumps(Encoder(Path(tokenizer_path()).read_text())))
+    words = ["a", "a\0", "ab", "Ab.", "...", "é", "É!", *("zq" * n for n in range(1, 20))]
+    text = " ".join(random.Random(5).choices(words, k=3000))
+
+    expected = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    assert unpacked(encoder.encode(text.encode())) == expected
+
+
 @settings(deadline=None)
 @given(st.integers(1, 40).flatmap(lambda most: st.tuples(st.just(most), st.lists(st.integers(0, most)))))
 def test_the_tree_finds_the_bins_that_a_full_search_finds(case):
