@@ -30,8 +30,7 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
 
-# Shorter lines, such as headings and notices, recur in documents that copy nothing from each other.
-COPIED_TEXT = Units(min_words=20, passage_words=50)
+COPIED_TEXT = Units(min_words=1, passage_words=50)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -121,7 +120,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long lines and the passages that an earlier one has, and what went."""
+    """Each document without the lines and the passages that an earlier one has, and what went."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span.end - span.start)
     return remove_repeated_text(docs, COPIED_TEXT).withColumn("removed_chars", lost)

@@ -17,7 +17,7 @@ from railtally.llm import queries
 from railtally.llm.jaccard_join import Similarity
 from railtally.scratch import materialize
 from tests import brute_force
-from tests.llm.corpus import by_id, with_junk
+from tests.llm.corpus import by_id, documents, with_junk
 from tests.llm.test_jaccard_join import all_links
 from tests.llm.test_packing import assert_gapless, tokenizer_path
 from tests.llm.test_secret_scan import base_spans
@@ -77,6 +77,18 @@ def test_packed_pieces_hold_the_tokenizer_s_ids_in_nearly_the_fewest_sequences(s
     assert assert_gapless(records(found), 4096) <= sum(piece[3] for piece in expected) / 4096 + 2
 
 
+def test_repeated_lines_go_however_short_they_are(spark, tmp_path):
+    # The notice and the texts are made up for the test.
+    first = "Menu\nfirst story\nAll rights reserved"
+    rows = [(1, first), (2, "Menu\nsecond story\nAll rights reserved"), (3, first)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = by_id(queries.deduplicated_texts(spark, str(tmp_path)))
+
+    assert [found[n]["text"] for n in (1, 2, 3)] == [first, "second story", ""]
+    assert [found[n]["removed_chars"] for n in (1, 2, 3)] == [0, 25, len(first)]
+
+
 def test_toxicity_is_recognised_in_held_out_documents(spark, recorded):
     found, labels = by_id(queries.toxicity_scores(spark, recorded)), toxic_labels(recorded)
 
