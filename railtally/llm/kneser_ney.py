@@ -6,10 +6,15 @@ lowest. Zero bytes stand before the word's start, and a space marks its end.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from railtally.operators.joins import broadcast_if_few
+from railtally.scratch import Scratch
 
 ORDER = 8
 DISCOUNT = 0.75
@@ -30,6 +35,97 @@ def spell(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows & _LAST_BYTES[np.minimum(spelled_so_far, ORDER)], counts
 
 
+def gram_context(gram: str) -> Column:
+    """An n-gram with zero for its last byte. No word holds that byte, so it can stand for any unseen one."""
+    return F.col(gram).bitwiseAND(-256)
+
+
+def log_ratios(
+    grams: DataFrame, contexts: DataFrame, pairs: dict[str, tuple[str, str]], scratch: Scratch
+) -> DataFrame:
+    """For each named pair of count columns, the log of the second model's chance over the first's.
+
+    The models are those that `KneserNey` makes of all distinct `grams`, computed in Spark. The result
+    has a row for each `gram` that was seen after one of the stored `contexts`. The context's own
+    row holds for all other bytes after it, whose shared backoff cancels.
+    """
+    counts = [name for pair in pairs.values() for name in pair]
+    wanted = grams.withColumn("context", gram_context("gram")).join(broadcast_if_few(contexts), "context", "left_semi")
+    wanted = scratch.table(wanted.select("gram", "context", *counts))
+    top = wanted.join(_backoff(grams, wanted, scratch), "gram").select(
+        "gram", "context", "lower", *(_discounted(name, "context").alias(name) for name in counts)
+    )
+
+    def ratios(chance: Callable[[Column], Column]) -> list[Column]:
+        return [F.log(chance(F.col(two)) / chance(F.col(one))).alias(name) for name, (one, two) in pairs.items()]
+
+    seen = top.select("gram", *ratios(lambda step: _interpolated(F.col("lower"), step)))
+    return seen.union(top.select("context", *ratios(lambda step: step.left_over)).distinct())
+
+
+def _backoff(grams: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
+    """The chance that the `lower` orders of all `grams` give to each of the `wanted` ones among them."""
+    masks = _LAST_BYTES.view(np.int64).tolist()
+
+    def endings(rows: DataFrame) -> DataFrame:
+        last = [F.col("gram").bitwiseAND(mask) for mask in masks]
+        orders = [
+            F.struct(F.lit(n).alias("order"), last[n].alias("gram"), last[n + 1].alias("longer"))
+            for n in range(1, ORDER)
+        ]
+        ended = rows.select(F.col("gram").alias("whole"), F.inline(F.array(*orders)))
+        return ended.withColumn("context", gram_context("gram"))
+
+    contexts = broadcast_if_few(scratch.table(endings(wanted).select("order", "context").distinct()))
+    steps = scratch.table(
+        endings(grams)
+        .join(contexts, ["order", "context"], "left_semi")
+        .groupBy("order", "context", "gram")
+        .agg(F.count_distinct("longer").alias("continuations"))
+        .select("order", "gram", _discounted("continuations", "order", "context").alias("step"))
+    )
+    ascending = F.sort_array(F.collect_list(F.struct("order", "step")))["step"]
+    return (
+        endings(wanted)
+        .join(broadcast_if_few(steps), ["order", "gram"])
+        .groupBy(F.col("whole").alias("gram"))
+        .agg(F.aggregate(ascending, F.lit(1 / 256), _interpolated).alias("lower"))
+    )
+
+
+def _discounted(count: str, *context: str) -> Column:
+    """An n-gram's own `chance`, and what is `left_over` in its context, which has at most 256 rows."""
+    in_order = Window.partitionBy(*context).orderBy("gram")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+    total = F.greatest(F.sum(count).over(whole), F.lit(DISCOUNT))
+    return F.struct((kept / total).alias("chance"), (1 - F.sum(kept).over(whole) / total).alias("left_over"))
+
+
+def _interpolated(lower: Column, step: Column) -> Column:
+    return step.chance + step.left_over * lower
+
+
+class LogRatios:
+    """A table of `log_ratios` in memory. It ends in a row of zeros, where a lookup's -1 finds it."""
+
+    def __init__(self, ratios: DataFrame) -> None:
+        grams, *columns = (column.to_numpy() for column in ratios.toArrow().sort_by("gram").columns)
+        self._grams, self._ratios = grams, np.pad(np.column_stack(columns), ((0, 1), (0, 0)))
+
+    def of_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The log-likelihood ratio of each word under each pair of models, and the number of its n-grams."""
+        ratios, lengths = [], []
+        for start in range(0, max(1, len(words)), WORDS_PER_STEP):
+            grams, counts = spell(words[start : start + WORDS_PER_STEP])
+            gram_of, distinct = pd.factorize(grams.view(np.int64), sort=True)
+            seen = _places(self._grams, distinct)
+            places = np.where(seen >= 0, seen, _places(self._grams, distinct & -256))
+            ratios.append(np.add.reduceat(self._ratios[places[gram_of]], np.cumsum(counts) - counts))
+            lengths.append(counts)
+        return np.concatenate(ratios), np.concatenate(lengths)
+
+
 class KneserNey:
     """One model for each column of `counts`, which has a row for each of the distinct `grams`.
 

@@ -6,22 +6,26 @@ Most n-grams differ between the classes only by chance or by language, and that
 the few that matter. So an n-gram has a count of its own in each class only where the labels show
 it to be far commoner in toxic text. Elsewhere both models use the shared count, as they do in all
 lower orders.
+
+The models therefore agree after every context that has no such n-gram, and those add exactly
+nothing to a margin. Spark computes both models from all n-grams, and stores where they differ.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railtally.llm.kneser_ney import KneserNey, spell
-from railtally.llm.text import BARE_WORDS, map_text, map_texts, share
+from railtally.llm.kneser_ney import LogRatios, gram_context, log_ratios, spell
+from railtally.llm.text import BARE_WORDS, map_text, map_texts, share, whole_text
 from railtally.operators.joins import broadcast_if_few
-from railtally.scratch import Scratch
+from railtally.scratch import Scratch, materialize
 
 REJECT_FROM = 0.7
 MAX_GRAMS = 400_000
@@ -36,31 +40,39 @@ _BINS_PER_UNIT = 100
 # The counts of an n-gram in the ordinary and the toxic examples of each fold.
 _TALLIES = [f"tally_{n}" for n in range(2 * FOLDS)]
 
+# The pairs of models that each learn without the labels of one fold.
+_FOLD_MODELS = [f"without_{n}" for n in range(FOLDS)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ordinary and the toxic model, and the logistic curve that makes a score of a margin."""
+    """How the toxic model differs from the ordinary one, and the logistic curve that makes a score of a margin."""
 
-    spelling: KneserNey
+    ratios: LogRatios | DataFrame
     slope: float
     intercept: float
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        """The chance that each text is toxic; 0 for one without words."""
-        log_odds = self.slope * _margins(self.spelling, texts)[:, 0] + self.intercept
+        """The chance that each text is toxic; 0 for one without words. Stored ratios take a Spark job."""
+        if isinstance(self.ratios, DataFrame):
+            docs = self.ratios.sparkSession.createDataFrame(enumerate(map(bytes.decode, texts)), "n long, text string")
+            return np.array([score for _, score in sorted(score_toxicity(docs, self).drop("text").collect())])
+        log_odds = self.slope * _margins(self.ratios, texts)[:, 0] + self.intercept
         return np.nan_to_num(_logistic(log_odds))
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_grams: int = MAX_GRAMS, min_evidence: float = MIN_EVIDENCE
 ) -> ToxicityModel:
-    """Learn from all documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
+    """Learn from all n-grams of all documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Spark counts the n-grams, and up to `max_grams` of the commonest make the model, which bounds its size.
     An n-gram counts per class if it is `MIN_RATIO` times as common in toxic text, with a G statistic
     of `min_evidence`. The score is calibrated on the margins that each example gets from the labels
     of the other folds.
 
+    `max_grams` changes no score. Models that differ in no more n-grams than that are broadcast;
+    larger ones stay in a table until the application ends, and texts are joined to it.
+
     Equal texts count once, and as toxic if any of their labels says so. Null ids and labels are
     left out. Without toxic examples every score is low.
     """
@@ -68,18 +80,18 @@ def fit_toxicity(
         chosen = broadcast_if_few(scratch.table(_distinct_examples(docs, labels)))
         examples = _with_digest(docs).join(chosen, ["doc_id", "digest"])
         examples = examples.select("text", "toxic", F.pmod("digest", FOLDS).cast("int").alias("fold"))
-        grams, counts = _commonest(scratch.table(_count_grams(examples)), max_grams)
-        everywhere = counts.sum(axis=1)
-        shared = everywhere.sum(axis=1)
-        other_folds = [_class_counts(shared, everywhere - counts[:, n], min_evidence) for n in range(FOLDS)]
-        slope, intercept = _calibrate(examples, KneserNey(grams, np.hstack(other_folds)))
-    return ToxicityModel(KneserNey(grams, _class_counts(shared, everywhere, min_evidence)), slope, intercept)
+        ratios = scratch.table(_class_ratios(scratch.table(_count_grams(examples)), min_evidence, scratch))
+        of_folds, final = ratios.select("gram", *_FOLD_MODELS), ratios.select("gram", "final")
+        if ratios.count() <= max_grams:
+            return ToxicityModel(LogRatios(final), *_calibrate(examples, LogRatios(of_folds)))
+        return ToxicityModel(materialize(final), *_calibrate(examples, of_folds))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row, repeated or not, with a `score` from 0 to 1 that depends on its text alone."""
-    local_model = share(docs.sparkSession, model)
-    return docs.withColumn("score", map_texts(lambda texts: local_model().scores(texts), "text", "double"))
+    margin = F.col("margins")[0]
+    score = F.when(F.isnan(margin), 0.0).otherwise(1 / (1 + F.exp(-model.slope * margin - model.intercept)))
+    return _with_margins(docs, model.ratios).select(F.col("row").withField("score", score).alias("row")).select("row.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
@@ -92,7 +104,48 @@ def _bare_words(text: bytes) -> bytes:
     return text.decode().lower().encode().translate(BARE_WORDS)
 
 
-def _margins(spelling: KneserNey, texts: list[bytes]) -> np.ndarray:
+def _with_margins(docs: DataFrame, ratios: LogRatios | DataFrame) -> DataFrame:
+    """Each `row` as a struct, and the `margins` of its text."""
+    row = F.struct("*").alias("row")
+    if isinstance(ratios, DataFrame):
+        key = F.unhex(F.sha2(whole_text("text"), 256)).alias("key")
+        margins = _joined_margins(ratios, docs.select(key, "text").dropDuplicates(["key"]))
+        wordless = F.array_repeat(F.lit(np.nan), len(ratios.columns) - 1)
+        joined = docs.select(row, key).join(margins, "key", "left")
+        return joined.select("row", F.coalesce("margins", wordless).alias("margins"))
+    local_ratios = share(docs.sparkSession, ratios)
+    margins = map_texts(lambda texts: list(_margins(local_ratios(), texts)), "text", "array<double>")
+    return docs.select(row, margins.alias("margins"))
+
+
+def _joined_margins(ratios: DataFrame, texts: DataFrame) -> DataFrame:
+    """`_margins` for ratios of any number, by the `key` of each text that has words. A word is spelled once."""
+    models = ratios.columns[1:]
+    counted = map_text(
+        lambda text: list(Counter(_bare_words(text).split()).items()), "text", "array<struct<word binary, uses long>>"
+    )
+    # A long word must not travel with each of its n-grams.
+    word_key = F.unhex(F.sha2("word", 256)).alias("word_key")
+    with Scratch() as scratch:
+        words = scratch.table(texts.select("key", counted.alias("words"))).select("key", F.inline("words"))
+        of_words = scratch.table(
+            _with_grams(words.select("word").distinct().select("word", word_key))
+            .join(ratios.select("gram", F.struct(*models).alias("seen")), "gram", "left")
+            .withColumn("gram", gram_context("gram"))
+            .join(ratios.select("gram", F.struct(*models).alias("unseen")), "gram")
+            .groupBy("word_key")
+            .agg(*(F.sum(F.coalesce("seen", "unseen")[name]).alias(name) for name in models))
+        )
+        totals = (F.coalesce(F.sum(F.col("uses") * F.col(name)), F.lit(0.0)) for name in models)
+        return materialize(
+            words.select("key", "uses", word_key, (F.col("uses") * (F.length("word") + 1)).alias("length"))
+            .join(of_words, "word_key", "left")
+            .groupBy("key")
+            .agg(F.array(*(F.asinh(total / F.sum("length") / _MARGIN_UNIT) for total in totals)).alias("margins"))
+        )
+
+
+def _margins(ratios: LogRatios, texts: list[bytes]) -> np.ndarray:
     """The compressed margin of each text under each pair of models; NaN for a text without words."""
     split = pc.ascii_split_whitespace(pa.array(map(_bare_words, texts), pa.large_string()))
     is_word = pc.not_equal(split.flatten(), "")
@@ -102,11 +155,10 @@ def _margins(spelling: KneserNey, texts: list[bytes]) -> np.ndarray:
     def per_text(of_words: np.ndarray) -> np.ndarray:
         return np.bincount(text_of, of_words[word_of], len(texts))
 
-    likelihoods, lengths = spelling.log_likelihoods(words.dictionary.to_pylist())
-    totals = np.column_stack([per_text(model) for model in likelihoods.T])
+    differences, lengths = ratios.of_words(words.dictionary.to_pylist())
+    totals = np.column_stack([per_text(pair) for pair in differences.T])
     length = per_text(lengths)[:, None]
-    ordinary, toxic = totals[:, 0::2], totals[:, 1::2]
-    return np.arcsinh((toxic - ordinary) / np.where(length > 0, length, np.nan) / _MARGIN_UNIT)
+    return np.arcsinh(totals / np.where(length > 0, length, np.nan) / _MARGIN_UNIT)
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:
@@ -123,55 +175,60 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _count_grams(examples: DataFrame) -> DataFrame:
-    """Each `gram` with its tallies. A word counts once in a text, and is spelled once for the corpus."""
+def _with_grams(words: DataFrame) -> DataFrame:
+    """Each row once for every `gram` of its `word`."""
 
-    def grams_of(words: list[bytes]) -> pa.Array:
-        grams, counts = spell(words)
+    def grams_of(run: list[bytes]) -> pa.Array:
+        grams, counts = spell(run)
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), grams.view(np.int64))
 
+    spelled = words.withColumn("grams", map_texts(grams_of, F.col("word").cast("string"), "array<long>"))
+    return spelled.withColumn("gram", F.explode("grams")).drop("word", "grams")
+
+
+def _count_grams(examples: DataFrame) -> DataFrame:
+    """Each `gram` with its tallies. A word counts once in a text, and is spelled once for the corpus."""
     words = map_text(lambda text: list(set(_bare_words(text).split())), "text", "array<binary>")
-    return (
+    tallied = (
         examples.select((2 * F.col("fold") + F.col("toxic")).alias("tally"), words.alias("words"))
         .select("tally", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(*(F.count_if(F.col("tally") == n).alias(name) for n, name in enumerate(_TALLIES)))
-        .withColumn("grams", map_texts(grams_of, F.col("word").cast("string"), "array<long>"))
-        .withColumn("gram", F.explode("grams"))
-        .groupBy("gram")
-        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
     )
-
-
-def _commonest(grams: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams above the lowest count that admits at most `max_grams`, with their counts by fold and class.
-
-    That count comes from a histogram in steps of a tenth, so the n-grams need no sorting.
-    """
-    level = F.floor(F.log(1.1, sum(map(F.col, _TALLIES))))
-    histogram = sorted(grams.groupBy(level).count().collect(), reverse=True)
-    levels, sizes = np.array(histogram, np.int64).reshape(-1, 2).T
-    commonest = grams.where(level.isin(levels[np.cumsum(sizes) <= max_grams].tolist())).toArrow().sort_by("gram")
-    counts = np.column_stack([commonest[name].to_numpy() for name in _TALLIES])
-    return commonest["gram"].to_numpy().view(np.uint64), counts.reshape(-1, FOLDS, 2)
-
-
-def _class_counts(shared: np.ndarray, seen: np.ndarray, min_evidence: float) -> np.ndarray:
-    """The counts of both classes: the `shared` ones, scaled where what was `seen` tells them apart."""
-    prior = (seen.sum(axis=0) + 1) / (seen.sum() + 2)
-    expected = seen.sum(axis=1, keepdims=True) * prior
-    evidence = 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=1)
-    lift = (seen + prior) / (expected + prior)
-    is_telling = (evidence >= min_evidence) & (lift[:, 1] >= MIN_RATIO * lift[:, 0])
-    return shared[:, None] * np.where(is_telling[:, None], lift, 1)
-
-
-def _calibrate(examples: DataFrame, fold_models: KneserNey) -> tuple[float, float]:
+    return _with_grams(tallied).groupBy("gram").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
+def _class_ratios(grams: DataFrame, min_evidence: float, scratch: Scratch) -> DataFrame:
+    """The `log_ratios` of toxic to ordinary text, for the `final` pair of models and for those of the folds."""
+    totals = grams.agg(*(F.sum(name).alias(name) for name in _TALLIES)).first()
+    taught_by = {model: _TALLIES[: 2 * n] + _TALLIES[2 * n + 2 :] for n, model in enumerate(_FOLD_MODELS)}
+    pairs, counts, tells_any = {}, {}, F.lit(False)
+    for model, tallies in (taught_by | {"final": _TALLIES}).items():
+        classes = tallies[0::2], tallies[1::2]
+        sizes = [sum(totals[name] or 0 for name in names) for names in classes]
+        is_telling, lifts = _evidence([sum(map(F.col, names)) for names in classes], sizes, min_evidence)
+        pairs[model] = f"{model}_ordinary", f"{model}_toxic"
+        for name, lift in zip(pairs[model], lifts):
+            counts[name] = sum(map(F.col, _TALLIES)) * F.when(is_telling, lift).otherwise(1.0)
+        tells_any |= is_telling
+    contexts = scratch.table(grams.where(tells_any).select(gram_context("gram").alias("context")).distinct())
+    return log_ratios(grams.withColumns(counts), contexts, pairs, scratch)
+
+
+def _evidence(seen: list[Column], sizes: list[int], min_evidence: float) -> tuple[Column, list[Column]]:
+    """Whether what was `seen` in classes of these `sizes` tells them apart, and what then scales their counts."""
+    priors = [(size + 1) / (sum(sizes) + 2) for size in sizes]
+    expected = [sum(seen) * prior for prior in priors]
+    evidence = 2 * sum(F.when(one > 0, one * F.log(one / due)).otherwise(0.0) for one, due in zip(seen, expected))
+    lifts = [(one + prior) / (due + prior) for one, due, prior in zip(seen, expected, priors)]
+    return (evidence >= min_evidence) & (lifts[1] >= MIN_RATIO * lifts[0]), lifts
+
+
+def _calibrate(examples: DataFrame, fold_ratios: LogRatios | DataFrame) -> tuple[float, float]:
     """The slope and intercept of a logistic regression on a histogram of the examples' margins."""
-    local_models = share(examples.sparkSession, fold_models)
-    margins = map_texts(lambda texts: list(_margins(local_models(), texts)), "text", "array<double>")
     histogram = (
-        examples.select("toxic", margins[F.col("fold")].alias("margin"))
+        _with_margins(examples, fold_ratios)
+        .select("row.toxic", F.col("margins")[F.col("row.fold")].alias("margin"))
         .where(~F.isnan("margin"))
         .groupBy(F.round(F.col("margin") * _BINS_PER_UNIT) / _BINS_PER_UNIT)
         .agg(F.sum("toxic"), F.count("*"))

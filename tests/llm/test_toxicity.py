@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from railtally.llm import kneser_ney, toxicity
 from railtally.llm.kneser_ney import DISCOUNT, ORDER, KneserNey, spell
+from railtally.llm.text import share
 from railtally.llm.toxicity import REJECT_FROM, drop_toxic, fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, prose, sentence
+from tests.llm.corpus import by_id, documents, prose, sentence
 from tests.support import bag, frame, records
 
 LABELS = "doc_id long, toxic int"
@@ -84,14 +86,48 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert records(score_toxicity(documents(spark, []), model)) == []
 
 
-def test_the_model_keeps_no_more_grams_than_it_may(spark, monkeypatch):
-    sizes = []
-    monkeypatch.setattr(toxicity, "_calibrate", lambda *_: (1.0, 0.0))
-    monkeypatch.setattr(toxicity, "KneserNey", lambda grams, _: sizes.append(len(grams)))
-
-    fit_toxicity(documents(spark, [(1, sentence(2000))]), frame(spark, [(1, 0)], LABELS), max_grams=500)
-
-    assert 250 < sizes[-1] <= 500
+def rare_insult_corpus(spark):
+    """Texts and labels in which `xqzzyx`, an insult that is made up for the test, is rarer than most n-grams."""
+    rows = [(n, sentence(20, n) + " xqzzyx" if n < 9 else sentence(400, n)) for n in range(100)]
+    return rows, documents(spark, rows), frame(spark, [(n, int(n < 9)) for n, _ in rows], LABELS)
+
+
+def test_a_rare_insult_is_learnt_however_few_grams_may_be_broadcast(spark, monkeypatch):
+    _, docs, labels = rare_insult_corpus(spark)
+    texts = [sentence(20, 500) + " xqzzyx", sentence(20, 501), "xqzzya xqzzyx xqzzyx", None, "?!"]
+    probes = documents(spark, [*enumerate(texts)] * 2, clashing="key row margins score")
+    whole = by_id(score_toxicity(probes, fit_toxicity(docs, labels)))
+    shared = []
+    monkeypatch.setattr(toxicity, "share", lambda *args: shared.append(args) or share(*args))
+
+    bounded = fit_toxicity(docs, labels, max_grams=5)
+    found = records(score_toxicity(probes, bounded))
+
+    assert len(found) == 2 * len(texts) and whole[0]["score"] >= REJECT_FROM > whole[1]["score"]
+    assert all(row == pytest.approx(whole[row["doc_id"]]) for row in found)
+    assert bounded.scores([texts[0].encode(), b""]) == pytest.approx([whole[0]["score"], 0])
+    assert not shared
+
+
+def test_margins_are_those_of_the_whole_models_though_no_more_grams_are_held_than_may_be(spark):
+    rows, docs, labels = rare_insult_corpus(spark)
+    spelled = [spell(list(set(text.encode().split())))[0] for _, text in rows]
+    grams, gram_of = np.unique(np.concatenate(spelled), return_inverse=True)
+    is_toxic = np.repeat([n < 9 for n, _ in rows], list(map(len, spelled)))
+    seen = np.column_stack([np.bincount(gram_of, ~is_toxic), np.bincount(gram_of, is_toxic)])
+    shared, prior = seen.sum(axis=1, keepdims=True), (seen.sum(axis=0) + 1) / (seen.sum() + 2)
+    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shared * prior))).sum(axis=1)
+    lift = (seen + prior) / (shared * prior + prior)
+    is_telling = (evidence >= toxicity.MIN_EVIDENCE) & (lift[:, 1] >= toxicity.MIN_RATIO * lift[:, 0])
+    words = [b"xqzzyx", b"xqzzyxka", b"xqa", b"zq", *(word.encode() for word in prose(20))]
+    likelihoods, lengths = KneserNey(grams, shared * np.where(is_telling[:, None], lift, 1)).log_likelihoods(words)
+
+    model = fit_toxicity(docs, labels, max_grams=500)
+
+    margins = np.arcsinh((likelihoods[:, 1] - likelihoods[:, 0]) / lengths / toxicity._MARGIN_UNIT)
+    scores = replace(model, slope=0.1, intercept=0.0).scores(words)
+    assert 10 * np.log(scores / (1 - scores)) == pytest.approx(margins, abs=1e-4)
+    assert 0 < len(model.ratios._grams) <= 500 < len(grams)
 
 
 def test_without_examples_nothing_is_rejected(spark):
