@@ -3,7 +3,8 @@
 Each unit is normalised and hashed, digests are grouped over the whole corpus, and every occurrence
 but the earliest is cut out. A passage that was pasted into the middle of a line changes that
 line's digest, and would be missed. So runs of words can be units too. They are chosen by
-winnowing (Schleimer, Wilkerson and Aiken, 2003), which picks the same ones in every copy.
+winnowing (Schleimer, Wilkerson and Aiken, 2003), which picks the same ones in every copy. A second
+pass compares the runs that winnowing skipped around the ends of each cut, to find the true ends.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from railtally.llm.text import WORD, map_text, whole_text, window_hashes, word_hashes
+from railtally.operators.joins import broadcast_if_few
 from railtally.scratch import Scratch, materialize
 
 LINES = rb"\n"
@@ -31,42 +33,57 @@ PARAGRAPHS = rb"\n\s*\n"
 
 _LAST_RANK = 2**63 - 1
 _WORDS = re.compile(WORD)
+_TEXT_KEY = ["rank", "text_hash"]
+_UNITS = "array<struct<first int, end int, digest binary, again boolean>>"
 
 
 @dataclass(frozen=True)
 class Units:
     """What is compared: the stretches between `breaks` that have at least `min_words` words.
 
-    With `passage_words`, every repeated passage of that many words is found too, wherever it starts
-    and ends. Its units are runs of two thirds that length, so less than a third may stay at either
-    end. Units are equal if they differ only in case, Unicode composition and white space.
+    With `passage_words`, every repeated passage of that many words is found whole, wherever it starts
+    and ends. Its units are runs of two thirds that length, so some repeats as short as a run go
+    too. Units are equal if they differ only in case, Unicode composition and white space.
     """
 
     breaks: bytes = LINES
     min_words: int = 1
     passage_words: int | None = None
 
+    @property
+    def run_words(self) -> int:
+        return -(-2 * self.passage_words // 3)
+
+    @property
+    def reach(self) -> int:
+        """The most words by which a passage can go on beyond its outermost chosen run."""
+        return self.passage_words - self.run_words
+
     def of(self, text: bytes) -> list[tuple[int, int, bytes, bool]]:
         """Each unit's first and exclusive last word, its digest, and whether the text had it before."""
-        normalised = unicodedata.normalize("NFC", text.decode()).lower().encode()
-        stretches = [stretch.split() for stretch in re.split(self.breaks, normalised)]
-        words = word_hashes(list(chain.from_iterable(stretches)))
-        bounds = pairwise(accumulate(map(len, stretches), initial=0))
+        words, bounds = self._words(text)
         spans = {(first, end) for first, end in bounds if end - first >= max(1, self.min_words)}
+        return _digested(words, spans.union(self._runs(words)))
+
+    def around(self, text: bytes, firsts: list[int]) -> list[tuple[int, int, bytes, bool]]:
+        """Like `of`, for all runs within `reach` of those that start at these words."""
+        words, _ = self._words(text)
+        width, reach = self.run_words, self.reach
+        near = {start for first in firsts for start in range(first - reach, first + reach + 1)}
+        return _digested(words, {(start, start + width) for start in near if 0 <= start <= len(words) - width})
 
-        units, seen, hashes = [], set(), words.data
-        for first, end in sorted(spans.union(self._runs(words))):
-            digest = xxhash.xxh3_128_digest(hashes[first:end])
-            units.append((first, end, digest, digest in seen))
-            seen.add(digest)
-        return units
+    def _words(self, text: bytes) -> tuple[np.ndarray, Iterable[tuple[int, int]]]:
+        """The hashes of the normalised words, and the bounds of the stretches among them."""
+        normalised = unicodedata.normalize("NFC", text.decode()).lower().encode()
+        stretches = [stretch.split() for stretch in re.split(self.breaks, normalised)]
+        return word_hashes(list(chain.from_iterable(stretches))), pairwise(accumulate(map(len, stretches), initial=0))
 
     def _runs(self, words: np.ndarray) -> Iterable[tuple[int, int]]:
         """Of the runs within each possible passage, the one with the lowest hash."""
         if not self.passage_words or len(words) < self.passage_words:
             return ()
-        width = -(-2 * self.passage_words // 3)
-        lowest = sliding_window_view(window_hashes(words, width), self.passage_words - width + 1).argmin(axis=1)
+        width = self.run_words
+        lowest = sliding_window_view(window_hashes(words, width), self.reach + 1).argmin(axis=1)
         return ((first, first + width) for first in set((lowest + np.arange(len(lowest))).tolist()))
 
 
@@ -83,32 +100,86 @@ def remove_repeated_text(docs: DataFrame, units: Units = Units(), rank: str = "d
         F.coalesce(F.col(rank).cast("long"), F.lit(_LAST_RANK)).alias("rank"),
         F.xxhash64("text").alias("text_hash"),
     )
-    found = map_text(units.of, "row.text", "array<struct<first int, end int, digest binary, again boolean>>")
     with Scratch() as scratch:
-        stored = scratch.table(rows.select("rank", "text_hash", found.alias("units")))
-        occurrences = stored.select("rank", "text_hash", F.inline("units"))
-        repeated = scratch.table(
-            occurrences.groupBy("digest")
-            .agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .drop("occurrences")
-        )
+        occurrences = _occurrences(rows, map_text(units.of, "row.text", _UNITS), scratch)
+        repeated = _repeated(occurrences, scratch)
+        if units.passage_words:
+            repeated = scratch.table(repeated)
+            repeated = repeated.union(_repeated(_runs_around_ends(rows, repeated, units, scratch), scratch))
         cuts = materialize(
-            occurrences.join(repeated, "digest")
-            .where(F.col("again") | (F.col("rank") > F.col("earliest")))
-            .groupBy("rank", "text_hash")
-            .agg(F.collect_set(F.array("first", "end")).alias("cuts"))
+            repeated.where("is_later").groupBy(_TEXT_KEY).agg(F.collect_set(F.array("first", "end")).alias("cuts"))
         )
 
     text = F.coalesce("cut.text", "row.text")
     return (
-        rows.join(cuts, ["rank", "text_hash"], "left")
+        rows.join(cuts, _TEXT_KEY, "left")
         .select("row", _cut_out(F.col("row.text"), F.col("cuts")).alias("cut"))
         .select(F.col("row").withField("text", text).withField("removed", F.col("cut.removed")).alias("row"))
         .select("row.*")
     )
 
 
+def _digested(words: np.ndarray, spans: set[tuple[int, int]]) -> list[tuple[int, int, bytes, bool]]:
+    units, seen, hashes = [], set(), words.data
+    for first, end in sorted(spans):
+        digest = xxhash.xxh3_128_digest(hashes[first:end])
+        units.append((first, end, digest, digest in seen))
+        seen.add(digest)
+    return units
+
+
+def _occurrences(rows: DataFrame, units: Column, scratch: Scratch) -> DataFrame:
+    return scratch.table(rows.select(*_TEXT_KEY, units.alias("units"))).select(*_TEXT_KEY, F.inline("units"))
+
+
+def _repeated(occurrences: DataFrame, scratch: Scratch) -> DataFrame:
+    """All occurrences of the units that have several, and whether each `is_later` than one that stays."""
+    repeated = scratch.table(
+        occurrences.groupBy("digest")
+        .agg(F.min("rank").alias("earliest"), F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+        .drop("occurrences")
+    )
+    is_later = F.col("again") | (F.col("rank") > F.col("earliest"))
+    return occurrences.join(repeated, "digest").select(*_TEXT_KEY, "first", "end", "digest", is_later.alias("is_later"))
+
+
+def _runs_around_ends(rows: DataFrame, repeated: DataFrame, units: Units, scratch: Scratch) -> DataFrame:
+    """The runs around every occurrence, kept or not, of each run that lies within reach of the end of a cut.
+
+    Around the other repeated runs, all words that could go are cut already.
+    """
+    first, end = F.col("first"), F.col("end")
+    is_run = end - first == units.run_words
+    in_order, whole_cut = Window.partitionBy(*_TEXT_KEY).orderBy(first, end), Window.partitionBy(*_TEXT_KEY, "cut")
+    cut_so_far = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = scratch.table(
+        repeated.where("is_later")
+        .distinct()
+        .withColumn("follows_gap", first > cut_so_far)
+        .withColumn("cut", F.count_if("follows_gap").over(in_order))
+        .withColumn("depth", F.least(first - F.min(first).over(whole_cut), F.max(end).over(whole_cut) - end))
+        .where(is_run & (F.col("depth") < units.reach))
+        .select("digest")
+        .distinct()
+    )
+    places = scratch.table(
+        repeated.join(broadcast_if_few(outermost), "digest")
+        .groupBy(_TEXT_KEY)
+        .agg(F.collect_set(first).alias("firsts"))
+    )
+    result = DataType.fromDDL(_UNITS)
+    arrow_type = to_arrow_type(result)
+
+    def around(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        found = [pa.array([units.around(one.as_py(), own.as_py())], arrow_type) for one, own in zip(texts, firsts)]
+        return pa.chunked_array(found, arrow_type).combine_chunks()
+
+    concerned = rows.join(broadcast_if_few(places.select(_TEXT_KEY)), _TEXT_KEY, "left_semi").join(places, _TEXT_KEY)
+    runs = F.arrow_udf(around, result)(whole_text("row.text").cast("binary"), "firsts")
+    return _occurrences(concerned, runs, scratch)
+
+
 def _cut_out(text: Column, cuts: Column) -> Column:
     """The rest of a text and its removed spans. Only texts with cuts go to Python; the rest is null."""
     result = DataType.fromDDL("struct<text string, removed array<struct<start long, end long>>>")

@@ -56,6 +56,21 @@ def test_a_passage_is_found_wherever_it_was_pasted_and_nothing_else_goes(spark):
         assert lost.total() >= 34 and lost <= Counter(passage) if n > 5 else found[n]["text"] == text
 
 
+def test_passages_go_up_to_their_true_ends(spark):
+    source, refrain, chance = prose(300, "source"), sentence(57, "refrain"), random.Random(3)
+    rows = [(0, " ".join(source)), (1, " ".join(source)), (2, f"a {refrain} b {refrain} c"), (3, None)]
+    expected = [rows[0], (1, ""), (2, f"a {refrain} b c"), rows[3]]
+    for n in range(4, 30):
+        own = [[f"{word}{n}" for word in prose(chance.choice([1, 5, 40]), f"{n} {part}")] for part in range(3)]
+        one, two = (source[start : start + chance.randint(50, 90)] for start in chance.sample(range(250), 2))
+        rows += [(n, " ".join(own[0] + one + own[1] + two + own[2] * (n % 2)))] * 2
+        expected += [(n, " ".join(own[0] + own[1] + own[2] * (n % 2)))] * 2
+
+    found = remove_repeated_text(documents(spark, rows), Units(passage_words=50))
+
+    assert bag(found, "doc_id", "text") == Counter(expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "a\nb"), (4, "a\nb"), (5, "b\nc"), (5, "b\nc"), (None, "c\nd")]
 
