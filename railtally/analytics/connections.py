@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railtally.functions.reports import ARRIVAL, EVENT_TYPES, is_filled, is_identified, is_known, percent
-from railtally.functions.times import slot_start
+from railtally.operators.range_counts import count_in_range
 from railtally.scratch import materialize
+from railtally.session import tasks_for
 
 
 def missed_connections(
@@ -29,49 +31,29 @@ def missed_connections(
         .groupBy("train_id", "loc_stanox", "event_type", F.col("gbtt_timestamp").alias("due_at"))
         .agg(F.max("actual_timestamp").alias("seen_at"))
     )
-    with_any_train = _pair_counts(calls, ["loc_stanox"], change, longest_wait)
-    with_itself = _pair_counts(calls, ["loc_stanox", "train_id"], change, longest_wait).drop("train_id")
-    return (
-        with_any_train.unionByName(with_itself.withColumns({name: -F.col(name) for name in ("pairs", "missed")}))
-        .groupBy(F.to_date("due_at").alias("timetable_date"), "loc_stanox")
-        .agg(F.sum("pairs").alias("connection_count"), F.sum("missed").alias("missed_count"))
-        .where(F.col("connection_count") > 0)
-        .withColumn("pct_missed", percent("missed_count", "connection_count"))
-    )
-
-
-def _pair_counts(calls: DataFrame, keys: list[str], change: timedelta, longest_wait: timedelta) -> DataFrame:
-    """For arrivals, the number of their `pairs` with departures of the same keys, and of those `missed`.
-
-    Each departure is filed under the few timetabled arrival times that it serves. There, sorted
-    by time among the passengers who become ready, it is missed by all who come after it.
-    """
-    tallied = calls.groupBy(*keys, "event_type", "due_at", "seen_at").count()
+    # An arrival's times are moved to when its passengers are ready to leave again.
     arrives = F.col("event_type") == ARRIVAL
-    own_slot = slot_start("due_at", longest_wait)
-    served = (
-        calls.where(arrives)
-        .select(*keys, "due_at")
-        .distinct()
-        .withColumn("slot", F.explode(F.array(own_slot, own_slot + F.lit(longest_wait))))
+    shift = F.when(arrives, change // timedelta.resolution).otherwise(0)
+    timed = calls.select(
+        "train_id",
+        "loc_stanox",
+        F.to_date("due_at").alias("timetable_date"),
+        arrives.alias("seeks"),
+        (F.unix_micros("due_at") + shift).alias("position"),
+        (F.unix_micros("seen_at") + shift).alias("value"),
     )
-    leaving = (
-        tallied.where(~arrives)
-        .withColumn("slot", own_slot)
-        .withColumnRenamed("due_at", "due_out")
-        .join(served, [*keys, "slot"])
-        .where((F.col("due_out") - F.col("due_at")).between(change, longest_wait))
-        .select(*keys, "due_at", "seen_at", F.lit(0).alias("arrivals"), F.col("count").alias("departures"))
+    pair_counts = partial(
+        count_in_range,
+        reach=(longest_wait - change) // timedelta.resolution,
+        totals_by=["timetable_date", "loc_stanox"],
+        parts=tasks_for(calls.sparkSession, calls.count()),
     )
-    ready = tallied.where(arrives).select(*keys, "due_at", F.col("seen_at") + F.lit(change), "count", F.lit(0))
-
-    together = Window.partitionBy(*keys, "due_at")
-    offered = F.sum("departures").over(together)
-    gone = F.sum("departures").over(together.orderBy("seen_at")) - F.col("departures")
+    with_any_train = pair_counts(timed.groupBy(timed.drop("train_id").columns).count(), ["loc_stanox"])
+    with_itself = pair_counts(timed.withColumn("count", F.lit(1)), ["loc_stanox", "train_id"])
     return (
-        leaving.union(ready)
-        .groupBy(*keys, "due_at", "seen_at")
-        .agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
-        .withColumns({"pairs": F.col("arrivals") * offered, "missed": F.col("arrivals") * gone})
-        .select(*keys, "due_at", "pairs", "missed")
+        with_any_train.unionByName(with_itself.withColumns({name: -F.col(name) for name in ("pairs", "lower")}))
+        .groupBy("timetable_date", "loc_stanox")
+        .agg(F.sum("pairs").alias("connection_count"), F.sum("lower").alias("missed_count"))
+        .where(F.col("connection_count") > 0)
+        .withColumn("pct_missed", percent("missed_count", "connection_count"))
     )
