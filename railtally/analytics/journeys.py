@@ -21,6 +21,7 @@ from railtally.functions.reports import (
 )
 from railtally.functions.times import seconds_between, slot_start
 from railtally.operators import percentiles
+from railtally.operators.repeats import split_repeats
 from railtally.operators.sequences import runs, with_next
 from railtally.schemas import MOVEMENT_FIELDS
 
@@ -37,10 +38,10 @@ def journey_summaries(movements: DataFrame) -> DataFrame:
     """Per train: where and when it started and ended, its worst delay and whether it finished."""
     first = F.struct("actual_timestamp", lowest_first("loc_stanox"))
     last = F.struct(latest_first("actual_timestamp"), lowest_first("loc_stanox"))
+    reports = movements.where(is_known("train_id", "actual_timestamp")).select(*MOVEMENT_FIELDS)
+    single, others = split_repeats(reports, "train_id", *REPORT_ORDER)
     return (
-        movements.where(is_known("train_id", "actual_timestamp"))
-        .select(*MOVEMENT_FIELDS)
-        .distinct()
+        single.unionByName(others.distinct())
         .withColumn("loc_stanox", F.nullif("loc_stanox", F.lit("")))
         .groupBy("train_id")
         .agg(
