@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from railtally.functions.reports import EVENT, is_flagged, is_known, report_rank
+from railtally.operators.repeats import split_repeats
 from railtally.schemas import MOVEMENT, MOVEMENT_FIELDS, TEXT, schema_of
 from railtally.sources.files import read_sealed, write_sealed
 from railtally.sources.keyed_table import KeyedTable, dates_of
@@ -19,14 +20,16 @@ def best_reports(movements: DataFrame) -> DataFrame:
     """The whole best row of each event, with `corrected` and the event's `report_count`.
 
     Rows of equal rank are told apart by their other fields, so a retry picks the same one.
+    Most events have a single report, which is passed on without being shuffled.
     """
     details = F.struct(*(name for name in MOVEMENT_FIELDS if name not in EVENT))
     best = F.min(F.struct(report_rank().alias("rank"), details.alias("details")))
+    single, others = split_repeats(movements.where(is_known(*EVENT)).select(*MOVEMENT_FIELDS), *EVENT)
     return (
-        movements.where(is_known(*EVENT))
-        .groupBy(*EVENT)
+        others.groupBy(*EVENT)
         .agg(best.alias("best"), F.count("*").alias("report_count"))
         .select(*EVENT, "best.details.*", "report_count")
+        .unionByName(single.withColumn("report_count", F.lit(1)))
         .select(*MOVEMENT_FIELDS, is_flagged("correction_ind").alias("corrected"), "report_count")
     )
 
