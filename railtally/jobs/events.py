@@ -14,6 +14,7 @@ from railtally.sources.keyed_table import KeyedTable, dates_of
 from railtally.sources.lake import Lake
 
 _MERGED_EVENT = StructType([*MOVEMENT, *schema_of(corrected=BooleanType(), merge_action=TEXT)])
+_TEXT_FIELDS = tuple(field.name for field in _MERGED_EVENT if field.dataType == TEXT)
 
 
 def best_reports(movements: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ class EventTable:
     def __init__(self, lake: Lake, name: str = "merged_events") -> None:
         self._spark = lake.spark
         self._events = KeyedTable(
-            lake.spark, lake.path(name, "events"), _MERGED_EVENT, EVENT, "planned_timestamp"
+            lake.spark, lake.path(name, "events"), _MERGED_EVENT, EVENT, "planned_timestamp", _TEXT_FIELDS
         )
         self._aside = lake.path(name, "unidentified")
 

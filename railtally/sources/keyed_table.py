@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railtally import storage
+from railtally.operators.joined_texts import join_texts, split_texts
 from railtally.schemas import no_rows
 from railtally.scratch import Scratch
 
@@ -34,6 +35,8 @@ class KeyedTable:
     version, counted from 0 without gaps, writes anew only the dates in which something changes,
     and lists where all dates now are. A version shows once it is sealed, so writing it again after
     a crash is harmless. A table can have any number of readers, but only one writer at a time.
+
+    The columns `short_texts` are shuffled and sorted as one, and stored apart like all others.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     dated_by: str
+    short_texts: tuple[str, ...] = ()
 
     def latest_version(self) -> int:
         """The newest sealed version, or -1 if there is none."""
@@ -63,12 +67,17 @@ class KeyedTable:
             if listing:
                 changes = scratch.table(changes)
                 outdated = [listing.pop(date) for date in dates_of(changes, self.dated_by) & set(listing)]
-            stored = self._scan(outdated)
+            kept = self._scan(outdated)
+            if outdated:
+                kept = kept.join(changes, self._same_key(kept, changes), "left_anti")
             (
-                stored.join(changes, self._same_key(stored, changes), "left_anti")
-                .unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+                kept.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
                 .withColumn(_DATE, _date(self.dated_by))
+                .transform(join_texts, self.short_texts)
                 .hint("rebalance", _DATE)
+                .sortWithinPartitions(_DATE)
+                .transform(split_texts, self.short_texts)
+                .select(*self.schema.names, _DATE)
                 .write.parquet(attempt, partitionBy=_DATE)
             )
             for written in storage.glob(self.spark, f"{attempt}/{_DATE}=*"):
