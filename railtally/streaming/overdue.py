@@ -11,6 +11,7 @@ from railtally.functions.reports import minutes_to_next_report
 from railtally.operators.sequences import merge_spans
 from railtally.schemas import INSTANT, TEXT, schema_of
 from railtally.scratch import Scratch
+from railtally.session import tasks_for
 from railtally.sources.keyed_table import dates_of
 from railtally.streaming.job import StreamJob
 from railtally.streaming.sessions import activity_slots, timed_reports
@@ -71,7 +72,8 @@ def _last_deadline(time: str) -> Column:
 
 
 def _link_spans(slots: DataFrame, stored: DataFrame, grace: timedelta) -> DataFrame:
-    pieces = slots.unionByName(stored.drop("resumed_at"))
+    tasks = tasks_for(slots.sparkSession, slots.count())
+    pieces = slots.unionByName(stored.drop("resumed_at")).repartition(tasks, "train_id")
     in_order = Window.partitionBy("train_id").orderBy("started_at")
     merged = merge_spans(pieces, "train_id", grace, _last_deadline("ended_at"), F.min(HOME).alias(HOME))
     return merged.withColumn("resumed_at", F.lead("started_at").over(in_order))

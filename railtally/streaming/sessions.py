@@ -11,6 +11,7 @@ from railtally.functions.reports import LATE, has_status, is_known
 from railtally.functions.times import slot_start
 from railtally.operators.sequences import merge_spans
 from railtally.schemas import BIGINT, INSTANT, TEXT, schema_of
+from railtally.session import ROWS_PER_TASK, tasks_for
 from railtally.sources.keyed_table import dates_of
 from railtally.streaming.job import StreamJob
 from railtally.streaming.sinks import HOME, merge_by_home, table_by_home
@@ -54,6 +55,10 @@ def timed_reports(movements: DataFrame, *fields: str) -> DataFrame:
 def activity_slots(reports: DataFrame, length: timedelta, *measures: Column) -> DataFrame:
     """One span per train and slot of time, from its first timed report there to its last."""
     seen = F.col("actual_timestamp")
+    if (count := reports.count()) > ROWS_PER_TASK:
+        # A few columns compress so well that one task may read many millions of rows. Dealing them
+        # by that task as well as by train keeps a busy train spread out until it is combined.
+        reports = reports.repartition(tasks_for(reports.sparkSession, count), "train_id", F.spark_partition_id())
     return (
         reports.groupBy("train_id", slot_start(seen, length).alias("slot"))
         .agg(F.min(seen).alias("started_at"), F.max(seen).alias("ended_at"), *measures)

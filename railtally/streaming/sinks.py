@@ -7,6 +7,7 @@ the version that it writes, so a batch that is run again after a crash counts on
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,12 @@ def aggregate_with_home(rows: DataFrame, key: Sequence[str], time: str, *measure
     """A streaming aggregate with `HOME`: a key's earliest `time` in the first batch that has the key.
 
     Batches are told apart by the times at which they began, so the clock must not run backwards.
+    The two times are compared as one number, since the least of a struct costs a sort of all rows.
     """
-    home = F.min(F.struct("batch_time", time))[time].alias(HOME)
+    place, offset = F.lit(Decimal(10**20)), F.lit(Decimal(10**19))
+    batch = F.unix_millis("batch_time").cast("decimal(15)") * place
+    earliest = F.min(batch + F.coalesce(F.unix_micros(time) + offset, F.lit(0))) % place
+    home = F.when(earliest > 0, F.timestamp_micros((earliest - offset).cast("long"))).alias(HOME)
     return rows.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(*measures, home)
 
 
